@@ -1,0 +1,53 @@
+"""Versioned folders: a table written as numbered, committed versions.
+
+A version is a sub-folder ``v=<number>``; it counts once Spark's job commit
+has written its ``_SUCCESS`` marker.  Readers take the highest committed
+version, so a write stopped half-way is never read, and writing the same
+version number again (a replayed micro-batch) replaces it.  Listing goes
+through the Hadoop file system of the session, so it works on any store
+Spark can write to.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(folder: str, version: int) -> str:
+    return f"{folder.rstrip('/')}/v={version:012d}"
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
+    """Highest committed version (strictly below ``below`` when given)."""
+    vs = [v for v in committed_versions(spark, folder) if below is None or v < below]
+    return vs[-1] if vs else None
+
+
+def write_version(df: DataFrame, folder: str, version: int) -> str:
+    path = version_path(folder, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
+    v = latest_version(spark, folder)
+    if v is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(folder, v))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecolake.operators.conform import tag, union_by_name
@@ -17,11 +17,17 @@ def validate_tables(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in landed.SOURCE_TABLES:
         df = landed.load(spark, root, name)
-        prof = column_profile(df).crossJoin(repeated_keys(df, ["uai", "school_year"]))
-        parts.append(tag(prof, table_name=name))
-    return union_by_name(*parts).select(
-        "table_name", "column_name", "n_rows", "n_nulls", "n_distinct", "n_repeated_keys"
-    )
+        parts.append(tag(column_profile(df), table_name=name))
+        parts.append(tag(repeated_keys(df, ["uai", "school_year"]), table_name=name))
+    # Each table's single key-count row is spread to its column rows by a
+    # window over this small result.
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    per_table = Window.partitionBy("table_name")
+    return stacked.withColumn("n_repeated_keys", F.max("n_repeated_keys").over(per_table)).where(
+        F.col("column_name").isNotNull()
+    ).select("table_name", "column_name", "n_rows", "n_nulls", "n_distinct", "n_repeated_keys")
 
 
 DUPLICATE_CHECK_TABLES = ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed")
@@ -71,10 +77,13 @@ def join_fanout_report(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.max("m"), F.lit(0)).alias("max_matches"),
         )
         kept = level_silver(index, enrol, level).agg(F.count(F.lit(1)).alias("kept_rows"))
-        parts.append(tag(stats.crossJoin(kept), school_level=level))
-    return union_by_name(*parts).select(
-        "school_level", "index_rows", "joined_rows", "n_multi", "max_matches", "kept_rows"
-    )
+        parts.append(tag(stats, school_level=level))
+        parts.append(tag(kept, school_level=level))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    cols = ["index_rows", "joined_rows", "n_multi", "max_matches", "kept_rows"]
+    return stacked.groupBy("school_level").agg(*[F.max(c).alias(c) for c in cols])
 
 
 # --------------------------------------------------------------------------

@@ -66,21 +66,32 @@ def match_counts(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
     return rk.groupBy(*rk.columns).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def replicate_by_matches(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:
+# Largest array built to repeat a row; a larger match count is expanded in
+# chunks of this size, so memory per row stays bounded however hot its key.
+REPEAT_CHUNK = 1 << 16
+
+
+def replicate_by_matches(
+    left: DataFrame, right: DataFrame, keys: Sequence[Key], chunk: int = REPEAT_CHUNK
+) -> DataFrame:
     """Each left row repeated ``max(1, m)`` times, ``m`` its number of right matches.
 
     Equal, as a bag, to the left columns of a left outer join, but the join
-    itself is many-to-one (left rows against per-key counts), so a key with
-    many partners never builds its pairs inside the join.  The repetition
-    is a narrow ``explode`` after it.
+    itself is many-to-one (left rows against per-key counts, which are
+    combined map-side), so a key with many partners never builds its pairs
+    inside the join, and adaptive execution can split a key that is hot on
+    the left.  The repetition is a narrow two-level ``explode`` after it:
+    first into chunks of at most ``chunk`` copies, then into the copies, so
+    rows stream out without any array larger than ``chunk``.
     """
     lk = left.select("*", *_key_cols(left, keys, 0, "_lk"))
     counts = match_counts(right, keys)
-    joined = lk.join(counts, _cond(keys), "left")
-    times = F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1)).cast("int")
-    return joined.select(*left.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_rep")).drop(
-        "_rep"
-    )
+    times = F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1))
+    joined = lk.join(counts, _cond(keys), "left").select(*left.columns, times.alias("_t"))
+    n_chunks = F.ceil(F.col("_t") / F.lit(chunk)).cast("int")
+    chunks = joined.select(*left.columns, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_c"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_t") - F.col("_c") * F.lit(chunk)).cast("int")
+    return chunks.select(*left.columns, F.explode(F.array_repeat(F.lit(0), size)).alias("_rep")).drop("_rep")
 
 
 def matches_per_row(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:

@@ -42,13 +42,26 @@ def esy(spark: SparkSession, root: str) -> DataFrame:
     return enrolment_school_year_of([distinct_enrolment(spark, root, lv) for lv in landed.LEVELS])
 
 
+def enrolment_values(spark: SparkSession, root: str) -> DataFrame:
+    """``enrolment_school_year`` without ``n_rows``.
+
+    Its values are minima and maxima, which repeated rows do not change, so
+    the full-row de-duplication (the widest shuffle of the report) is
+    skipped; partial aggregation absorbs the repeats instead.
+    """
+    parts = [
+        tag(landed.load(spark, root, landed.ENROLMENT_TABLE[lv]), school_level=lv) for lv in landed.LEVELS
+    ]
+    return enrolment_school_year_of(parts).drop("n_rows")
+
+
 def index_with_enrolment(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
     """School-year index rows joined to enrolment records on (level, uai, year).
 
     Both sides are unique on the key, so the join cannot fan out.
     """
     i = syi(spark, root).select(*KEY, "ips", "headcount", "sector", "academy")
-    e = esy(spark, root).select(*KEY, "pupils", "n_classes")
+    e = enrolment_values(spark, root).select(*KEY, "pupils", "n_classes")
     return i.join(e, list(KEY), how)
 
 
@@ -97,7 +110,7 @@ def enrolment_by_grade(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolment_totals_by_year(spark: SparkSession, root: str) -> DataFrame:
     """National pupils, classes and pupils per class per year and level."""
-    out = esy(spark, root).groupBy("school_year", "school_level").agg(
+    out = enrolment_values(spark, root).groupBy("school_year", "school_level").agg(
         F.count(F.lit(1)).alias("n_schools"), *_class_sums()
     )
     return out.withColumn("pupils_per_class", ratio("pupils", "classes"))
@@ -105,7 +118,7 @@ def enrolment_totals_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def class_size_by_school(spark: SparkSession, root: str) -> DataFrame:
     """Average class size of each school and school year."""
-    return esy(spark, root).select(
+    return enrolment_values(spark, root).select(
         *KEY, "pupils", "n_classes", ratio("pupils", "n_classes").alias("pupils_per_class")
     )
 
@@ -144,7 +157,7 @@ def class_size_by_ips_decile(spark: SparkSession, root: str) -> DataFrame:
 def index_coverage_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Share of enrolled school-years with a usable index, per academy, year and level."""
     keys = syi(spark, root).select(*KEY).withColumn("_has", F.lit(1))
-    e = esy(spark, root).select(*KEY, "academy")
+    e = enrolment_values(spark, root).select(*KEY, "academy")
     out = e.join(keys, list(KEY), "left").groupBy("academy", "school_year", "school_level").agg(
         F.count(F.lit(1)).alias("n_enrolled"), F.count("_has").alias("n_with_index")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolake.operators.conform import union_by_name
-from ecolake.plans.enrolment import esy
+from ecolake.plans.enrolment import enrolment_values
 from ecolake.settings import job_folder
 from ecolake.sources import landed
 from ecolake.sources.json_feed import json_feed_scan as split_payloads, parsed_feed
@@ -97,7 +97,7 @@ def feed_upsert_enrolment(spark: SparkSession, root: str) -> DataFrame:
 def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Current pupils and classes per academy, year and level from the merged feed state."""
     current = feed_upsert_enrolment(spark, root)
-    academy = esy(spark, root).groupBy("school_level", "uai").agg(F.min("academy").alias("academy"))
+    academy = enrolment_values(spark, root).groupBy("school_level", "uai").agg(F.min("academy").alias("academy"))
     joined = current.join(academy, ["school_level", "uai"], "left")
     return joined.groupBy("academy", "school_year", "school_level").agg(
         F.count(F.lit(1)).alias("n_schools"),

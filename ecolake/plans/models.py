@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ecolake.functions import year_start
 from ecolake.operators.regression import ols_fit, predict
-from ecolake.plans.enrolment import esy, index_with_enrolment
+from ecolake.plans.enrolment import enrolment_values, index_with_enrolment
 from ecolake.plans.index import PRIVATE, syi
 
 MODEL_SCHEMA = T.StructType(
@@ -54,7 +54,7 @@ FORECAST_TERMS = ("last_change", "ips", "college")
 def pupil_history(spark: SparkSession, root: str) -> DataFrame:
     """Pupils per school-year with the previous two years' values when consecutive,
     and the school's index that year (or its latest earlier index)."""
-    hist = esy(spark, root).where(F.col("pupils").isNotNull()).select(
+    hist = enrolment_values(spark, root).where(F.col("pupils").isNotNull()).select(
         "school_level", "uai", "school_year", year_start("school_year").alias("y0"), "pupils"
     )
     idx = syi(spark, root).select("school_level", "uai", "school_year", "ips")

@@ -238,8 +238,7 @@ def line_fit_by_group(df: DataFrame, keys, y: str, x: str) -> DataFrame:
 
 def land_raw(store: TableStore, sources: dict[str, DataFrame]) -> DataFrame:
     """Write each source unchanged as its raw table; report rows and columns."""
-    for name, df in sources.items():
-        store.write(df, RAW_TABLES[name])
+    store.write_all({RAW_TABLES[name]: df for name, df in sources.items()})
     parts = []
     for name in sources:
         raw = store.read(RAW_TABLES[name])
@@ -263,15 +262,23 @@ def conform_raw(store: TableStore) -> DataFrame:
 def publish(store: TableStore) -> DataFrame:
     """Read the clean table, write the eight published tables, return the banded rows."""
     silver = store.read(SILVER_TABLE)
-    store.write(index_stats_by_group(silver), "gold_ips_by_academie")
-    store.write(headcount_by_group(silver), "gold_effectifs_by_region")
-    store.write(banded_rows(silver), "gold_enriched_schools")
+    store.write_all(
+        {
+            "gold_ips_by_academie": index_stats_by_group(silver),
+            "gold_effectifs_by_region": headcount_by_group(silver),
+            "gold_enriched_schools": banded_rows(silver),
+        }
+    )
     banded = store.read("gold_enriched_schools")
-    store.write(dimension(banded, "school"), "gold_dim_ecole")
-    store.write(dimension(banded, "index"), "gold_dim_ips")
-    store.write(dimension(banded, "geo"), "gold_dim_geo")
-    store.write(dimension(banded, "date"), "gold_dim_date")
-    store.write(fact_rows(banded), "gold_fait_effectifs")
+    store.write_all(
+        {
+            "gold_dim_ecole": dimension(banded, "school"),
+            "gold_dim_ips": dimension(banded, "index"),
+            "gold_dim_geo": dimension(banded, "geo"),
+            "gold_dim_date": dimension(banded, "date"),
+            "gold_fait_effectifs": fact_rows(banded),
+        }
+    )
     return banded
 
 
@@ -372,7 +379,15 @@ def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
-    return star_rows(banded_rows(_silver(spark, root)))
+    """Banded rows joined to the four dimensions built from them.
+
+    The banded rows feed the fact side and all four dimensions, so they are
+    written once as a table in the job folder and read back (column-pruned)
+    instead of re-running the clean-stage join five times.
+    """
+    store = _store(spark, "star_join", root)
+    store.write(banded_rows(_silver(spark, root)), "gold_enriched_schools")
+    return star_rows(store.read("gold_enriched_schools"))
 
 
 def headcount_by_level(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,8 @@ and schema in full; a rerun of a job therefore ends with the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ class TableStore:
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return table_scan(self.spark, self.location(name), fmt=fmt)
 
+    def write_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> None:
+        """Write independent tables as concurrent Spark jobs.
+
+        Small tables then share the cluster instead of each leaving most of
+        it idle; a failure in any write is raised after all have finished.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = [pool.submit(self.write, df, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
 
 def table_overwrite(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet"

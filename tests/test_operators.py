@@ -66,6 +66,13 @@ def test_replicate_by_matches_equals_left_join_bag(spark):
     assert got == brute == [1, 1, 1, 2, 2, 2, 3, 4]
 
 
+def test_replicate_in_chunks_keeps_the_bag(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, k string")
+    right = spark.createDataFrame([("a",)] * 7 + [("b",)] * 3, "k2 string")
+    got = sorted(r["id"] for r in replicate_by_matches(left, right, [("k", "k2", False)], chunk=3).collect())
+    assert got == [1] * 7 + [2] * 3 + [3]
+
+
 def test_unmatched_rows(spark):
     probe = spark.createDataFrame([("a", None), ("b", "x"), ("c", None)], "k string, c string")
     other = spark.createDataFrame([("a", ""), ("b", "y")], "k string, c string")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolake.functions import index_band, ratio
+from ecolake.functions import index_band, ratio, year_start
 from ecolake.operators.conform import deduplicate, tag, union_by_name
 from ecolake.operators.ranking import ntile_position
 from ecolake.plans.index import INDEX_CTES_SQL, KEY, raw_index_rows, syi
@@ -256,6 +256,59 @@ def class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("pupils_per_class", ratio("pupils", "classes"))
 
 
+def grade_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pupils per school, level, year and grade, with the grade that follows it.
+
+    Repeated rows of a school-year are resolved like the enrolment record:
+    the largest count reported for each grade.
+    """
+    parts = []
+    for level in landed.LEVELS:
+        grades = landed.GRADES[level]
+        rows = tag(landed.load(spark, root, landed.ENROLMENT_TABLE[level]), school_level=level)
+        per_year = rows.groupBy(*KEY).agg(
+            F.min("academy").alias("academy"), *[F.max(f"pupils_{g}").alias(g) for g in grades]
+        )
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(g).alias("grade"),
+                    F.lit(grades[i + 1] if i + 1 < len(grades) else None).cast("string").alias("next_grade"),
+                    F.col(g).alias("pupils"),
+                )
+                for i, g in enumerate(grades)
+            ]
+        )
+        parts.append(per_year.select(*KEY, "academy", F.explode(pairs).alias("_g")).select(*KEY, "academy", "_g.*"))
+    return union_by_name(*parts)
+
+
+def grade_cohort_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Pupils of each grade against the next grade one year later, per academy.
+
+    A school counts for a transition when both counts are reported; the
+    ratio compares the cohort's size before and after the move (below 1:
+    pupils left or repeated the grade; above 1: pupils arrived).
+    """
+    g = grade_counts(spark, root)
+    start = year_start("school_year")
+    cur = g.where(F.col("next_grade").isNotNull() & F.col("pupils").isNotNull()).select(
+        "school_level", "uai", "academy", "school_year", start.alias("_y"), "grade", "next_grade",
+        F.col("pupils").alias("pupils_from"),
+    )
+    nxt = g.where(F.col("pupils").isNotNull()).select(
+        "school_level", "uai", (start - 1).alias("_y"), F.col("grade").alias("next_grade"),
+        F.col("pupils").alias("pupils_next"),
+    )
+    joined = cur.join(nxt, ["school_level", "uai", "_y", "next_grade"], "inner")
+    out = joined.groupBy("academy", "school_level", "school_year", "grade", "next_grade").agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        F.sum("pupils_from").alias("pupils_from"),
+        F.sum("pupils_next").alias("pupils_next"),
+    )
+    return out.withColumn("flow_ratio", ratio("pupils_next", "pupils_from"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
@@ -409,3 +462,32 @@ t AS (SELECT ips_band, school_level, count(DISTINCT (uai, school_year)) AS n_sch
              CAST(sum(pupils) AS BIGINT) AS pupils, CAST(sum(n_classes) AS BIGINT) AS classes
       FROM j GROUP BY ips_band, school_level)
 SELECT *, CAST(pupils AS DOUBLE) / nullif(classes, 0) AS pupils_per_class FROM t"""
+
+
+def _grade_counts_sql() -> str:
+    parts = []
+    for level, table in (("ecole", "effectifs_ecole"), ("college", "effectifs_college")):
+        grades = landed.GRADES[level]
+        maxes = ", ".join(f"max(pupils_{g}) AS g_{g}" for g in grades)
+        per_year = (
+            f"SELECT uai, school_year, min(academy) AS academy, {maxes} FROM {table} GROUP BY uai, school_year"
+        )
+        for i, g in enumerate(grades):
+            nxt = f"'{grades[i + 1]}'" if i + 1 < len(grades) else "NULL"
+            parts.append(
+                f"SELECT '{level}' AS school_level, uai, school_year, academy, '{g}' AS grade, "
+                f"CAST({nxt} AS VARCHAR) AS next_grade, g_{g} AS pupils FROM ({per_year})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+GRADE_COHORT_FLOW_SQL = f"""WITH g AS ({_grade_counts_sql()}),
+t AS (
+  SELECT a.academy, a.school_level, a.school_year, a.grade, a.next_grade, count(*) AS n_schools,
+         CAST(sum(a.pupils) AS BIGINT) AS pupils_from, CAST(sum(b.pupils) AS BIGINT) AS pupils_next
+  FROM g a JOIN g b
+    ON a.school_level = b.school_level AND a.uai = b.uai AND b.grade = a.next_grade
+   AND CAST(substr(b.school_year, 1, 4) AS INTEGER) = CAST(substr(a.school_year, 1, 4) AS INTEGER) + 1
+  WHERE a.pupils IS NOT NULL AND b.pupils IS NOT NULL
+  GROUP BY ALL)
+SELECT *, CAST(pupils_next AS DOUBLE) / nullif(pupils_from, 0) AS flow_ratio FROM t"""

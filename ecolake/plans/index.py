@@ -452,3 +452,36 @@ r AS (
               WHEN ({PARSE_IPS_SQL.format(c='ips')}) IS NULL THEN 'not_numeric' END AS reason
   FROM raw_index)
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+
+def ips_band_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Schools moving between index bands from one school year to the next.
+
+    Each school-year is paired with the same school's next consecutive year
+    by a window per school (at most one row per year), then counted per
+    level, academy of the first year, year and band pair.
+    """
+    w = Window.partitionBy("school_level", "uai").orderBy("school_year")
+    df = banded(syi(spark, root)).select("school_level", "uai", "school_year", "academy", "ips_band")
+    nxt_year = F.lead("school_year").over(w)
+    nxt_band = F.lead("ips_band").over(w)
+    pairs = df.select(
+        "school_level",
+        "academy",
+        "school_year",
+        nxt_year.alias("next_year"),
+        F.col("ips_band").alias("from_band"),
+        nxt_band.alias("to_band"),
+    ).where(year_start("next_year") == year_start("school_year") + 1)
+    return pairs.groupBy("school_level", "academy", "school_year", "next_year", "from_band", "to_band").agg(
+        F.count(F.lit(1)).alias("n_schools")
+    )
+
+
+IPS_BAND_TRANSITIONS_SQL = f"""WITH {INDEX_CTES_SQL}
+SELECT a.school_level, a.academy, a.school_year, b.school_year AS next_year,
+       a.ips_band AS from_band, b.ips_band AS to_band, count(*) AS n_schools
+FROM syi_banded a JOIN syi_banded b
+  ON a.school_level = b.school_level AND a.uai = b.uai
+ AND CAST(substr(b.school_year, 1, 4) AS INTEGER) = CAST(substr(a.school_year, 1, 4) AS INTEGER) + 1
+GROUP BY ALL"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import pytest
 
 from ecolake.plans import enrolment, feed, index, quality, schools
@@ -52,6 +55,7 @@ CASES = [
     (index.headcount_rollup, index.HEADCOUNT_ROLLUP_SQL),
     (index.band_pivot_by_academy, index.BAND_PIVOT_BY_ACADEMY_SQL),
     (index.ips_trend_by_department, index.IPS_TREND_BY_DEPARTMENT_SQL),
+    (index.ips_band_transitions, index.IPS_BAND_TRANSITIONS_SQL),
     (enrolment.enrolment_school_year, enrolment.ENROLMENT_SCHOOL_YEAR_SQL),
     (enrolment.enrolment_by_grade, enrolment.ENROLMENT_BY_GRADE_SQL),
     (enrolment.enrolment_totals_by_year, enrolment.ENROLMENT_TOTALS_BY_YEAR_SQL),
@@ -63,6 +67,7 @@ CASES = [
     (enrolment.headcount_reconciliation, enrolment.HEADCOUNT_RECONCILIATION_SQL),
     (enrolment.enrolment_total_check, enrolment.ENROLMENT_TOTAL_CHECK_SQL),
     (enrolment.school_registry, enrolment.SCHOOL_REGISTRY_SQL),
+    (enrolment.grade_cohort_flow, enrolment.GRADE_COHORT_FLOW_SQL),
     (feed.feed_late_arrivals, feed.FEED_LATE_ARRIVALS_SQL),
     (feed.feed_orphan_messages, feed.FEED_ORPHAN_MESSAGES_SQL),
     (feed.feed_stream_ingest, feed.FEED_STREAM_INGEST_SQL),
@@ -78,3 +83,29 @@ def test_report_matches_sql(spark, sf001, duck_sf001, report, sql):
     actual = report(spark, sf001).toPandas()
     expected = duck_sf001.execute(sql).df()
     assert bag_difference(actual, expected) is None
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, report, sql):
+    """The same on tables with nulls, repeated rows and repeated keys."""
+    actual = report(spark, odd_dir).toPandas()
+    expected = duck_odd.execute(sql).df()
+    assert bag_difference(actual, expected) is None

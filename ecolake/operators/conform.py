@@ -77,6 +77,11 @@ def deduplicate(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
 
 
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct combinations of ``cols``."""
+    return df.select(*cols).distinct()
+
+
 def tag(df: DataFrame, **values: str) -> DataFrame:
     """Prepend literal columns, e.g. ``tag(df, school_level="ecole")``."""
     return df.select(*[F.lit(v).alias(k) for k, v in values.items()], *df.columns)

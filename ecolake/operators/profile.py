@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,14 @@ def repeated_rows(df: DataFrame) -> DataFrame:
         (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).alias("n_repeats"),
         "n_repeated_groups",
     )
+
+
+def validate_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Column profile of one table plus, on every row, the number of repeated keys.
+
+    The single key-count row is spread to the column rows with a window over
+    the small combined result, so no join (and no cross product) is planned.
+    """
+    combined = column_profile(df).unionByName(repeated_keys(df, keys), allowMissingColumns=True)
+    spread = F.max("n_repeated_keys").over(Window.partitionBy(F.lit(0)))
+    return combined.withColumn("n_repeated_keys", spread).where(F.col("column_name").isNotNull())

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolake.operators.conform import union_by_name
+from ecolake.functions import index_band, ratio
 from ecolake.plans.enrolment import enrolment_values
+from ecolake.plans.index import INDEX_CTES_SQL, syi
 from ecolake.settings import job_folder
 from ecolake.sources import landed
 from ecolake.sources.json_feed import json_feed_scan as split_payloads, parsed_feed
@@ -106,6 +108,30 @@ def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feed_class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Pupils per class this year, from the merged feed state, per index band and level.
+
+    Each current school-year takes the band of its school's latest published
+    index (the index lags the enrolment by a year); schools without any index
+    form their own group with a null band.  Pupils and classes are summed over
+    rows reporting both.
+    """
+    current = feed_upsert_enrolment(spark, root)
+    latest = syi(spark, root).groupBy("school_level", "uai").agg(
+        F.max_by("ips", "school_year").alias("ips")
+    )
+    joined = current.join(latest, ["school_level", "uai"], "left").withColumn(
+        "ips_band", F.when(F.col("ips").isNotNull(), index_band("ips"))
+    )
+    both = F.col("pupils").isNotNull() & F.col("classes").isNotNull()
+    out = joined.groupBy("ips_band", "school_level").agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        F.sum(F.when(both, F.col("pupils"))).alias("pupils"),
+        F.sum(F.when(both, F.col("classes"))).alias("classes"),
+    )
+    return out.withColumn("pupils_per_class", ratio("pupils", "classes"))
+
+
 def feed_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per topic and event hour, with the late ones, from the streamed feed."""
     folder = job_folder(spark, "feed_hourly_counts", root)
@@ -203,3 +229,18 @@ SELECT a.academy, c.school_year, c.school_level, count(*) AS n_schools,
        CAST(coalesce(sum(c.classes), 0) AS BIGINT) AS classes
 FROM cur c LEFT JOIN acad a ON a.school_level = c.school_level AND a.uai = c.uai
 GROUP BY ALL"""
+
+FEED_CLASS_SIZE_BY_BAND_SQL = f"""WITH {INDEX_CTES_SQL}, {_CHANGES_SQL},
+cur AS (SELECT * FROM latest WHERE op IS NULL OR op <> 'delete'),
+li AS (SELECT school_level, uai, arg_max(ips, school_year) AS ips FROM syi GROUP BY ALL),
+j AS (
+  SELECT c.school_level, c.pupils, c.classes,
+         CASE WHEN li.ips IS NULL THEN NULL WHEN li.ips < 80 THEN 'Faible'
+              WHEN li.ips < 120 THEN 'Moyen' ELSE 'Élevé' END AS ips_band
+  FROM cur c LEFT JOIN li ON li.school_level = c.school_level AND li.uai = c.uai),
+t AS (
+  SELECT ips_band, school_level, count(*) AS n_schools,
+         CAST(sum(CASE WHEN pupils IS NOT NULL AND classes IS NOT NULL THEN pupils END) AS BIGINT) AS pupils,
+         CAST(sum(CASE WHEN pupils IS NOT NULL AND classes IS NOT NULL THEN classes END) AS BIGINT) AS classes
+  FROM j GROUP BY ALL)
+SELECT *, CAST(pupils AS DOUBLE) / nullif(classes, 0) AS pupils_per_class FROM t"""

@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolake.operators.conform import tag, union_by_name
 from ecolake.operators.joins import matches_per_row, unmatched_rows
-from ecolake.operators.profile import column_profile, repeated_keys, repeated_rows
+from ecolake.operators.profile import repeated_rows, validate_table
 from ecolake.plans.schools import LEVEL_KEYS, SILVER_CTES_SQL, level_silver
 from ecolake.sources import landed
 
 
 def validate_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per source table and column: rows, nulls, distinct values, repeated school-year keys."""
-    parts = []
-    for name in landed.SOURCE_TABLES:
-        df = landed.load(spark, root, name)
-        parts.append(tag(column_profile(df), table_name=name))
-        parts.append(tag(repeated_keys(df, ["uai", "school_year"]), table_name=name))
-    # Each table's single key-count row is spread to its column rows by a
-    # window over this small result.
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    per_table = Window.partitionBy("table_name")
-    return stacked.withColumn("n_repeated_keys", F.max("n_repeated_keys").over(per_table)).where(
-        F.col("column_name").isNotNull()
-    ).select("table_name", "column_name", "n_rows", "n_nulls", "n_distinct", "n_repeated_keys")
+    parts = [
+        tag(validate_table(landed.load(spark, root, name), ["uai", "school_year"]), table_name=name)
+        for name in landed.SOURCE_TABLES
+    ]
+    return union_by_name(*parts).select(
+        "table_name", "column_name", "n_rows", "n_nulls", "n_distinct", "n_repeated_keys"
+    )
 
 
 DUPLICATE_CHECK_TABLES = ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed")

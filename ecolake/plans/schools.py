@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ecolake.functions import parse_index
 from ecolake.operators.conform import (
     band_column,
+    conform_columns,
     deduplicate,
     drop_incomplete,
     filter_areas as keep_areas,
@@ -127,8 +128,8 @@ def rename_published(df: DataFrame) -> DataFrame:
 
 def conform_index(df: DataFrame) -> DataFrame:
     """The eleven clean columns of an index source, the index parsed to a number."""
-    df = rename_published(df)
-    return df.select(*[parse_index("ips").alias("ips") if c == "ips" else F.col(c) for c in SILVER_COLUMNS])
+    mapping = {c: (parse_index("ips") if c == "ips" else c) for c in SILVER_COLUMNS}
+    return conform_columns(rename_published(df), mapping)
 
 
 def level_silver(index: DataFrame, enrolment: DataFrame, level: str) -> DataFrame:

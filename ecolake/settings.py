@@ -17,23 +17,57 @@ from pyspark.sql import SparkSession
 RUN_ID_SETTING = "spark.ecolake.runId"
 
 # Settings a job relies on; a cluster launcher passes the same values.
+# Adaptive execution re-plans joins from runtime sizes (broadcasting only a
+# side measured below the broadcast threshold), coalesces small shuffle
+# partitions towards the advisory size and splits skewed ones.  Scans read
+# 256 MB splits; state for streams lives in RocksDB, off the JVM heap.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Raw input bytes per initial shuffle partition.  Column pruning and partial
+# aggregation shrink what is actually shuffled several-fold, and adaptive
+# execution merges partitions that turn out small and splits skewed ones.
+# The cap keeps the map x reduce block count manageable.
+SHUFFLE_BYTES_PER_PARTITION = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
 
-def session(app: str = "ecolake", master: str | None = None, **extra: str) -> SparkSession:
-    """Build (or reuse) a session with the settings above."""
+
+def shuffle_partitions(total_cores: int, input_bytes: int) -> int:
+    """Initial shuffle partitions: at least two per core, about one per GB of
+    input, at most ``MAX_SHUFFLE_PARTITIONS``."""
+    by_size = -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION)
+    return max(2 * total_cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
+
+
+def session(
+    app: str = "ecolake",
+    master: str | None = None,
+    total_cores: int | None = None,
+    input_bytes: int | None = None,
+    **extra: str,
+) -> SparkSession:
+    """Build (or reuse) a session with the settings above.
+
+    With ``total_cores`` and ``input_bytes`` (the largest input a job
+    shuffles), the initial shuffle partition count is sized from them.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in {**SESSION_SETTINGS, **extra}.items():
+    settings = dict(SESSION_SETTINGS)
+    if total_cores and input_bytes:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(total_cores, input_bytes))
+    for k, v in {**settings, **extra}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -134,3 +134,11 @@ def test_ols_fit_matches_numpy(spark):
     expected = np.linalg.lstsq(design, y, rcond=None)[0]
     assert n == 200
     assert all(math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9) for a, b in zip(coef, expected))
+
+
+def test_shuffle_partitions_sizing():
+    from ecolake.settings import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
+
+    assert shuffle_partitions(8, 10**6) == 16
+    assert shuffle_partitions(100, 500 * 1024**3) == 500
+    assert shuffle_partitions(4000, 100 * 1024**4) == MAX_SHUFFLE_PARTITIONS

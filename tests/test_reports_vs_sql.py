@@ -74,6 +74,7 @@ CASES = [
     (feed.feed_stream_dedup, feed.FEED_STREAM_DEDUP_SQL),
     (feed.feed_upsert_enrolment, feed.FEED_UPSERT_ENROLMENT_SQL),
     (feed.feed_pupils_by_academy, feed.FEED_PUPILS_BY_ACADEMY_SQL),
+    (feed.feed_class_size_by_band, feed.FEED_CLASS_SIZE_BY_BAND_SQL),
     (feed.feed_hourly_counts, feed.FEED_HOURLY_COUNTS_SQL),
 ]
 

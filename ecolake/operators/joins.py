@@ -50,7 +50,9 @@ def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFr
     lk, rk = _keyed(left, right, keys)
     helper = [f"_lk{i}" for i in range(len(keys))] + [f"_rk{i}" for i in range(len(keys))]
     left_part = lk.join(rk, _cond(keys), "left").drop(*helper)
-    right_only = rk.join(lk.select(*[f"_lk{i}" for i in range(len(keys))]), _cond(keys), "left_anti")
+    # Distinct left keys: repeats of a hot key collapse map-side before the shuffle.
+    left_keys = lk.select(*[f"_lk{i}" for i in range(len(keys))]).distinct()
+    right_only = rk.join(left_keys, _cond(keys), "left_anti")
     right_only = right_only.drop(*helper)
     cols = left.columns + right.columns
     return left_part.select(*cols).unionByName(right_only, allowMissingColumns=True).select(*cols)
@@ -104,7 +106,7 @@ def matches_per_row(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> D
 def unmatched_rows(probe: DataFrame, other: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Rows of ``probe`` with no partner in ``other`` (keys given probe-first)."""
     pk = probe.select("*", *_key_cols(probe, keys, 0, "_lk"))
-    ok = other.select(*_key_cols(other, keys, 1, "_rk"))
+    ok = other.select(*_key_cols(other, keys, 1, "_rk")).distinct()
     return pk.join(ok, _cond(keys), "left_anti").select(*probe.columns)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecolake.functions import BAND_HIGH, BAND_LABELS, BAND_LOW, BAND_MEDIUM, index_band, parse_index, ratio, year_start
+from ecolake.functions import BAND_HIGH, BAND_LABELS, BAND_LOW, BAND_MEDIUM, index_band, parse_index, year_start
 from ecolake.functions.columns import trim_space
 from ecolake.operators.conform import deduplicate, tag, union_by_name
 from ecolake.operators.ranking import percent_rank_by_value

@@ -32,15 +32,36 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 LATE_AFTER_MICROS = 3600 * 1_000_000
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session on the same cluster for running a stream.
+
+    Stateful operators keep one state-store partition per shuffle partition
+    and visit every one of them in each micro-batch, so the count is sized
+    for the stream (default: the cluster's cores) rather than inherited from
+    a batch setting.  A restarted stream keeps the count recorded in its
+    checkpoint.
+    """
+    session = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
+
+
 def feed_stream(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming DataFrame over the feed files landed at ``landing``.
 
     ``landing`` is a folder (or a file path or glob) of Parquet files with
-    the feed's schema.
+    the feed's schema.  The stream runs in its own session (see
+    ``stream_session``).
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
+    session = stream_session(spark, state_partitions)
+    reader = session.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)

@@ -72,24 +72,44 @@ def match_counts(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
 # chunks of this size, so memory per row stays bounded however hot its key.
 REPEAT_CHUNK = 1 << 16
 
+# From this many matches for one key, expanding its rows dominates the
+# work of whichever task holds them.
+HOT_MATCHES = 1024
+
 
 def replicate_by_matches(
-    left: DataFrame, right: DataFrame, keys: Sequence[Key], chunk: int = REPEAT_CHUNK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[Key],
+    chunk: int = REPEAT_CHUNK,
+    hot_matches: int = HOT_MATCHES,
 ) -> DataFrame:
     """Each left row repeated ``max(1, m)`` times, ``m`` its number of right matches.
 
     Equal, as a bag, to the left columns of a left outer join, but the join
-    itself is many-to-one (left rows against per-key counts, which are
-    combined map-side), so a key with many partners never builds its pairs
-    inside the join, and adaptive execution can split a key that is hot on
-    the left.  The repetition is a narrow two-level ``explode`` after it:
-    first into chunks of at most ``chunk`` copies, then into the copies, so
-    rows stream out without any array larger than ``chunk``.
+    itself is many-to-one (left rows against per-key counts, combined
+    map-side), so a key with many partners never builds its pairs inside
+    the join.
+
+    The repetition comes after the join, where adaptive execution cannot see
+    it: a partition holding a hot key is small in bytes but expands many
+    times over.  So when some key has at least ``hot_matches`` partners
+    (read from a one-row aggregate of the counts), the joined rows are
+    first spread evenly over a fixed number of partitions by a hash of the
+    whole row (deterministic, so a retried task sees the same rows), which
+    spreads the hot key's rows and their expansion over all tasks.  The
+    expansion itself is a two-level ``explode`` (chunks of at most
+    ``chunk`` copies, then copies), so no array grows with ``m``.
     """
     lk = left.select("*", *_key_cols(left, keys, 0, "_lk"))
     counts = match_counts(right, keys)
     times = F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1))
     joined = lk.join(counts, _cond(keys), "left").select(*left.columns, times.alias("_t"))
+    largest = counts.agg(F.max("_m")).first()[0]
+    if largest is not None and largest >= hot_matches:
+        spark = left.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        joined = joined.repartition(n, F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]))
     n_chunks = F.ceil(F.col("_t") / F.lit(chunk)).cast("int")
     chunks = joined.select(*left.columns, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_c"))
     size = F.least(F.lit(chunk).cast("long"), F.col("_t") - F.col("_c") * F.lit(chunk)).cast("int")

@@ -73,6 +73,17 @@ def test_replicate_in_chunks_keeps_the_bag(spark):
     assert got == [1] * 7 + [2] * 3 + [3]
 
 
+def test_replicate_spreads_hot_keys_and_keeps_the_bag(spark):
+    # One key with many partners: rows are spread before being expanded.
+    left = spark.createDataFrame([(i, "hot" if i % 3 else "cold") for i in range(30)], "id int, k string")
+    right = spark.createDataFrame([("hot",)] * 5 + [("cold",)], "k2 string")
+    out = replicate_by_matches(left, right, [("k", "k2", False)], chunk=2, hot_matches=3)
+    assert "RoundRobin" not in out._jdf.queryExecution().executedPlan().toString()
+    got = sorted(r["id"] for r in out.collect())
+    brute = sorted(r["id"] for r in left.join(right, left.k == right.k2, "left").collect())
+    assert got == brute
+
+
 def test_unmatched_rows(spark):
     probe = spark.createDataFrame([("a", None), ("b", "x"), ("c", None)], "k string, c string")
     other = spark.createDataFrame([("a", ""), ("b", "y")], "k string, c string")

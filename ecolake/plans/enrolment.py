@@ -310,7 +310,7 @@ def grade_cohort_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# SQL stating each result (DuckDB dialect), used by the tests
 # --------------------------------------------------------------------------
 
 ENROLMENT_CTES_SQL = """

@@ -157,7 +157,7 @@ def watermarked_counts(spark: SparkSession, landing: str, folder: str, allowance
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# SQL stating each result (DuckDB dialect), used by the tests
 # --------------------------------------------------------------------------
 
 FEED_POSITIONS_SQL = """

@@ -451,7 +451,7 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# SQL stating each result (DuckDB dialect) over the landed tables, used by the tests.
 # --------------------------------------------------------------------------
 
 # Index text to number: trim white space, decimal comma to point, keep only

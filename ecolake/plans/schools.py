@@ -356,26 +356,32 @@ def headcount_by_academy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_school(spark: SparkSession, root: str) -> DataFrame:
+    """School dimension: distinct name, academy, department and sector."""
     return dimension(banded_rows(_silver(spark, root)), "school")
 
 
 def dim_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index dimension: each distinct index value with its band."""
     return dimension(banded_rows(_silver(spark, root)), "index")
 
 
 def dim_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Geography dimension: distinct commune code, commune name and county code."""
     return dimension(banded_rows(_silver(spark, root)), "geo")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension: the distinct school-year labels."""
     return dimension(banded_rows(_silver(spark, root)), "date")
 
 
 def fact_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount fact: six columns, one row per banded clean row."""
     return fact_rows(banded_rows(_silver(spark, root)))
 
 
 def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount summed at the grain of all four dimensions' keys."""
     return fact_summed(banded_rows(_silver(spark, root)))
 
 

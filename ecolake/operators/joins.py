@@ -39,22 +39,77 @@ def _keyed(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> tuple[Data
     return lk, rk
 
 
-def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:
+# Pairs one task should build for a single key; a key whose left rows times
+# right rows exceeds it is salted into that many groups.
+PAIRS_PER_TASK = 1 << 22
+# At most this many of the hottest keys are salted; their list is broadcast,
+# so its size is bounded by this number, not by the data.  Keys beyond it
+# keep a single salt and are joined exactly, only less evenly.
+MAX_SALTED_KEYS = 10_000
+MAX_SALTS = 4096
+
+
+def outer_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[Key], pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Full outer join on ``keys``: every pair, plus unmatched rows of each side.
 
-    Written as a left outer join plus the right rows with no partner (an anti
-    join).  Both parts are joins that adaptive execution can split when a key
-    is heavily skewed, which it cannot do for a single full outer join.
-    Column names of the two sides must be distinct.
+    Written as a left outer join plus the right rows with no partner (an
+    anti join); adaptive execution can split a large left partition of the
+    first, which it cannot do for a single full outer join.
+
+    A key can also be hot in pairs without being large in bytes (many right
+    rows for a few left rows, or a few thousand on each side).  Per-key row
+    counts of both sides give each key's pair count; when some key exceeds
+    ``pairs_per_task`` (a one-row aggregate tells), the hottest keys are
+    salted: the key's right rows are cut into groups by a hash of the row,
+    its left rows are repeated once per group, and both sides are
+    hash-partitioned on key and salt with a fixed partition count, so the
+    groups land on different tasks.  Pairs then come from an inner join and
+    unmatched left rows from an anti join.  Column names of the two sides
+    must be distinct.
     """
     lk, rk = _keyed(left, right, keys)
-    helper = [f"_lk{i}" for i in range(len(keys))] + [f"_rk{i}" for i in range(len(keys))]
-    left_part = lk.join(rk, _cond(keys), "left").drop(*helper)
-    # Distinct left keys: repeats of a hot key collapse map-side before the shuffle.
-    left_keys = lk.select(*[f"_lk{i}" for i in range(len(keys))]).distinct()
-    right_only = rk.join(left_keys, _cond(keys), "left_anti")
-    right_only = right_only.drop(*helper)
+    lnames = [f"_lk{i}" for i in range(len(keys))]
+    rnames = [f"_rk{i}" for i in range(len(keys))]
     cols = left.columns + right.columns
+    # Distinct left keys: repeats of a hot key collapse map-side before the shuffle.
+    left_keys = lk.select(*lnames).distinct()
+    right_only = rk.join(left_keys, _cond(keys), "left_anti").drop(*lnames, *rnames)
+    rcounts = match_counts(right, keys)
+    lcounts = lk.groupBy(*lnames).agg(F.count(F.lit(1)).alias("_k"))
+    work = lcounts.join(rcounts, _cond(keys), "inner").select(
+        *rnames, "_m", (F.col("_k") * F.col("_m")).alias("_w")
+    )
+    largest = work.agg(F.max("_w")).first()[0]
+    if largest is None or largest <= pairs_per_task:
+        left_part = lk.join(rk, _cond(keys), "left").drop(*lnames, *rnames)
+        return left_part.select(*cols).unionByName(right_only, allowMissingColumns=True).select(*cols)
+
+    salts = F.least(F.ceil(F.col("_w") / F.lit(pairs_per_task)), F.col("_m"), F.lit(MAX_SALTS)).cast("int")
+    hot = F.broadcast(
+        work.where(F.col("_w") > pairs_per_task)
+        .orderBy(F.col("_w").desc())
+        .limit(MAX_SALTED_KEYS)
+        .select(*rnames, salts.alias("_s"))
+    )
+    n_salts = F.coalesce(F.col("_s"), F.lit(1))
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lsalted = lk.join(hot, _cond(keys), "left").select(
+        *left.columns, *lnames, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_ls")
+    )
+    hot_r = hot.select(*[F.col(r).alias(f"_h{i}") for i, r in enumerate(rnames)], "_s")
+    hcond = reduce(lambda a, b: a & b, [F.col(r) == F.col(f"_h{i}") for i, r in enumerate(rnames)])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
+    rsalted = rk.join(hot_r, hcond, "left").select(
+        *right.columns, *rnames, F.pmod(row_hash, n_salts.cast("long")).cast("int").alias("_rs")
+    )
+    lsalted = lsalted.repartition(n, *lnames, "_ls")
+    rsalted = rsalted.repartition(n, *rnames, "_rs")
+    pairs = lsalted.join(rsalted, _cond(keys) & (F.col("_ls") == F.col("_rs")), "inner")
+    right_keys = rk.select(*rnames).distinct()
+    left_only = lk.join(right_keys, _cond(keys), "left_anti").drop(*lnames)
+    left_part = pairs.select(*cols).unionByName(left_only, allowMissingColumns=True)
     return left_part.select(*cols).unionByName(right_only, allowMissingColumns=True).select(*cols)
 
 

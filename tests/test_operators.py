@@ -57,6 +57,23 @@ def test_outer_join_null_rules(spark):
     assert got == sorted([(1, 10), (2, None), (None, 20), (3, 30), (None, 40)], key=str)
 
 
+def test_outer_join_salts_hot_keys_exactly(spark):
+    # A key with many right rows takes the salted path; the bag of rows must not change.
+    left = spark.createDataFrame(
+        [(i, "h" if i < 6 else ("c" if i < 8 else "x"), "" if i % 2 else None) for i in range(10)],
+        "l int, k string, c string",
+    )
+    right = spark.createDataFrame(
+        [(j, "h", None) for j in range(40)] + [(100, "c", ""), (101, "z", "")], "r int, rk string, rc string"
+    )
+    keys = [("k", "rk", False), ("c", "rc", True)]
+    salted = outer_join(left, right, keys, pairs_per_task=20).collect()
+    plain = left.join(right, (left.k == right.rk) & (F.coalesce(left.c, F.lit("")) == F.coalesce(right.rc, F.lit(""))), "full")
+    key = lambda r: str((r["l"], r["r"]))
+    assert sorted(salted, key=key) == sorted(plain.select("l", "k", "c", "r", "rk", "rc").collect(), key=key)
+    assert len(salted) == 6 * 40 + 2 * 1 + 2 + 1
+
+
 def test_replicate_by_matches_equals_left_join_bag(spark):
     left = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id int, k string")
     right = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,)], "k2 string")

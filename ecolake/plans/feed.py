@@ -244,3 +244,17 @@ t AS (
          CAST(sum(CASE WHEN pupils IS NOT NULL AND classes IS NOT NULL THEN classes END) AS BIGINT) AS classes
   FROM j GROUP BY ALL)
 SELECT *, CAST(pupils AS DOUBLE) / nullif(classes, 0) AS pupils_per_class FROM t"""
+
+JSON_FEED_SCAN_SQL = """
+SELECT msg_id,
+       json_extract_string(payload, '$.uai') AS uai,
+       json_extract_string(payload, '$.school_year') AS school_year,
+       json_extract_string(payload, '$.level') AS level,
+       json_extract_string(payload, '$.op') AS op,
+       CASE WHEN regexp_matches(json_extract_string(payload, '$.classes'), '^-?[0-9]+$')
+            THEN TRY_CAST(json_extract_string(payload, '$.classes') AS BIGINT) END AS classes,
+       CASE WHEN json_type(payload, '$.pupils') = 'OBJECT'
+            THEN CAST(json_extract(payload, '$.pupils') AS MAP(VARCHAR, BIGINT)) END AS pupils,
+       json_extract_string(payload, '$.comment') AS comment
+FROM enrolment_feed
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"""

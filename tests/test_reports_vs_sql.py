@@ -68,6 +68,7 @@ CASES = [
     (enrolment.enrolment_total_check, enrolment.ENROLMENT_TOTAL_CHECK_SQL),
     (enrolment.school_registry, enrolment.SCHOOL_REGISTRY_SQL),
     (enrolment.grade_cohort_flow, enrolment.GRADE_COHORT_FLOW_SQL),
+    (feed.json_feed_scan, feed.JSON_FEED_SCAN_SQL),
     (feed.feed_late_arrivals, feed.FEED_LATE_ARRIVALS_SQL),
     (feed.feed_orphan_messages, feed.FEED_ORPHAN_MESSAGES_SQL),
     (feed.feed_stream_ingest, feed.FEED_STREAM_INGEST_SQL),

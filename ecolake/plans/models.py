@@ -10,6 +10,8 @@ from ecolake.functions import year_start
 from ecolake.operators.regression import ols_fit, predict
 from ecolake.plans.enrolment import enrolment_values, index_with_enrolment
 from ecolake.plans.index import PRIVATE, syi
+from ecolake.settings import job_folder
+from ecolake.sources.tables import table_overwrite, table_scan
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -131,7 +133,14 @@ def forecast_next(history: DataFrame, coef: list[float], mean_ips: float) -> Dat
 
 
 def enrolment_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next school year's pupils per school from its enrolment history and index."""
-    history = pupil_history(spark, root).cache()
+    """Next school year's pupils per school from its enrolment history and index.
+
+    The history feeds the mean index, the fit and the forecast, so it is
+    written once to the job folder and read back rather than recomputed (or
+    cached, which a lost executor would have to rebuild).
+    """
+    path = f"{job_folder(spark, 'enrolment_forecast', root)}/pupil_history"
+    table_overwrite(pupil_history(spark, root), path)
+    history = table_scan(spark, path)
     coef, mean_ips = fit_forecast(history)
     return forecast_next(history, coef, mean_ips)

@@ -39,6 +39,11 @@ class TableStore:
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return table_scan(self.spark, self.location(name), fmt=fmt)
 
+    def register_views(self, names: Sequence[str]) -> None:
+        """Expose stored tables as session views, for ``spark.sql`` by name."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def write_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> None:
         """Write independent tables as concurrent Spark jobs.
 

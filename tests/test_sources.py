@@ -115,3 +115,5 @@ def test_table_store_names(spark, scratch):
     store.write(spark.createDataFrame([(1,)], "x int"), "t")
     assert store.location("t").endswith("/iceberg/t")
     assert store.read("t").count() == 1
+    store.register_views(["t"])
+    assert spark.sql("SELECT sum(x) FROM t").first()[0] == 1

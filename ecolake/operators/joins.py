@@ -132,12 +132,18 @@ REPEAT_CHUNK = 1 << 16
 HOT_MATCHES = 1024
 
 
+def largest_match_count(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """One row, ``_max``: the largest number of right rows sharing a key value."""
+    return match_counts(right, keys).agg(F.max("_m").alias("_max"))
+
+
 def replicate_by_matches(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[Key],
     chunk: int = REPEAT_CHUNK,
     hot_matches: int = HOT_MATCHES,
+    largest: int | None = None,
 ) -> DataFrame:
     """Each left row repeated ``max(1, m)`` times, ``m`` its number of right matches.
 
@@ -154,13 +160,15 @@ def replicate_by_matches(
     whole row (deterministic, so a retried task sees the same rows), which
     spreads the hot key's rows and their expansion over all tasks.  The
     expansion itself is a two-level ``explode`` (chunks of at most
-    ``chunk`` copies, then copies), so no array grows with ``m``.
+    ``chunk`` copies, then copies), so no array grows with ``m``.  A caller
+    that already knows the largest match count passes it as ``largest``.
     """
     lk = left.select("*", *_key_cols(left, keys, 0, "_lk"))
     counts = match_counts(right, keys)
     times = F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1))
     joined = lk.join(counts, _cond(keys), "left").select(*left.columns, times.alias("_t"))
-    largest = counts.agg(F.max("_m")).first()[0]
+    if largest is None:
+        largest = largest_match_count(right, keys).first()[0]
     if largest is not None and largest >= hot_matches:
         spark = left.sparkSession
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))

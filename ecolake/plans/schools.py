@@ -27,7 +27,7 @@ from ecolake.operators.conform import (
     tag,
     union_by_name,
 )
-from ecolake.operators.joins import outer_join, replicate_by_matches, star_join as join_star
+from ecolake.operators.joins import largest_match_count, outer_join, replicate_by_matches, star_join as join_star
 from ecolake.settings import job_folder
 from ecolake.sources import landed
 from ecolake.sources.tables import TableStore, clustered_write as write_clustered
@@ -132,20 +132,29 @@ def conform_index(df: DataFrame) -> DataFrame:
     return conform_columns(rename_published(df), mapping)
 
 
-def level_silver(index: DataFrame, enrolment: DataFrame, level: str) -> DataFrame:
+def level_silver(
+    index: DataFrame, enrolment: DataFrame, level: str, largest: int | None = None
+) -> DataFrame:
     """Clean rows of one level: complete index rows, each repeated once per
     enrolment match (once when there is none)."""
     clean = drop_incomplete(conform_index(index))
-    return replicate_by_matches(clean, rename_published(enrolment), LEVEL_KEYS[level])
+    return replicate_by_matches(clean, rename_published(enrolment), LEVEL_KEYS[level], largest=largest)
 
 
 def silver_rows(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
-    """The clean table from the four sources (raw or landed), both levels stacked."""
+    """The clean table from the four sources (raw or landed), both levels stacked.
+
+    The largest enrolment match count of both levels, which decides how the
+    repetition is spread, comes from one small job.
+    """
+    enrol = {lv: rename_published(sources[landed.ENROLMENT_TABLE[lv]]) for lv in landed.LEVELS}
+    maxima = union_by_name(
+        *[tag(largest_match_count(enrol[lv], LEVEL_KEYS[lv]), school_level=lv) for lv in landed.LEVELS]
+    ).collect()
+    largest = {r["school_level"]: r["_max"] for r in maxima}
     parts = []
     for level in landed.LEVELS:
-        rows = level_silver(
-            sources[landed.INDEX_TABLE[level]], sources[landed.ENROLMENT_TABLE[level]], level
-        )
+        rows = level_silver(sources[landed.INDEX_TABLE[level]], enrol[level], level, largest.get(level) or 0)
         parts.append(tag(rows, school_level=level) if with_level else rows)
     return union_by_name(*parts)
 

@@ -86,9 +86,9 @@ def feed_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def upserted_state(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "feed_upsert_enrolment", root)
-    state = f"{folder}/enrolment_current"
-    streams.stream_upsert(streams.feed_stream(spark, _feed_path(root)), state, f"{folder}/_checkpoint")
-    return streams.read_state(spark, state)
+    log = f"{folder}/enrolment_changes"
+    streams.stream_upsert(streams.feed_stream(spark, _feed_path(root)), log, f"{folder}/_checkpoint")
+    return streams.read_state(spark, log)
 
 
 def feed_upsert_enrolment(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,9 @@ the same code runs continuously with a processing-time trigger.
 * ``stream_ingest``: stateless append of every row to a raw table.
 * ``stream_dedup``: one row per log position (topic, partition, offset);
   repeated deliveries are dropped by Spark's keyed de-duplication state.
-* ``stream_upsert``: latest-event-wins merge of upserts and deletes into a
-  table keyed by level, uai and school year (``foreachBatch`` + versioned
-  table).
+* ``stream_upsert``: latest-event-wins merge of upserts and deletes keyed by
+  level, uai and school year, kept in streaming state; changed keys are
+  logged per batch and the current table is the latest record per key.
 * ``stream_hourly_counts``: messages per topic and event hour, late ones
   always counted (complete-mode aggregation).
 * ``stream_watermarked_counts``: hourly counts that close after a lateness
@@ -19,13 +19,13 @@ the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecolake.sources.json_feed import classes_value, parsed_feed
 from ecolake.sources.landed import FEED_SCHEMA
-from ecolake.sources.versions import latest_version, read_latest, version_path, write_version
 
 POSITION = ["topic", "kpartition", "msg_offset"]
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -155,29 +155,39 @@ def current_rows(state: DataFrame) -> DataFrame:
     return state.where(F.col("op").isNull() | (F.col("op") != "delete")).drop("op")
 
 
-def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the state and write it as version ``batch_id``."""
-    changes = latest_per_key(change_records(batch))
-    prev = latest_version(spark, state_dir, below=batch_id)
-    if prev is not None:
-        old = spark.read.schema(STATE_SCHEMA).parquet(version_path(state_dir, prev))
-        changes = latest_per_key(old.unionByName(changes))
-    write_version(changes, state_dir, batch_id)
+def merged_changes(changes: DataFrame) -> DataFrame:
+    """The deciding change per key among ``changes``, as a streaming-safe aggregate."""
+    return latest_per_key(changes)
 
 
-def stream_upsert(stream: DataFrame, state_dir: str, checkpoint: str) -> None:
-    """Apply the feed's upserts and deletes to the keyed state, batch by batch."""
-    spark = stream.sparkSession
+def stream_upsert(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
+    """Merge the feed's upserts and deletes per key, batch by batch.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, state_dir, batch, batch_id)
+    The merge is a keyed ``max_by`` aggregation kept in the streaming state
+    store, so a micro-batch costs in proportion to its own messages and the
+    keys they touch, not to the whole table.  In update mode each batch emits
+    the merged record of every key it changed; ``foreachBatch`` writes them
+    to ``log_dir/batch=<id>`` (replacing that folder, so a replayed batch
+    lands once).  The current table is the latest record per key over the
+    log (``read_state``).
+    """
+    merged = merged_changes(change_records(stream))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch={batch_id:012d}")
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    _run(merged.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = read_latest(spark, state_dir, STATE_SCHEMA)
-    return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+def read_state(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Latest merged record per key over the change log (deletes kept as tombstones)."""
+    try:
+        log = spark.read.schema(STATE_SCHEMA).parquet(f"{log_dir.rstrip('/')}/batch=*")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return latest_per_key(log)
 
 
 # --------------------------------------------------------------------------

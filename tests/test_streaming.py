@@ -53,7 +53,7 @@ def test_dedup_keeps_each_position_once_across_restarts(spark, feed, scratch):
 
 
 def test_upsert_is_order_independent_and_restartable(spark, feed, scratch):
-    landing, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    landing, state, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
     # The newest arrivals land first, the oldest last: late old events must not win.
     _land(feed, landing, 0, 0.6, 1.01)
     streams.stream_upsert(streams.feed_stream(spark, landing, 1), state, ckpt)
@@ -66,17 +66,29 @@ def test_upsert_is_order_independent_and_restartable(spark, feed, scratch):
     assert got.count() == got.select(*streams.STATE_KEY).distinct().count()
 
 
-def test_replayed_batch_gives_same_state(spark, feed, scratch):
-    state = f"{scratch}/state"
-    streams.merge_batch(spark, state, feed, 0)
-    once = streams.read_state(spark, state).toPandas()
-    streams.merge_batch(spark, state, feed, 0)
-    streams.merge_batch(spark, state, feed, 1)
-    assert bag_difference(streams.read_state(spark, state).toPandas(), once) is None
+def test_replayed_batch_lands_once(spark, feed, scratch):
+    import os
+
+    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    _land(feed, landing, 0, 0.0, 0.5)
+    _land(feed, landing, 1, 0.5, 1.01)
+    streams.stream_upsert(streams.feed_stream(spark, landing, 1), log, ckpt)
+    once = streams.read_state(spark, log).toPandas()
+    # Forget the last commit, as if the job stopped after writing the batch:
+    # the restart runs that batch again under the same id.
+    commits = ckpt.replace("file:", "") + "/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    streams.stream_upsert(streams.feed_stream(spark, landing, 1), log, ckpt)
+    streams.stream_upsert(streams.feed_stream(spark, landing, 1), log, ckpt)
+    assert bag_difference(streams.read_state(spark, log).toPandas(), once) is None
 
 
 def test_deletes_remove_rows_and_late_older_upserts_do_not_return(spark, scratch):
-    # Made-up messages for one school: an upsert, a newer delete, then an older upsert arriving last.
+    # Made-up messages for two schools: an upsert, a newer delete, then an
+    # older upsert arriving last; and a valid upsert followed by a truncated payload.
     rows = [
         (1, "effectifs-ecole", 0, 0, "X", '{"uai":"X","school_year":"2024-2025","level":"ecole","op":"upsert","classes":3,"pupils":{"cp":20,"ce1":22}}', "2024-09-02 08:00:00", "2024-09-02 08:00:01"),
         (2, "effectifs-ecole", 0, 1, "X", '{"uai":"X","school_year":"2024-2025","level":"ecole","op":"delete"}', "2024-09-03 08:00:00", "2024-09-03 08:00:01"),
@@ -86,9 +98,12 @@ def test_deletes_remove_rows_and_late_older_upserts_do_not_return(spark, scratch
     ]
     df = spark.createDataFrame(rows, "msg_id long, topic string, kpartition int, msg_offset long, msg_key string, payload string, event_ts string, ingest_ts string")
     df = df.withColumn("event_ts", F.to_timestamp("event_ts")).withColumn("ingest_ts", F.to_timestamp("ingest_ts"))
-    for i, r in enumerate(df.orderBy("ingest_ts").collect()):
-        streams.merge_batch(spark, f"{scratch}/state", spark.createDataFrame([r], df.schema), i)
-    got = streams.current_rows(streams.read_state(spark, f"{scratch}/state")).collect()
+    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    for i in range(1, 6):
+        # One landed file per message, in arrival order, one micro-batch each.
+        df.where(F.col("msg_id") == i).coalesce(1).write.parquet(f"{landing}/part={i}")
+        streams.stream_upsert(streams.feed_stream(spark, landing, 1), log, ckpt)
+    got = streams.current_rows(streams.read_state(spark, log)).collect()
     assert [(r["uai"], r["classes"], r["pupils"], r["last_msg_id"]) for r in got] == [("Y", 4, 3, 4)]
 
 

@@ -155,11 +155,6 @@ def current_rows(state: DataFrame) -> DataFrame:
     return state.where(F.col("op").isNull() | (F.col("op") != "delete")).drop("op")
 
 
-def merged_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change per key among ``changes``, as a streaming-safe aggregate."""
-    return latest_per_key(changes)
-
-
 def stream_upsert(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
     """Merge the feed's upserts and deletes per key, batch by batch.
 
@@ -171,7 +166,7 @@ def stream_upsert(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
     lands once).  The current table is the latest record per key over the
     log (``read_state``).
     """
-    merged = merged_changes(change_records(stream))
+    merged = latest_per_key(change_records(stream))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch={batch_id:012d}")

@@ -84,16 +84,16 @@ def feed_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(landed.FEED_SCHEMA).parquet(table)
 
 
-def upserted_state(spark: SparkSession, root: str) -> DataFrame:
+def feed_upsert_enrolment(spark: SparkSession, root: str) -> DataFrame:
+    """Current enrolment per level, uai and year after the feed's upserts and deletes.
+
+    The stream merges changes in its state and logs changed keys per batch;
+    the run then publishes the current rows as the table it returns.
+    """
     folder = job_folder(spark, "feed_upsert_enrolment", root)
     log = f"{folder}/enrolment_changes"
     streams.stream_upsert(streams.feed_stream(spark, _feed_path(root)), log, f"{folder}/_checkpoint")
-    return streams.read_state(spark, log)
-
-
-def feed_upsert_enrolment(spark: SparkSession, root: str) -> DataFrame:
-    """Current enrolment per level, uai and year after the feed's upserts and deletes."""
-    return streams.current_rows(upserted_state(spark, root))
+    return streams.publish_current(spark, log, f"{folder}/enrolment_current")
 
 
 def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:

@@ -185,6 +185,19 @@ def read_state(spark: SparkSession, log_dir: str) -> DataFrame:
     return latest_per_key(log)
 
 
+def publish_current(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
+    """Write the current rows (deletes applied) as a table keyed by level, uai
+    and school year, and return it as stored.
+
+    Run after each streaming run: one pass over the merged state per run
+    rather than per micro-batch.  The tombstones stay in the stream's state
+    and log, so a late older upsert still cannot bring a deleted row back.
+    """
+    current = current_rows(read_state(spark, log_dir)).repartition(*STATE_KEY)
+    current.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 # --------------------------------------------------------------------------
 # Counts
 # --------------------------------------------------------------------------

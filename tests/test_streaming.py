@@ -60,9 +60,9 @@ def test_upsert_is_order_independent_and_restartable(spark, feed, scratch):
     _land(feed, landing, 1, 0.0, 0.3)
     _land(feed, landing, 2, 0.3, 0.6)
     streams.stream_upsert(streams.feed_stream(spark, landing, 1), state, ckpt)
-    got = streams.current_rows(streams.read_state(spark, state))
+    got = streams.publish_current(spark, state, f"{scratch}/current")
     expected = streams.current_rows(streams.latest_per_key(streams.change_records(feed)))
-    assert bag_difference(got.toPandas(), expected.toPandas()) is None
+    assert bag_difference(got.select(*expected.columns).toPandas(), expected.toPandas()) is None
     assert got.count() == got.select(*streams.STATE_KEY).distinct().count()
 
 

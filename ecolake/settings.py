@@ -8,6 +8,7 @@ executor can reach.  A machine-local temporary folder is never used.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,12 +75,18 @@ def session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; an error when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of ``spark.checkpoint.dir``.
+
+    On a cluster it must be set (a folder every executor can reach).  A
+    local session (one machine) without it gets a fresh temporary folder,
+    set as its checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ecolake-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return root.rstrip("/")
 
 

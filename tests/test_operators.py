@@ -170,3 +170,33 @@ def test_shuffle_partitions_sizing():
     assert shuffle_partitions(8, 10**6) == 16
     assert shuffle_partitions(100, 500 * 1024**3) == 500
     assert shuffle_partitions(4000, 100 * 1024**4) == MAX_SHUFFLE_PARTITIONS
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = "file:" + path
+
+
+class _Session:
+    def __init__(self, master):
+        self.conf, self.sparkContext = _Conf(), _Context(master)
+
+
+def test_work_root_needs_a_shared_folder_on_a_cluster():
+    from ecolake.settings import work_root
+
+    local = _Session("local[4]")
+    assert work_root(local).startswith("file:/")
+    with pytest.raises(RuntimeError):
+        work_root(_Session("yarn"))

@@ -10,6 +10,7 @@ numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _TEXT_OPTIONS = {
@@ -47,6 +48,18 @@ def csv_infer_scan(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return csv_scan(spark, path, schema=None, sep=sep)
 
 
+def inferred_types(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of a read with inferred types: its name, the type
+    inference chose and the rows read (a distributed count)."""
+    cols = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("inferred_type")) for name, dtype in df.dtypes]
+    )
+    counted = df.agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.select(
+        F.lit(table_name).alias("table_name"), F.explode(cols).alias("_c"), "n_rows"
+    ).select("table_name", "_c.column_name", "_c.inferred_type", "n_rows")
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> str:
     """Write ``df`` as delimited text with a header; nulls and '' as empty fields.
 

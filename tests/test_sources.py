@@ -117,3 +117,12 @@ def test_table_store_names(spark, scratch):
     assert store.read("t").count() == 1
     store.register_views(["t"])
     assert spark.sql("SELECT sum(x) FROM t").first()[0] == 1
+
+
+def test_inferred_types_report(spark, scratch):
+    from ecolake.sources.delimited import inferred_types
+
+    df = spark.createDataFrame([("01", "1.5"), ("02", "x")], "code string, v string")
+    back = csv_infer_scan(spark, write_delimited(df, f"{scratch}/t"))
+    rows = {r["column_name"]: (r["inferred_type"], r["n_rows"]) for r in inferred_types(back, "t").collect()}
+    assert rows == {"code": ("int", 2), "v": ("string", 2)}

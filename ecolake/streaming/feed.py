@@ -88,13 +88,24 @@ def stream_ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
-def stream_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Append each log position once, however late its copies arrive.
-
-    The de-duplication state keeps every position seen (in the state store,
-    partitioned by key), which is what "however late" requires.
+def unique_positions(stream: DataFrame, within: str | None = None) -> DataFrame:
+    """The stream with each log position kept once.
+
+    By default the de-duplication state keeps every position seen (in the
+    state store, partitioned by key), which is what keeping messages
+    "however late" requires.  With ``within`` (e.g. ``"2 days"``), repeated
+    deliveries are assumed to arrive within that time of the first one:
+    the state is bounded by a watermark on arrival time and positions older
+    than it are forgotten.  A repeat carries its original's arrival time.
     """
-    deduped = stream.dropDuplicates(POSITION)
+    if within is None:
+        return stream.dropDuplicates(POSITION)
+    return stream.withWatermark("ingest_ts", within).dropDuplicatesWithinWatermark(POSITION)
+
+
+def stream_dedup(stream: DataFrame, table: str, checkpoint: str, within: str | None = None) -> None:
+    """Append each log position once (see ``unique_positions``)."""
+    deduped = unique_positions(stream, within)
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
@@ -210,7 +221,7 @@ def stream_hourly_counts(stream: DataFrame, table: str, checkpoint: str) -> None
     count is bounded by topics times hours, not by messages.
     """
     counts = (
-        stream.dropDuplicates(POSITION)
+        unique_positions(stream)
         .groupBy("topic", F.window("event_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(is_late()).alias("n_late"))
         .select("topic", F.col("w.start").alias("event_hour"), "n_messages", "n_late")

@@ -67,6 +67,52 @@ def feed_stream(
     return reader.parquet(landing)
 
 
+def kafka_feed_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: str = "effectifs-ecole,effectifs-college",
+    starting_offsets: str = "earliest",
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """The feed read directly from a Kafka-protocol log, in the feed's schema.
+
+    Record position, key, value and log timestamp become ``topic``,
+    ``kpartition``, ``msg_offset``, ``msg_key``, ``payload`` and
+    ``ingest_ts``; ``msg_id`` and ``event_ts`` come from the record headers
+    of those names (text), null when absent.  Needs the Spark Kafka connector
+    on the classpath.
+    """
+    session = stream_session(spark, state_partitions)
+    try:
+        raw = (
+            session.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", starting_offsets)
+            .option("includeHeaders", "true")
+            .load()
+        )
+    except AnalysisException as err:
+        if "kafka" in str(err).lower():
+            raise RuntimeError("the Spark Kafka connector is not installed; land the feed as files instead") from err
+        raise
+
+    def header(name: str) -> Column:
+        values = F.filter("headers", lambda h: h["key"] == F.lit(name))
+        return F.element_at(values, 1)["value"].cast("string")
+
+    return raw.select(
+        header("msg_id").cast("long").alias("msg_id"),
+        F.col("topic"),
+        F.col("partition").alias("kpartition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        header("event_ts").cast("timestamp").alias("event_ts"),
+        F.col("timestamp").alias("ingest_ts"),
+    )
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -129,3 +129,16 @@ def test_hourly_counts_match_batch(spark, feed, scratch):
         F.count(F.lit(1)).alias("n_messages"), F.count_if(streams.is_late()).alias("n_late")
     )
     assert bag_difference(got.toPandas(), expected.toPandas()) is None
+
+
+def test_kafka_source_needs_its_connector(spark):
+    import pytest
+
+    try:
+        stream = streams.kafka_feed_stream(spark, "localhost:9092")
+    except RuntimeError as err:
+        assert "connector" in str(err)
+    else:
+        # With the connector present the stream has the feed's columns.
+        assert stream.columns == streams.FEED_COLUMNS
+        pytest.skip("connector installed")

@@ -248,10 +248,13 @@ def class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
         *[distinct_enrolment(spark, root, lv).select(*KEY, "pupils", "n_classes") for lv in landed.LEVELS]
     ).where(_counted())
     joined = enrol.join(bands, ["uai", "school_year", "school_level"], "inner")
-    out = joined.groupBy("ips_band", "school_level").agg(
-        F.count_distinct("uai", "school_year").alias("n_school_years"),
+    per_school_year = joined.groupBy("ips_band", "school_level", "uai", "school_year").agg(
+        F.sum("pupils").alias("pupils"), F.sum("n_classes").alias("classes")
+    )
+    out = per_school_year.groupBy("ips_band", "school_level").agg(
+        F.count(F.lit(1)).alias("n_school_years"),
         F.sum("pupils").alias("pupils"),
-        F.sum("n_classes").alias("classes"),
+        F.sum("classes").alias("classes"),
     )
     return out.withColumn("pupils_per_class", ratio("pupils", "classes"))
 

@@ -190,10 +190,16 @@ def index_stats_by_group(df: DataFrame, keys=("academy",)) -> DataFrame:
 
 
 def headcount_by_group(df: DataFrame, keys=("academy",)) -> DataFrame:
-    """Sum of headcounts and exact number of distinct school names."""
-    return df.groupBy(*keys).agg(
-        F.sum("headcount").alias("total_pupils"),
-        F.count_distinct("school_name").alias("n_school_names"),
+    """Sum of headcounts and exact number of distinct school names.
+
+    Two aggregations instead of a distinct aggregate: per group and name
+    (combined map-side, so a name repeated many times collapses early),
+    then per group, where each remaining row is one name.
+    """
+    per_name = df.groupBy(*keys, "school_name").agg(F.sum("headcount").alias("_h"))
+    return per_name.groupBy(*keys).agg(
+        F.sum("_h").alias("total_pupils"),
+        F.count("school_name").alias("n_school_names"),
     )
 
 

@@ -35,3 +35,21 @@ def test_bronze_keeps_every_row_and_column(spark, sf001, scratch):
         src = landed.load(spark, sf001, name)
         assert report[f"bronze_{name}"] == (src.count(), len(src.columns))
         assert bag_difference(store.read(f"bronze_{name}").toPandas(), src.toPandas()) is None
+
+
+def test_named_run_resumes_in_the_same_folder(spark, sf001):
+    import uuid
+
+    from ecolake.settings import RUN_ID_SETTING, job_folder
+
+    run = uuid.uuid4().hex
+    spark.conf.set(RUN_ID_SETTING, run)
+    try:
+        first_folder = job_folder(spark, "full_refresh", sf001)
+        first = schools.full_refresh(spark, sf001).toPandas()
+        again = schools.full_refresh(spark, sf001).toPandas()
+        assert job_folder(spark, "full_refresh", sf001) == first_folder
+        assert bag_difference(again, first) is None
+    finally:
+        spark.conf.unset(RUN_ID_SETTING)
+    assert job_folder(spark, "full_refresh", sf001) != job_folder(spark, "full_refresh", sf001)

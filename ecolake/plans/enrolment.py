@@ -16,7 +16,7 @@ from ecolake.functions import index_band, ratio, year_start
 from ecolake.operators.conform import deduplicate, tag, union_by_name
 from ecolake.operators.ranking import ntile_position
 from ecolake.plans.index import INDEX_CTES_SQL, KEY, raw_index_rows, syi
-from ecolake.plans.schools import SILVER_CTES_SQL, silver_rows
+from ecolake.plans.schools import SILVER_CTES_SQL, weighted_silver
 from ecolake.sources import landed
 
 
@@ -240,7 +240,7 @@ def class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
     """
     sources = landed.load_sources(spark, root)
     bands = (
-        silver_rows(sources, with_level=True)
+        weighted_silver(sources, with_level=True)
         .select("uai", "school_year", "school_level", index_band("ips").alias("ips_band"))
         .distinct()
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ecolake.operators.conform import tag, union_by_name
 from ecolake.operators.joins import matches_per_row, unmatched_rows
 from ecolake.operators.profile import repeated_rows, validate_table
-from ecolake.plans.schools import LEVEL_KEYS, SILVER_CTES_SQL, level_silver
+from ecolake.operators.conform import drop_incomplete
+from ecolake.plans.schools import LEVEL_KEYS, SILVER_CTES_SQL, conform_index
 from ecolake.sources import landed
 
 
@@ -69,7 +70,10 @@ def join_fanout_report(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(F.col("m") >= 2).alias("n_multi"),
             F.coalesce(F.max("m"), F.lit(0)).alias("max_matches"),
         )
-        kept = level_silver(index, enrol, level).agg(F.count(F.lit(1)).alias("kept_rows"))
+        kept = (
+            matches_per_row(drop_incomplete(conform_index(index)), enrol, LEVEL_KEYS[level])
+            .agg(F.sum(F.greatest(F.col("m"), F.lit(1))).alias("kept_rows"))
+        )
         parts.append(tag(stats, school_level=level))
         parts.append(tag(kept, school_level=level))
     stacked = parts[0]

@@ -27,7 +27,13 @@ from ecolake.operators.conform import (
     tag,
     union_by_name,
 )
-from ecolake.operators.joins import largest_match_count, outer_join, replicate_by_matches, star_join as join_star
+from ecolake.operators.joins import (
+    largest_match_count,
+    matches_per_row,
+    outer_join,
+    replicate_by_matches,
+    star_join as join_star,
+)
 from ecolake.settings import job_folder
 from ecolake.sources import landed
 from ecolake.sources.tables import TableStore, clustered_write as write_clustered
@@ -159,6 +165,26 @@ def silver_rows(sources: dict[str, DataFrame], with_level: bool = False) -> Data
     return union_by_name(*parts)
 
 
+def weighted_silver(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
+    """The clean table as distinct index rows with their multiplicity ``_n``.
+
+    Each complete index row appears once, with ``_n = max(1, m)``, the
+    number of times the clean table repeats it.  Sums, counts and means
+    over the clean table are weighted sums over these rows; minima, maxima,
+    distinct counts and distinct projections need no weight.  The join
+    against per-key counts is many-to-one, so nothing here grows with the
+    fan-out, however hot a key.
+    """
+    parts = []
+    for level in landed.LEVELS:
+        clean = drop_incomplete(conform_index(sources[landed.INDEX_TABLE[level]]))
+        enrol = rename_published(sources[landed.ENROLMENT_TABLE[level]])
+        rows = matches_per_row(clean, enrol, LEVEL_KEYS[level])
+        rows = rows.withColumn("_n", F.greatest(F.col("m"), F.lit(1))).drop("m")
+        parts.append(tag(rows, school_level=level) if with_level else rows)
+    return union_by_name(*parts)
+
+
 def level_join(index: DataFrame, enrolment: DataFrame, level: str) -> DataFrame:
     """The full outer join the clean stage starts from, with enrolment columns kept."""
     enrol_cols = ["denomination"] if level == "ecole" else []
@@ -203,6 +229,65 @@ def headcount_by_group(df: DataFrame, keys=("academy",)) -> DataFrame:
     )
 
 
+def weighted_index_stats(df: DataFrame, keys=("academy",)) -> DataFrame:
+    """``index_stats_by_group`` over weighted rows (``_n`` copies each)."""
+    w = F.col("_n")
+    return df.groupBy(*keys).agg(
+        (F.sum(F.col("ips") * w) / F.sum(w)).alias("ips_avg"),
+        F.min("ips").alias("ips_min"),
+        F.max("ips").alias("ips_max"),
+        F.sum(F.when(F.col("headcount").isNotNull(), w).otherwise(0)).alias("n_rows"),
+    )
+
+
+def weighted_headcount(df: DataFrame, keys=("academy",)) -> DataFrame:
+    """``headcount_by_group`` over weighted rows: names are counted once, headcounts ``_n`` times."""
+    per_name = df.groupBy(*keys, "school_name").agg(F.sum(F.col("headcount") * F.col("_n")).alias("_h"))
+    return per_name.groupBy(*keys).agg(
+        F.sum("_h").alias("total_pupils"),
+        F.count("school_name").alias("n_school_names"),
+    )
+
+
+def weighted_line_fit(df: DataFrame, keys, y: str, x: str) -> DataFrame:
+    """``line_fit_by_group`` over weighted rows, from weighted moments.
+
+    A constant ``x`` (slope and intercept null) or constant ``y`` (r2 = 1)
+    is told from the exact minimum and maximum, not from rounded sums.
+    """
+    w = F.col("_n").cast("double")
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    both = xc.isNotNull() & yc.isNotNull()
+    ww = F.when(both, w)
+    agg = df.groupBy(*keys).agg(
+        F.sum(ww).alias("_w"),
+        F.sum(ww * xc).alias("_sx"),
+        F.sum(ww * yc).alias("_sy"),
+        F.sum(ww * xc * xc).alias("_sxx"),
+        F.sum(ww * xc * yc).alias("_sxy"),
+        F.sum(ww * yc * yc).alias("_syy"),
+        F.min(F.when(both, xc)).alias("_x0"),
+        F.max(F.when(both, xc)).alias("_x1"),
+        F.min(F.when(both, yc)).alias("_y0"),
+        F.max(F.when(both, yc)).alias("_y1"),
+    )
+    n, sx, sy = F.col("_w"), F.col("_sx"), F.col("_sy")
+    mx, my = sx / n, sy / n
+    vx = F.col("_sxx") / n - mx * mx
+    vy = F.col("_syy") / n - my * my
+    cxy = F.col("_sxy") / n - mx * my
+    x_const = F.col("_x0") == F.col("_x1")
+    y_const = F.col("_y0") == F.col("_y1")
+    slope = F.when(~x_const, cxy / vx)
+    return agg.select(
+        *keys,
+        F.coalesce(n, F.lit(0)).cast("long").alias("n_rows"),
+        slope.alias("slope"),
+        F.when(~x_const, my - slope * mx).alias("intercept"),
+        F.when(x_const, None).when(y_const, F.lit(1.0)).otherwise(cxy * cxy / (vx * vy)).alias("r2"),
+    )
+
+
 def dimension(banded: DataFrame, which: str) -> DataFrame:
     """A dimension: the distinct projection of its key columns."""
     return banded.select(*DIMENSION_KEYS[which]).distinct()
@@ -323,6 +408,10 @@ def _silver(spark: SparkSession, root: str, with_level: bool = False) -> DataFra
     return silver_rows(landed.load_sources(spark, root), with_level=with_level)
 
 
+def _weighted(spark: SparkSession, root: str, with_level: bool = False) -> DataFrame:
+    return weighted_silver(landed.load_sources(spark, root), with_level=with_level)
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the four sources as raw tables and report what was landed."""
     return land_raw(_store(spark, "bronze_ingest", root), landed.load_sources(spark, root))
@@ -362,32 +451,32 @@ def middle_school_join(spark: SparkSession, root: str) -> DataFrame:
 
 def ips_stats_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Per academy: mean, lowest and highest index and row count of the clean table."""
-    return index_stats_by_group(_silver(spark, root))
+    return weighted_index_stats(_weighted(spark, root))
 
 
 def headcount_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Per academy: total headcount and distinct school names of the clean table."""
-    return headcount_by_group(_silver(spark, root))
+    return weighted_headcount(_weighted(spark, root))
 
 
 def dim_school(spark: SparkSession, root: str) -> DataFrame:
     """School dimension: distinct name, academy, department and sector."""
-    return dimension(banded_rows(_silver(spark, root)), "school")
+    return dimension(banded_rows(_weighted(spark, root)), "school")
 
 
 def dim_index(spark: SparkSession, root: str) -> DataFrame:
     """Index dimension: each distinct index value with its band."""
-    return dimension(banded_rows(_silver(spark, root)), "index")
+    return dimension(banded_rows(_weighted(spark, root)), "index")
 
 
 def dim_geo(spark: SparkSession, root: str) -> DataFrame:
     """Geography dimension: distinct commune code, commune name and county code."""
-    return dimension(banded_rows(_silver(spark, root)), "geo")
+    return dimension(banded_rows(_weighted(spark, root)), "geo")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension: the distinct school-year labels."""
-    return dimension(banded_rows(_silver(spark, root)), "date")
+    return dimension(banded_rows(_weighted(spark, root)), "date")
 
 
 def fact_headcount(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +486,10 @@ def fact_headcount(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
     """Headcount summed at the grain of all four dimensions' keys."""
-    return fact_summed(banded_rows(_silver(spark, root)))
+    keys = ["school_year", *DIMENSION_KEYS["school"], *DIMENSION_KEYS["index"], *DIMENSION_KEYS["geo"]]
+    return banded_rows(_weighted(spark, root)).groupBy(*keys).agg(
+        F.sum(F.col("headcount") * F.col("_n")).alias("total_headcount"), F.sum("_n").alias("n_rows")
+    )
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
@@ -415,9 +507,9 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 def headcount_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Total headcount per academy, department and school level."""
     return (
-        _silver(spark, root, with_level=True)
+        _weighted(spark, root, with_level=True)
         .groupBy("academy", "department", "school_level")
-        .agg(F.sum("headcount").alias("total_headcount"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum(F.col("headcount") * F.col("_n")).alias("total_headcount"), F.sum("_n").alias("n_rows"))
     )
 
 
@@ -434,18 +526,18 @@ def filter_areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table with exact duplicate rows removed."""
-    return deduplicate(_silver(spark, root))
+    """The clean table with exact duplicate rows removed (repetition does not matter here)."""
+    return deduplicate(_weighted(spark, root).drop("_n"))
 
 
 def ips_stats_by_academy_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Academy index statistics over distinct clean rows."""
-    return index_stats_by_group(deduplicate(_silver(spark, root)))
+    return index_stats_by_group(deduplicate(_weighted(spark, root).drop("_n")))
 
 
 def headcount_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per academy: least-squares line of headcount against index."""
-    return line_fit_by_group(_silver(spark, root), ["academy"], "headcount", "ips")
+    return weighted_line_fit(_weighted(spark, root), ["academy"], "headcount", "ips")
 
 
 def clustered_write(spark: SparkSession, root: str) -> DataFrame:

@@ -137,6 +137,30 @@ def largest_match_count(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
     return match_counts(right, keys).agg(F.max("_m").alias("_max"))
 
 
+def expand_rows(
+    df: DataFrame, times: str, chunk: int = REPEAT_CHUNK, spread: bool = False
+) -> DataFrame:
+    """Each row repeated ``max(1, times)`` times; the ``times`` column is dropped.
+
+    The repetition is a two-level ``explode`` (chunks of at most ``chunk``
+    copies, then copies), so no array grows with the count.  A partition
+    holding rows with large counts is small in bytes but expands many times
+    over, which adaptive execution cannot see; with ``spread`` the rows are
+    first spread evenly over a fixed number of partitions by a hash of the
+    whole row (deterministic, so a retried task sees the same rows).
+    """
+    cols = [c for c in df.columns if c != times]
+    t = F.greatest(F.coalesce(F.col(times), F.lit(1)), F.lit(1))
+    rows = df.select(*cols, t.alias("_t"))
+    if spread:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(n, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+    n_chunks = F.ceil(F.col("_t") / F.lit(chunk)).cast("int")
+    chunks = rows.select(*cols, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_c"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_t") - F.col("_c") * F.lit(chunk)).cast("int")
+    return chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_rep")).drop("_rep")
+
+
 def replicate_by_matches(
     left: DataFrame,
     right: DataFrame,
@@ -150,33 +174,14 @@ def replicate_by_matches(
     Equal, as a bag, to the left columns of a left outer join, but the join
     itself is many-to-one (left rows against per-key counts, combined
     map-side), so a key with many partners never builds its pairs inside
-    the join.
-
-    The repetition comes after the join, where adaptive execution cannot see
-    it: a partition holding a hot key is small in bytes but expands many
-    times over.  So when some key has at least ``hot_matches`` partners
-    (read from a one-row aggregate of the counts), the joined rows are
-    first spread evenly over a fixed number of partitions by a hash of the
-    whole row (deterministic, so a retried task sees the same rows), which
-    spreads the hot key's rows and their expansion over all tasks.  The
-    expansion itself is a two-level ``explode`` (chunks of at most
-    ``chunk`` copies, then copies), so no array grows with ``m``.  A caller
-    that already knows the largest match count passes it as ``largest``.
+    the join.  The rows are then expanded by ``expand_rows``, spread first
+    when some key has at least ``hot_matches`` partners (read from a
+    one-row aggregate of the counts, or passed as ``largest``).
     """
-    lk = left.select("*", *_key_cols(left, keys, 0, "_lk"))
-    counts = match_counts(right, keys)
-    times = F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1))
-    joined = lk.join(counts, _cond(keys), "left").select(*left.columns, times.alias("_t"))
     if largest is None:
         largest = largest_match_count(right, keys).first()[0]
-    if largest is not None and largest >= hot_matches:
-        spark = left.sparkSession
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        joined = joined.repartition(n, F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]))
-    n_chunks = F.ceil(F.col("_t") / F.lit(chunk)).cast("int")
-    chunks = joined.select(*left.columns, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_c"))
-    size = F.least(F.lit(chunk).cast("long"), F.col("_t") - F.col("_c") * F.lit(chunk)).cast("int")
-    return chunks.select(*left.columns, F.explode(F.array_repeat(F.lit(0), size)).alias("_rep")).drop("_rep")
+    counted = matches_per_row(left, right, keys)
+    return expand_rows(counted, "m", chunk, spread=largest is not None and largest >= hot_matches)
 
 
 def matches_per_row(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:

@@ -28,10 +28,11 @@ from ecolake.operators.conform import (
     union_by_name,
 )
 from ecolake.operators.joins import (
+    HOT_MATCHES,
+    expand_rows,
     largest_match_count,
     matches_per_row,
     outer_join,
-    replicate_by_matches,
     star_join as join_star,
 )
 from ecolake.settings import job_folder
@@ -138,31 +139,26 @@ def conform_index(df: DataFrame) -> DataFrame:
     return conform_columns(rename_published(df), mapping)
 
 
-def level_silver(
-    index: DataFrame, enrolment: DataFrame, level: str, largest: int | None = None
-) -> DataFrame:
-    """Clean rows of one level: complete index rows, each repeated once per
-    enrolment match (once when there is none)."""
-    clean = drop_incomplete(conform_index(index))
-    return replicate_by_matches(clean, rename_published(enrolment), LEVEL_KEYS[level], largest=largest)
+def hot_repetition(sources: dict[str, DataFrame]) -> bool:
+    """Whether some join key of either level has ``HOT_MATCHES`` or more
+    enrolment partners (one small job over the enrolment keys)."""
+    maxima = union_by_name(
+        *[
+            largest_match_count(rename_published(sources[landed.ENROLMENT_TABLE[lv]]), LEVEL_KEYS[lv])
+            for lv in landed.LEVELS
+        ]
+    ).agg(F.max("_max")).first()[0]
+    return maxima is not None and maxima >= HOT_MATCHES
 
 
-def silver_rows(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
-    """The clean table from the four sources (raw or landed), both levels stacked.
+def expand_clean(weighted: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Clean-table rows from weighted rows (``_n`` copies each), spread when hot."""
+    return expand_rows(weighted, "_n", spread=hot_repetition(sources))
 
-    The largest enrolment match count of both levels, which decides how the
-    repetition is spread, comes from one small job.
-    """
-    enrol = {lv: rename_published(sources[landed.ENROLMENT_TABLE[lv]]) for lv in landed.LEVELS}
-    maxima = union_by_name(
-        *[tag(largest_match_count(enrol[lv], LEVEL_KEYS[lv]), school_level=lv) for lv in landed.LEVELS]
-    ).collect()
-    largest = {r["school_level"]: r["_max"] for r in maxima}
-    parts = []
-    for level in landed.LEVELS:
-        rows = level_silver(sources[landed.INDEX_TABLE[level]], enrol[level], level, largest.get(level) or 0)
-        parts.append(tag(rows, school_level=level) if with_level else rows)
-    return union_by_name(*parts)
+
+def silver_rows(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
+    """The clean table from the four sources (raw or landed), both levels stacked."""
+    return expand_clean(weighted_silver(sources, with_level=with_level), sources)
 
 
 def weighted_silver(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
@@ -481,7 +477,9 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Headcount fact: six columns, one row per banded clean row."""
-    return fact_rows(banded_rows(_silver(spark, root)))
+    sources = landed.load_sources(spark, root)
+    weighted = banded_rows(weighted_silver(sources))
+    return expand_clean(weighted.select(*fact_rows(weighted).columns, "_n"), sources)
 
 
 def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
@@ -495,13 +493,19 @@ def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """Banded rows joined to the four dimensions built from them.
 
-    The banded rows feed the fact side and all four dimensions, so they are
-    written once as a table in the job folder and read back (column-pruned)
-    instead of re-running the clean-stage join five times.
+    The joins run on each index row once (with its repetition count), and
+    the rows are repeated only after them.  Those weighted banded rows feed
+    the fact side and all four dimensions, so they are written once as a
+    table in the job folder and read back (column-pruned) instead of being
+    recomputed five times.
     """
+    sources = landed.load_sources(spark, root)
     store = _store(spark, "star_join", root)
-    store.write(banded_rows(_silver(spark, root)), "gold_enriched_schools")
-    return star_rows(store.read("gold_enriched_schools"))
+    store.write(banded_rows(weighted_silver(sources)), "banded_weighted")
+    banded = store.read("banded_weighted")
+    dims = [(dimension(banded, w), DIMENSION_KEYS[w]) for w in ("school", "index", "geo", "date")]
+    joined = join_star(banded, dims).select(*STAR_COLUMNS, "_n")
+    return expand_clean(joined, sources)
 
 
 def headcount_by_level(spark: SparkSession, root: str) -> DataFrame:
@@ -519,10 +523,13 @@ EXCLUDED_SECTORS = ("privé sous contrat",)
 
 
 def filter_areas(spark: SparkSession, root: str) -> DataFrame:
-    """Clean rows of the focus counties, private schools left out."""
-    return keep_areas(
-        _silver(spark, root), "dept_code", FOCUS_DEPARTMENTS, "sector", EXCLUDED_SECTORS
-    )
+    """Clean rows of the focus counties, private schools left out.
+
+    The filter runs on each index row once, before the rows are repeated.
+    """
+    sources = landed.load_sources(spark, root)
+    kept = keep_areas(weighted_silver(sources), "dept_code", FOCUS_DEPARTMENTS, "sector", EXCLUDED_SECTORS)
+    return expand_clean(kept, sources)
 
 
 def deduplicate_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,29 @@ def test_line_fit_edge_cases(spark):
     assert out["const_y"]["slope"] == 0.0 and out["const_y"]["r2"] == 1.0
     assert math.isclose(out["line"]["slope"], 2.0) and math.isclose(out["line"]["intercept"], 1.0)
     assert math.isclose(out["line"]["r2"], 1.0) and out["line"]["n_rows"] == 3
+
+
+def test_weighted_fits_equal_fits_over_repeated_rows(spark):
+    from ecolake.operators.joins import expand_rows
+
+    rows = [
+        ("const_x", 1.0, 5, 3), ("const_x", 1.0, 7, 1),
+        ("const_y", 1.0, 5, 2), ("const_y", 2.0, 5, 4),
+        ("mixed", 1.0, 3, 1), ("mixed", 2.0, 6, 3), ("mixed", 4.0, 8, 2), ("mixed", 5.0, 9, 1),
+    ]
+    weighted = spark.createDataFrame(rows, "academy string, ips double, headcount long, _n long")
+    expanded = expand_rows(weighted, "_n", chunk=2)
+    got = {r["academy"]: r for r in schools.weighted_line_fit(weighted, ["academy"], "headcount", "ips").collect()}
+    want = {r["academy"]: r for r in schools.line_fit_by_group(expanded, ["academy"], "headcount", "ips").collect()}
+    for academy, w in want.items():
+        g = got[academy]
+        assert g["n_rows"] == w["n_rows"]
+        for col in ("slope", "intercept", "r2"):
+            if w[col] is None:
+                assert g[col] is None
+            else:
+                assert math.isclose(g[col], w[col], rel_tol=1e-9, abs_tol=1e-12)
+    stats = {r["academy"]: r for r in schools.weighted_index_stats(weighted).collect()}
+    plain = {r["academy"]: r for r in schools.index_stats_by_group(expanded).collect()}
+    for academy, p in plain.items():
+        assert math.isclose(stats[academy]["ips_avg"], p["ips_avg"]) and stats[academy]["n_rows"] == p["n_rows"]

@@ -5,6 +5,11 @@ are compared through ``coalesce(x, '')`` so that null matches ''; otherwise a
 null key never matches.  All joins are plain equi-joins: Spark picks
 broadcast-hash or sort-merge from runtime sizes (adaptive execution), and
 splits skewed partitions of left-outer, inner, semi and anti joins.
+
+Skew that adaptive execution cannot measure (a key small in bytes whose
+rows multiply after the join) is handled here: repetitions are expanded in
+bounded chunks and spread by row hash when a key is hot, and pair-producing
+joins salt keys whose pair count is hot.
 """
 
 from __future__ import annotations

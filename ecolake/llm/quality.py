@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ecolake.llm.hashing import TOKENS, numbers, text_slices, word_hashes
 
@@ -79,24 +80,25 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> np.ndarray:
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Score every whole text: (``doc_id``, ``score``), 0 to 1, higher is better.
+    """Add ``score`` to every row: 0 to 1, higher is better.
 
-    The sparse product of the n-grams' shares and the weights.  A null or empty
-    text gets the score of the constant term alone.  One row is returned per
-    row; other columns are ignored.
+    The sparse product of the n-grams' shares in the whole text and the
+    weights.  A null or empty text gets the score of the constant term alone.
+    A column called ``score`` is replaced, others are kept.
     """
     sent = docs.sparkSession.sparkContext.broadcast(weights)
+    docs = docs.select(*[c for c in docs.columns if c != "score"])
+    text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = sent.value
         for batch in batches:
-            for lo, hi, data, bounds in text_slices(batch.column(1)):
+            for lo, hi, data, bounds in text_slices(batch.column(text)):
                 slots, at = ngram_slots(data, bounds)
                 n, total = np.diff(at), np.zeros(hi - lo)
                 if len(slots):
                     total[n > 0] = np.add.reduceat(w[slots].astype(np.float64), at[:-1][n > 0])
                 scores = 1 / (1 + np.exp(-(total * SCALE / np.maximum(n, 1) + w[SLOTS])))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(scores)], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

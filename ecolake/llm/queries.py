@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolake.llm import bpe, near_duplicates, quality, sharding, token_files
+from ecolake.llm import bpe, embedding_dedup, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files
+from ecolake.llm.numbering import numbered
+from ecolake.llm.storage import stored
 from ecolake.settings import work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -56,7 +58,7 @@ def quality_weights(spark: SparkSession, sf_dir: str, docs: DataFrame):
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality with a classifier trained on the labels."""
     docs = table(spark, sf_dir, "documents")
-    scored = quality.score(docs, quality_weights(spark, sf_dir, docs))
+    scored = quality.score(docs.select("doc_id", "text"), quality_weights(spark, sf_dir, docs))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
@@ -73,3 +75,84 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     dealt = sharding.shuffled_shards(docs, 24, "doc_id", "size", "text_crc32", seed=24)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier one."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "change me") -> DataFrame:
+    """All documents with personal values replaced, and whether any was.
+
+    Set ``key`` to a secret of your own.
+    """
+    text = pseudonyms.pseudonymised(F.col("text"), key)
+    docs = table(spark, sf_dir, "documents").select("doc_id", F.col("text").alias("before"), text.alias("text"))
+    return docs.select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("before"))).alias("changed"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors of equal label at a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings"))
+
+
+# Target weights: English gets half, the other languages share the rest, long
+# and short documents and the sources of a language count the same.
+LANGUAGE_WEIGHTS = {(form, "en"): 3.0 for form in ("long", "short")}
+LONG_CHARS = 4_000
+BYTES_PER_TOKEN = 4
+
+
+def mixture_levels(docs: DataFrame) -> DataFrame:
+    """Add the document's ``form``, long or short, as a domain above its language."""
+    return docs.withColumn("form", F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short"))
+
+
+def estimated_tokens() -> F.Column:
+    return F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN)
+
+
+def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half the corpus in tokens, with languages and sources at target weights.
+
+    Scarce sources repeat up to four times.
+    """
+    docs = mixture_levels(table(spark, sf_dir, "documents")).select("doc_id", "form", "lang", "source", estimated_tokens().alias("tokens"))
+    return mixture.mixed(docs, ["form", "lang", "source"], LANGUAGE_WEIGHTS, 0.5, F.col("tokens"), epochs=4, seed=10)
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document, an edited copy of it and its neighbour.
+
+    The copy has its last quarter replaced by the start of the next document in
+    ascending ``doc_id`` (after the last: the first).  Measures how well
+    fingerprints hold against edits and tell documents apart.  Rows with a null
+    ``doc_id`` have no next document; rows that repeat one share theirs.
+    """
+    docs = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    slots = fingerprints.lexicon(docs)
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 4)).alias("quarter"))
+    places = numbered(ids, "doc_id", name="place")
+    n = places.count()
+    following = places.select(F.pmod(F.col("place") - 1, F.lit(n)).alias("place"), F.col("doc_id").alias("next_id"))
+    following = places.join(following, "place").select(F.col("doc_id").alias("before"), "next_id", F.col("quarter").cast("int").alias("quarter"))
+    heads = docs.join(following, docs["doc_id"] == following["next_id"]).select("before", "next_id", F.substring("text", F.lit(1), F.col("quarter")).alias("head"))
+    heads = heads.groupBy("before").agg(F.min("next_id").alias("next_id"), F.min("head").alias("head"))
+    both = docs.join(heads, docs["doc_id"] == heads["before"], "left")
+    length = F.length("text")
+    quarter = F.floor(length / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.coalesce(F.substring("head", F.lit(1), quarter), F.lit("")))
+    done = both.select("doc_id", "next_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    done = done.select(
+        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("text"), slots).alias("fingerprint"), fingerprints.fingerprint(F.col("edited"), slots).alias("edited_fingerprint"),
+    )
+    done = stored(done, "fingerprints")
+    after = done.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    return done.join(after, "next_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )

@@ -2,38 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecolake.llm.numbering import numbered
-
-ROUNDS = 6
-# Steps back into the range.  At most sqrt(n) + 1 values of the permuted range
-# lie beyond n, so a walk takes one step, rarely two; at 32 it always ends for
-# n up to 1,000 and with probability over 1 - 1e-40 beyond.
-WALK = 32
-
-
-def permuted(x: Column, n: int, seed: int) -> Column:
-    """A keyed permutation of 0 .. n-1.
-
-    A Feistel network over pairs (x div b, x mod b) permutes the slightly
-    larger range a * b; a value that falls beyond n is permuted again.
-    """
-    a = math.isqrt(max(n - 1, 0)) + 1
-    b = -(-n // a) or 1
-
-    def network(value: Column) -> Column:
-        def turn(pair: Column, i: Column) -> Column:
-            left = F.pmod(pair["l"] + F.pmod(F.xxhash64(F.lit(seed), i, pair["r"]), F.lit(a)), F.lit(a))
-            return F.struct(left.alias("l"), F.pmod(pair["r"] + F.pmod(F.xxhash64(F.lit(~seed), i, left), F.lit(b)), F.lit(b)).alias("r"))
-
-        start = F.struct(F.floor(value / b).cast("long").alias("l"), F.pmod(value, F.lit(b)).cast("long").alias("r"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda pair: pair["l"] * b + pair["r"])
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), network(x), lambda value, _: F.when(value < n, value).otherwise(network(value)))
+from ecolake.llm.permutation import permuted, seeded
 
 
 def shuffled_shards(df: DataFrame, n_shards: int, *order: str, seed: int = 0) -> DataFrame:
@@ -47,7 +20,7 @@ def shuffled_shards(df: DataFrame, n_shards: int, *order: str, seed: int = 0) ->
     """
     rows = numbered(df.drop("shard", "slot"), *order, name="shuffled_place")
     # Every stored row counts; the files' row counts answer this.
-    place = permuted(F.col("shuffled_place"), rows.count(), seed)
+    place = permuted(F.col("shuffled_place"), rows.count(), seeded(seed))
     rows = rows.withColumn("shuffled_place", place)
     return rows.select(
         *[c for c in rows.columns if c != "shuffled_place"],

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ecolake.settings import work_root
 
@@ -20,3 +21,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(spark)}/ecolake/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Rows of keys and short lists that fit in every executor many times over.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_keys(df: DataFrame, keys: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join wide rows to a stored table of narrow ones.
+
+    The narrow side is sent to all executors if its row count allows, which
+    saves the shuffle of the texts; beyond that both sides are shuffled.
+    """
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ecolake.llm.components import components
 from ecolake.llm.hashing import numbers, shingles, text_slices, word_hashes
-from ecolake.llm.storage import stored
+from ecolake.llm.storage import join_keys, stored
 
 # Signature orders, and MinHash values (16 bits each) that every one sorts by.
 # A pair at similarity 0.8 shares the first three values of an order with
@@ -157,8 +157,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     candidates = sorted_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_prefix_neighbours, "a long, b long")
     candidates = stored(candidates.groupBy("a", "b").agg(F.count("*").alias("orders")), "candidates")
 
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(involved, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
+    involved = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    sets = stored(join_keys(docs, involved, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", -F.col("a"))).alias("a")).select("a", "b")
     links = stored(_confirmed(best, sets, percent), "confirmed")
     groups = components(links)

@@ -143,8 +143,9 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     classes = stored(lines.groupBy(*key).agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies")), "line-classes")
 
     tokens = classes.select("at", "size", F.posexplode("tokens").alias("i", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("lines"), F.min("at").alias("first")).where("lines > 1")
-    shared = stored(tokens.join(shared.hint("shuffle_hash"), "token").drop("lines"), "shared-tokens")
+    shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1").select("token")
+    shared = stored(tokens.join(shared.hint("shuffle_hash"), "token"), "shared-tokens")
+    shared = shared.join(shared.groupBy("token").agg(F.min("at").alias("first")), "token")
 
     wanted = shared.select("at.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     texts = join_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "inner").select("doc_id", "text", "lines")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,7 +23,24 @@ LEAF_CHARS = 1 << 16
 # than any special token, so none is overlooked where a cut splits it.
 JOIN_CHARS = 64
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+
+# How many tokenizers for lower-case words prepare a text: the normaliser's and
+# the splitter's settings in their files.  Letters in a row, and signs in a
+# row, are then encoded apart, after bytes are written as printable characters.
+LOWER_CASE_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+)
+# Western European letters, then signs that begin neither a contraction nor a
+# special token.
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
 
 # Ids with the places in the text where they start and end.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -42,16 +62,40 @@ def tokenizer(path: str) -> Tokenizer:
     return found
 
 
+def _printable_bytes() -> dict[int, str]:
+    """How byte-level tokenizers write bytes that aren't printable."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _WordIds(dict):
-    """Ids of words as bytes, encoded when first asked for."""
+    """Ids of words as bytes, encoded when first asked for.
+
+    Simple words skip the library's slow preparation of texts, if it is known
+    what that would do.
+    """
 
     def __init__(self, path: str):
-        self.encode = tokenizer(path).encode
+        found = tokenizer(path)
+        self.encode, self.model, self.bytes = found.encode, found.model, _printable_bytes()
+        settings = json.loads(found.to_str())
+        special = "".join(t["content"] for t in settings["added_tokens"])
+        self.simple = (settings["normalizer"], settings["pre_tokenizer"]) == LOWER_CASE_WORDS and special.count("<|") == len(settings["added_tokens"])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        parts = self.simple and word and SIMPLE_WORD.fullmatch(word)
+        if not parts:
+            ids = np.array(self.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        elif parts[1] and parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes)
+            ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids

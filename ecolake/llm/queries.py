@@ -138,9 +138,12 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     n = places.count()
     following = places.select(F.pmod(F.col("place") - 1, F.lit(n)).alias("place"), F.col("doc_id").alias("next_id"))
     following = places.join(following, "place").select(F.col("doc_id").alias("before"), "next_id", F.col("quarter").cast("int").alias("quarter"))
-    heads = docs.join(following, docs["doc_id"] == following["next_id"]).select("before", "next_id", F.substring("text", F.lit(1), F.col("quarter")).alias("head"))
+    # Dealt out once, for both joins.
+    known = docs.where("doc_id is not null").repartition("doc_id")
+    heads = known.join(following, known["doc_id"] == following["next_id"]).select("before", "next_id", F.substring("text", F.lit(1), F.col("quarter")).alias("head"))
     heads = heads.groupBy("before").agg(F.min("next_id").alias("next_id"), F.min("head").alias("head"))
-    both = docs.join(heads, docs["doc_id"] == heads["before"], "left")
+    both = known.join(heads, known["doc_id"] == heads["before"], "left").drop("before")
+    both = both.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     length = F.length("text")
     quarter = F.floor(length / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.coalesce(F.substring("head", F.lit(1), quarter), F.lit("")))

@@ -44,78 +44,25 @@ def _keyed(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> tuple[Data
     return lk, rk
 
 
-# Pairs one task should build for a single key; a key whose left rows times
-# right rows exceeds it is salted into that many groups.
-PAIRS_PER_TASK = 1 << 22
-# At most this many of the hottest keys are salted; their list is broadcast,
-# so its size is bounded by this number, not by the data.  Keys beyond it
-# keep a single salt and are joined exactly, only less evenly.
-MAX_SALTED_KEYS = 10_000
-MAX_SALTS = 4096
-
-
-def outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[Key], pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
+def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Full outer join on ``keys``: every pair, plus unmatched rows of each side.
 
-    Written as a left outer join plus the right rows with no partner (an
-    anti join); adaptive execution can split a large left partition of the
-    first, which it cannot do for a single full outer join.
-
-    A key can also be hot in pairs without being large in bytes (many right
-    rows for a few left rows, or a few thousand on each side).  Per-key row
-    counts of both sides give each key's pair count; when some key exceeds
-    ``pairs_per_task`` (a one-row aggregate tells), the hottest keys are
-    salted: the key's right rows are cut into groups by a hash of the row,
-    its left rows are repeated once per group, and both sides are
-    hash-partitioned on key and salt with a fixed partition count, so the
-    groups land on different tasks.  Pairs then come from an inner join and
-    unmatched left rows from an anti join.  Column names of the two sides
-    must be distinct.
+    Right rows that are equal in all columns are joined once, with their
+    number, and repeated afterwards (see ``expand_rows``), so a key with very
+    many equal partners costs the join one row.  Written as a left outer join
+    plus the right rows with no partner (an anti join); adaptive execution can
+    split a large left partition of the first, which it cannot do for a single
+    full outer join.  Column names of the two sides must be distinct.
     """
-    lk, rk = _keyed(left, right, keys)
+    counted = right.groupBy(*[F.col(f"`{c}`") for c in right.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    lk, rk = _keyed(left, counted, keys)
     lnames = [f"_lk{i}" for i in range(len(keys))]
-    rnames = [f"_rk{i}" for i in range(len(keys))]
-    cols = left.columns + right.columns
     # Distinct left keys: repeats of a hot key collapse map-side before the shuffle.
-    left_keys = lk.select(*lnames).distinct()
-    right_only = rk.join(left_keys, _cond(keys), "left_anti").drop(*lnames, *rnames)
-    rcounts = match_counts(right, keys)
-    lcounts = lk.groupBy(*lnames).agg(F.count(F.lit(1)).alias("_k"))
-    work = lcounts.join(rcounts, _cond(keys), "inner").select(
-        *rnames, "_m", (F.col("_k") * F.col("_m")).alias("_w")
-    )
-    largest = work.agg(F.max("_w")).first()[0]
-    if largest is None or largest <= pairs_per_task:
-        left_part = lk.join(rk, _cond(keys), "left").drop(*lnames, *rnames)
-        return left_part.select(*cols).unionByName(right_only, allowMissingColumns=True).select(*cols)
-
-    salts = F.least(F.ceil(F.col("_w") / F.lit(pairs_per_task)), F.col("_m"), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
-        work.where(F.col("_w") > pairs_per_task)
-        .orderBy(F.col("_w").desc())
-        .limit(MAX_SALTED_KEYS)
-        .select(*rnames, salts.alias("_s"))
-    )
-    n_salts = F.coalesce(F.col("_s"), F.lit(1))
-    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lsalted = lk.join(hot, _cond(keys), "left").select(
-        *left.columns, *lnames, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_ls")
-    )
-    hot_r = hot.select(*[F.col(r).alias(f"_h{i}") for i, r in enumerate(rnames)], "_s")
-    hcond = reduce(lambda a, b: a & b, [F.col(r) == F.col(f"_h{i}") for i, r in enumerate(rnames)])
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
-    rsalted = rk.join(hot_r, hcond, "left").select(
-        *right.columns, *rnames, F.pmod(row_hash, n_salts.cast("long")).cast("int").alias("_rs")
-    )
-    lsalted = lsalted.repartition(n, *lnames, "_ls")
-    rsalted = rsalted.repartition(n, *rnames, "_rs")
-    pairs = lsalted.join(rsalted, _cond(keys) & (F.col("_ls") == F.col("_rs")), "inner")
-    right_keys = rk.select(*rnames).distinct()
-    left_only = lk.join(right_keys, _cond(keys), "left_anti").drop(*lnames)
-    left_part = pairs.select(*cols).unionByName(left_only, allowMissingColumns=True)
-    return left_part.select(*cols).unionByName(right_only, allowMissingColumns=True).select(*cols)
+    right_only = rk.join(lk.select(*lnames).distinct(), _cond(keys), "left_anti")
+    cols = [*left.columns, *right.columns]
+    rows = lk.join(rk, _cond(keys), "left").select(*cols, "_copies")
+    rows = rows.unionByName(right_only.select(*right.columns, "_copies"), allowMissingColumns=True)
+    return expand_rows(rows, "_copies").select(*cols)
 
 
 def match_counts(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
@@ -132,61 +79,34 @@ def match_counts(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
 # chunks of this size, so memory per row stays bounded however hot its key.
 REPEAT_CHUNK = 1 << 16
 
-# From this many matches for one key, expanding its rows dominates the
-# work of whichever task holds them.
-HOT_MATCHES = 1024
-
-
-def largest_match_count(right: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """One row, ``_max``: the largest number of right rows sharing a key value."""
-    return match_counts(right, keys).agg(F.max("_m").alias("_max"))
-
-
-def expand_rows(
-    df: DataFrame, times: str, chunk: int = REPEAT_CHUNK, spread: bool = False
-) -> DataFrame:
+def expand_rows(df: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Each row repeated ``max(1, times)`` times; the ``times`` column is dropped.
 
-    The repetition is a two-level ``explode`` (chunks of at most ``chunk``
-    copies, then copies), so no array grows with the count.  A partition
-    holding rows with large counts is small in bytes but expands many times
-    over, which adaptive execution cannot see; with ``spread`` the rows are
-    first spread evenly over a fixed number of partitions by a hash of the
-    whole row (deterministic, so a retried task sees the same rows).
+    The repetition is cut into chunks of at most ``chunk`` copies.  A row with
+    a large count is small in bytes but expands many times over, which adaptive
+    execution cannot see, so the chunks are first dealt out by a hash of row
+    and chunk number (deterministic, so a retried task sees the same rows):
+    even the copies of a single row are made by several tasks.
     """
     cols = [c for c in df.columns if c != times]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     t = F.greatest(F.coalesce(F.col(times), F.lit(1)), F.lit(1))
-    rows = df.select(*cols, t.alias("_t"))
-    if spread:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartition(n, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
-    n_chunks = F.ceil(F.col("_t") / F.lit(chunk)).cast("int")
-    chunks = rows.select(*cols, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_c"))
+    last = F.ceil(t / F.lit(chunk)).cast("int") - 1
+    chunks = df.select(*cols, t.alias("_t"), F.explode(F.sequence(F.lit(0), last)).alias("_c"))
+    chunks = chunks.repartition(n, F.xxhash64(*[F.col(f"`{c}`") for c in cols], "_c"))
     size = F.least(F.lit(chunk).cast("long"), F.col("_t") - F.col("_c") * F.lit(chunk)).cast("int")
     return chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_rep")).drop("_rep")
 
 
-def replicate_by_matches(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[Key],
-    chunk: int = REPEAT_CHUNK,
-    hot_matches: int = HOT_MATCHES,
-    largest: int | None = None,
-) -> DataFrame:
+def replicate_by_matches(left: DataFrame, right: DataFrame, keys: Sequence[Key], chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Each left row repeated ``max(1, m)`` times, ``m`` its number of right matches.
 
     Equal, as a bag, to the left columns of a left outer join, but the join
     itself is many-to-one (left rows against per-key counts, combined
     map-side), so a key with many partners never builds its pairs inside
-    the join.  The rows are then expanded by ``expand_rows``, spread first
-    when some key has at least ``hot_matches`` partners (read from a
-    one-row aggregate of the counts, or passed as ``largest``).
+    the join.  The rows are then repeated by ``expand_rows``.
     """
-    if largest is None:
-        largest = largest_match_count(right, keys).first()[0]
-    counted = matches_per_row(left, right, keys)
-    return expand_rows(counted, "m", chunk, spread=largest is not None and largest >= hot_matches)
+    return expand_rows(matches_per_row(left, right, keys), "m", chunk)
 
 
 def matches_per_row(left: DataFrame, right: DataFrame, keys: Sequence[Key]) -> DataFrame:

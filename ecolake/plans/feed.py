@@ -109,7 +109,7 @@ def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
-    """Pupils per class this year, from the merged feed state, per index band and level.
+    """Pupils per class, from the merged feed state, per index band, level and school year.
 
     Each current school-year takes the band of its school's latest published
     index (the index lags the enrolment by a year); schools without any index
@@ -124,7 +124,7 @@ def feed_class_size_by_band(spark: SparkSession, root: str) -> DataFrame:
         "ips_band", F.when(F.col("ips").isNotNull(), index_band("ips"))
     )
     both = F.col("pupils").isNotNull() & F.col("classes").isNotNull()
-    out = joined.groupBy("ips_band", "school_level").agg(
+    out = joined.groupBy("ips_band", "school_level", "school_year").agg(
         F.count(F.lit(1)).alias("n_schools"),
         F.sum(F.when(both, F.col("pupils"))).alias("pupils"),
         F.sum(F.when(both, F.col("classes"))).alias("classes"),
@@ -199,7 +199,8 @@ c AS (
          json_extract_string(payload, '$.uai') AS uai,
          json_extract_string(payload, '$.school_year') AS school_year,
          json_extract_string(payload, '$.op') AS op,
-         CASE WHEN regexp_matches(json_extract_string(payload, '$.classes'), '^-?[0-9]+$')
+         CASE WHEN regexp_matches(json_extract_string(payload, '$.classes'),
+                                CASE json_type(payload, '$.classes') WHEN 'VARCHAR' THEN '^[0-9]+$' ELSE '^-?[0-9]+$' END)
               THEN TRY_CAST(json_extract_string(payload, '$.classes') AS BIGINT) END AS classes,
          CASE WHEN json_extract(payload, '$.pupils') IS NOT NULL
               AND json_type(payload, '$.pupils') <> 'NULL' THEN
@@ -234,12 +235,12 @@ FEED_CLASS_SIZE_BY_BAND_SQL = f"""WITH {INDEX_CTES_SQL}, {_CHANGES_SQL},
 cur AS (SELECT * FROM latest WHERE op IS NULL OR op <> 'delete'),
 li AS (SELECT school_level, uai, arg_max(ips, school_year) AS ips FROM syi GROUP BY ALL),
 j AS (
-  SELECT c.school_level, c.pupils, c.classes,
+  SELECT c.school_level, c.school_year, c.pupils, c.classes,
          CASE WHEN li.ips IS NULL THEN NULL WHEN li.ips < 80 THEN 'Faible'
               WHEN li.ips < 120 THEN 'Moyen' ELSE 'Élevé' END AS ips_band
   FROM cur c LEFT JOIN li ON li.school_level = c.school_level AND li.uai = c.uai),
 t AS (
-  SELECT ips_band, school_level, count(*) AS n_schools,
+  SELECT ips_band, school_level, school_year, count(*) AS n_schools,
          CAST(sum(CASE WHEN pupils IS NOT NULL AND classes IS NOT NULL THEN pupils END) AS BIGINT) AS pupils,
          CAST(sum(CASE WHEN pupils IS NOT NULL AND classes IS NOT NULL THEN classes END) AS BIGINT) AS classes
   FROM j GROUP BY ALL)
@@ -251,7 +252,8 @@ SELECT msg_id,
        json_extract_string(payload, '$.school_year') AS school_year,
        json_extract_string(payload, '$.level') AS level,
        json_extract_string(payload, '$.op') AS op,
-       CASE WHEN regexp_matches(json_extract_string(payload, '$.classes'), '^-?[0-9]+$')
+       CASE WHEN regexp_matches(json_extract_string(payload, '$.classes'),
+                                CASE json_type(payload, '$.classes') WHEN 'VARCHAR' THEN '^[0-9]+$' ELSE '^-?[0-9]+$' END)
             THEN TRY_CAST(json_extract_string(payload, '$.classes') AS BIGINT) END AS classes,
        CASE WHEN json_type(payload, '$.pupils') = 'OBJECT'
             THEN CAST(json_extract(payload, '$.pupils') AS MAP(VARCHAR, BIGINT)) END AS pupils,

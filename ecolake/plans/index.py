@@ -73,7 +73,8 @@ def school_year_index_of(rows: DataFrame) -> DataFrame:
             F.min("academy").alias("academy"),
             F.min("dept_code").alias("dept_code"),
             F.min("sector").alias("sector"),
-            F.avg("ips").alias("ips"),
+            # Added up in a fixed order: the mean is the same wherever rows lie.
+            (F.aggregate(F.array_sort(F.collect_list("ips")), F.lit(0.0), lambda a, b: a + b) / F.count("ips")).alias("ips"),
             F.max("headcount").alias("headcount"),
             F.count(F.lit(1)).alias("n_values"),
         )

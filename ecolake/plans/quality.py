@@ -80,7 +80,7 @@ def join_fanout_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
     cols = ["index_rows", "joined_rows", "n_multi", "max_matches", "kept_rows"]
-    return stacked.groupBy("school_level").agg(*[F.max(c).alias(c) for c in cols])
+    return stacked.groupBy("school_level").agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in cols])
 
 
 # --------------------------------------------------------------------------

@@ -28,9 +28,7 @@ from ecolake.operators.conform import (
     union_by_name,
 )
 from ecolake.operators.joins import (
-    HOT_MATCHES,
     expand_rows,
-    largest_match_count,
     matches_per_row,
     outer_join,
     star_join as join_star,
@@ -139,26 +137,9 @@ def conform_index(df: DataFrame) -> DataFrame:
     return conform_columns(rename_published(df), mapping)
 
 
-def hot_repetition(sources: dict[str, DataFrame]) -> bool:
-    """Whether some join key of either level has ``HOT_MATCHES`` or more
-    enrolment partners (one small job over the enrolment keys)."""
-    maxima = union_by_name(
-        *[
-            largest_match_count(rename_published(sources[landed.ENROLMENT_TABLE[lv]]), LEVEL_KEYS[lv])
-            for lv in landed.LEVELS
-        ]
-    ).agg(F.max("_max")).first()[0]
-    return maxima is not None and maxima >= HOT_MATCHES
-
-
-def expand_clean(weighted: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """Clean-table rows from weighted rows (``_n`` copies each), spread when hot."""
-    return expand_rows(weighted, "_n", spread=hot_repetition(sources))
-
-
 def silver_rows(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
     """The clean table from the four sources (raw or landed), both levels stacked."""
-    return expand_clean(weighted_silver(sources, with_level=with_level), sources)
+    return expand_rows(weighted_silver(sources, with_level=with_level), "_n")
 
 
 def weighted_silver(sources: dict[str, DataFrame], with_level: bool = False) -> DataFrame:
@@ -479,7 +460,7 @@ def fact_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Headcount fact: six columns, one row per banded clean row."""
     sources = landed.load_sources(spark, root)
     weighted = banded_rows(weighted_silver(sources))
-    return expand_clean(weighted.select(*fact_rows(weighted).columns, "_n"), sources)
+    return expand_rows(weighted.select(*fact_rows(weighted).columns, "_n"), "_n")
 
 
 def fact_aggregated(spark: SparkSession, root: str) -> DataFrame:
@@ -505,7 +486,7 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     banded = store.read("banded_weighted")
     dims = [(dimension(banded, w), DIMENSION_KEYS[w]) for w in ("school", "index", "geo", "date")]
     joined = join_star(banded, dims).select(*STAR_COLUMNS, "_n")
-    return expand_clean(joined, sources)
+    return expand_rows(joined, "_n")
 
 
 def headcount_by_level(spark: SparkSession, root: str) -> DataFrame:
@@ -529,7 +510,7 @@ def filter_areas(spark: SparkSession, root: str) -> DataFrame:
     """
     sources = landed.load_sources(spark, root)
     kept = keep_areas(weighted_silver(sources), "dept_code", FOCUS_DEPARTMENTS, "sector", EXCLUDED_SECTORS)
-    return expand_clean(kept, sources)
+    return expand_rows(kept, "_n")
 
 
 def deduplicate_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -550,8 +531,10 @@ def headcount_trend(spark: SparkSession, root: str) -> DataFrame:
 def clustered_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean table partitioned by academy, sorted by school and year; read it back."""
     path = f"{job_folder(spark, 'clustered_write', root)}/final_silver_by_academy"
-    write_clustered(_silver(spark, root), path, ["academy"], ["uai", "school_year"])
-    return table_scan(spark, path).select(*SILVER_COLUMNS)
+    silver = _silver(spark, root)
+    write_clustered(silver, path, ["academy"], ["uai", "school_year"])
+    # Declared, so that partition values such as 01 stay text.
+    return spark.read.schema(silver.schema).parquet(path).select(*SILVER_COLUMNS)
 
 
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Jobs that write tables or stream checkpoints put them under the shared
 folder named by the session's ``spark.checkpoint.dir``, the one every
-executor can reach.  A machine-local temporary folder is never used.
+executor can reach.  Only a session on a single machine may go without that
+setting; it then gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -39,16 +40,14 @@ SESSION_SETTINGS = {
 # Raw input bytes per initial shuffle partition.  Column pruning and partial
 # aggregation shrink what is actually shuffled several-fold, and adaptive
 # execution merges partitions that turn out small and splits skewed ones.
-# The cap keeps the map x reduce block count manageable.
 SHUFFLE_BYTES_PER_PARTITION = 1024 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def shuffle_partitions(total_cores: int, input_bytes: int) -> int:
     """Initial shuffle partitions: at least two per core, about one per GB of
-    input, at most ``MAX_SHUFFLE_PARTITIONS``."""
+    input."""
     by_size = -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION)
-    return max(2 * total_cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
+    return max(2 * total_cores, by_size)
 
 
 def session(

@@ -5,59 +5,44 @@ Each feed message carries a JSON object::
     {"uai", "school_year", "level": "ecole"|"college", "op": "upsert"|"delete",
      "classes": int, "pupils": {grade: int}, "comment"?}
 
-It is parsed with a declared schema by ``from_json`` (JVM side, no Python
-worker).  Payloads that are not valid JSON land in a corrupt-record column so
-they can be quarantined instead of silently becoming empty rows.
+Each field is read with its declared type (JVM side, no Python worker); one
+that doesn't fit becomes null, and only payloads that are not a JSON object
+are quarantined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-# ``classes`` is declared as text: a JSON integer arrives as its digits and a
-# quoted number as its contents, and both are then read as an integer.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("uai", T.StringType()),
-        T.StructField("school_year", T.StringType()),
-        T.StructField("level", T.StringType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("classes", T.StringType()),
-        T.StructField("pupils", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("comment", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
-_INTEGER = r"^-?[0-9]+$"
-
-
-def parse_payload(payload: Column | str) -> Column:
-    """Struct of the payload's fields (plus the corrupt-record text)."""
-    col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(
-        col,
-        PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
-
-
-def classes_value(raw: Column) -> Column:
-    """Integer value of the ``classes`` field, null unless it is an integer."""
-    return F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
+PAYLOAD_FIELDS = {
+    "uai": "string",
+    "school_year": "string",
+    "level": "string",
+    "op": "string",
+    "pupils": "map<string,bigint>",
+    "comment": "string",
+}
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with the payload parsed into ``p`` and a validity flag ``valid``.
 
-    A payload is valid when it parses as a JSON object.
+    A payload is valid if it is one JSON object and nothing else.  ``classes``
+    is a JSON integer or a string of digits, else null.
     """
-    return feed.withColumn("p", parse_payload("payload")).withColumn(
-        "valid", F.col(f"p.{CORRUPT}").isNull() & F.col("p").isNotNull()
+    # As the only element of an array, so that text after the object is an error.
+    parsed = feed.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]"))))
+    alone = F.try_variant_get("_v", "$[1]", "variant").isNull()
+    kind = F.schema_of_variant(F.try_variant_get("_v", "$[0].classes", "variant"))
+    classes = F.try_variant_get("_v", "$[0].classes", "string")
+    whole = (kind == "BIGINT") | ((kind == "STRING") & classes.rlike("^[0-9]+$"))
+    fields = [F.try_variant_get("_v", f"$[0].{name}", kind_).alias(name) for name, kind_ in PAYLOAD_FIELDS.items()]
+    return parsed.select(
+        *feed.columns,
+        F.struct(*fields, F.when(whole, classes.try_cast("bigint")).alias("classes")).alias("p"),
+        F.coalesce(F.schema_of_variant("_v").startswith("ARRAY<OBJECT<") & alone, F.lit(False)).alias("valid"),
     )
 
 
@@ -75,7 +60,7 @@ def json_feed_scan(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("p.school_year").alias("school_year"),
         F.col("p.level").alias("level"),
         F.col("p.op").alias("op"),
-        classes_value(F.col("p.classes")).alias("classes"),
+        F.col("p.classes").alias("classes"),
         F.col("p.pupils").alias("pupils"),
         F.col("p.comment").alias("comment"),
     )

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ecolake.sources.json_feed import classes_value, parsed_feed
+from ecolake.settings import SESSION_SETTINGS
+from ecolake.sources.json_feed import parsed_feed
 from ecolake.sources.landed import FEED_SCHEMA
 
 POSITION = ["topic", "kpartition", "msg_offset"]
@@ -44,6 +45,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     session = spark.newSession()
     n = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(n))
+    # State on the executors' disks instead of in their memory.
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", SESSION_SETTINGS["spark.sql.streaming.stateStore.providerClass"])
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     return session
 
@@ -134,25 +137,18 @@ def stream_ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
-def unique_positions(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """The stream with each log position kept once.
+def unique_positions(stream: DataFrame) -> DataFrame:
+    """The stream with each log position kept once, however late it arrives.
 
-    By default the de-duplication state keeps every position seen (in the
-    state store, partitioned by key), which is what keeping messages
-    "however late" requires.  With ``within`` (e.g. ``"2 days"``), repeated
-    deliveries are assumed to arrive within that time of the first one:
-    the state is bounded by a watermark on arrival time and positions older
-    than it are forgotten.  A repeat carries its original's arrival time.
+    The de-duplication state keeps every position seen, partitioned by key and
+    on disk (see ``stream_session``).
     """
-    if within is None:
-        return stream.dropDuplicates(POSITION)
-    return stream.withWatermark("ingest_ts", within).dropDuplicatesWithinWatermark(POSITION)
+    return stream.dropDuplicates(POSITION)
 
 
-def stream_dedup(stream: DataFrame, table: str, checkpoint: str, within: str | None = None) -> None:
+def stream_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Append each log position once (see ``unique_positions``)."""
-    deduped = unique_positions(stream, within)
-    _run(deduped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    _run(unique_positions(stream).writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
 # --------------------------------------------------------------------------
@@ -187,7 +183,7 @@ def change_records(feed: DataFrame) -> DataFrame:
         F.col("p.uai").alias("uai"),
         F.col("p.school_year").alias("school_year"),
         F.col("p.op").alias("op"),
-        classes_value(F.col("p.classes")).alias("classes"),
+        F.col("p.classes").alias("classes"),
         pupils_total(F.col("p.pupils")).alias("pupils"),
         F.col("event_ts").alias("last_event_ts"),
         F.col("msg_id").alias("last_msg_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ecolake.functions import index_band, parse_index
 from ecolake.operators.conform import drop_incomplete, filter_areas, prefix_columns, union_by_name
-from ecolake.operators.joins import outer_join, replicate_by_matches, unmatched_rows
+from ecolake.operators.joins import expand_rows, outer_join, replicate_by_matches, unmatched_rows
 from ecolake.operators.profile import column_profile, repeated_keys, repeated_rows
 from ecolake.operators.ranking import ntile_position, percent_rank_by_value
 from ecolake.operators.regression import ols_fit
@@ -57,21 +57,20 @@ def test_outer_join_null_rules(spark):
     assert got == sorted([(1, 10), (2, None), (None, 20), (3, 30), (None, 40)], key=str)
 
 
-def test_outer_join_salts_hot_keys_exactly(spark):
-    # A key with many right rows takes the salted path; the bag of rows must not change.
+def test_outer_join_keeps_repeated_rows(spark):
     left = spark.createDataFrame(
         [(i, "h" if i < 6 else ("c" if i < 8 else "x"), "" if i % 2 else None) for i in range(10)],
         "l int, k string, c string",
     )
     right = spark.createDataFrame(
-        [(j, "h", None) for j in range(40)] + [(100, "c", ""), (101, "z", "")], "r int, rk string, rc string"
+        [(j % 7, "h", None) for j in range(40)] + [(100, "c", ""), (101, "z", "")], "r int, rk string, rc string"
     )
     keys = [("k", "rk", False), ("c", "rc", True)]
-    salted = outer_join(left, right, keys, pairs_per_task=20).collect()
+    joined = outer_join(left, right, keys).collect()
     plain = left.join(right, (left.k == right.rk) & (F.coalesce(left.c, F.lit("")) == F.coalesce(right.rc, F.lit(""))), "full")
     key = lambda r: str((r["l"], r["r"]))
-    assert sorted(salted, key=key) == sorted(plain.select("l", "k", "c", "r", "rk", "rc").collect(), key=key)
-    assert len(salted) == 6 * 40 + 2 * 1 + 2 + 1
+    assert sorted(joined, key=key) == sorted(plain.select("l", "k", "c", "r", "rk", "rc").collect(), key=key)
+    assert len(joined) == 6 * 40 + 2 * 1 + 2 + 1
 
 
 def test_replicate_by_matches_equals_left_join_bag(spark):
@@ -90,15 +89,19 @@ def test_replicate_in_chunks_keeps_the_bag(spark):
     assert got == [1] * 7 + [2] * 3 + [3]
 
 
-def test_replicate_spreads_hot_keys_and_keeps_the_bag(spark):
-    # One key with many partners: rows are spread before being expanded.
-    left = spark.createDataFrame([(i, "hot" if i % 3 else "cold") for i in range(30)], "id int, k string")
-    right = spark.createDataFrame([("hot",)] * 5 + [("cold",)], "k2 string")
-    out = replicate_by_matches(left, right, [("k", "k2", False)], chunk=2, hot_matches=3)
-    assert "RoundRobin" not in out._jdf.queryExecution().executedPlan().toString()
-    got = sorted(r["id"] for r in out.collect())
-    brute = sorted(r["id"] for r in left.join(right, left.k == right.k2, "left").collect())
-    assert got == brute
+def test_copies_of_one_row_are_made_by_several_tasks(spark):
+    df = spark.createDataFrame([(1, 1_000_000)], "id int, n long")
+    per_task = expand_rows(df, "n").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1_000_000
+    assert len(per_task) > 3
+
+
+def test_hot_join_key_without_other_columns_is_spread(spark):
+    left = spark.range(2000).select(F.col("id").alias("l"), F.lit("h").alias("k"))
+    right = spark.range(2000).select(F.lit("h").alias("rk"))
+    per_task = outer_join(left, right, [("k", "rk", False)]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 4_000_000
+    assert max(r["count"] for r in per_task) < 1_000_000
 
 
 def test_unmatched_rows(spark):
@@ -165,11 +168,11 @@ def test_ols_fit_matches_numpy(spark):
 
 
 def test_shuffle_partitions_sizing():
-    from ecolake.settings import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
+    from ecolake.settings import shuffle_partitions
 
     assert shuffle_partitions(8, 10**6) == 16
     assert shuffle_partitions(100, 500 * 1024**3) == 500
-    assert shuffle_partitions(4000, 100 * 1024**4) == MAX_SHUFFLE_PARTITIONS
+    assert shuffle_partitions(4000, 100 * 1024**4) == 102_400
 
 
 class _Conf:

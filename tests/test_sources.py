@@ -126,3 +126,33 @@ def test_inferred_types_report(spark, scratch):
     back = csv_infer_scan(spark, write_delimited(df, f"{scratch}/t"))
     rows = {r["column_name"]: (r["inferred_type"], r["n_rows"]) for r in inferred_types(back, "t").collect()}
     assert rows == {"code": ("int", 2), "v": ("string", 2)}
+
+
+def test_payloads_are_judged_by_syntax_and_read_by_type(spark):
+    # Made up: what producers could send.
+    payloads = {
+        '{"uai":"A","classes":"4","pupils":{"cp":"20","ce1":3}}': (4, {"cp": 20, "ce1": 3}),
+        '{"uai":"A","classes":"-3","pupils":3}': (None, None),
+        '{"uai":"A","classes":2.5}': (None, None),
+        '{"uai":"A","classes":7} and more': "quarantined",
+        '{"uai":"A"},{"uai":"B"}': "quarantined",
+        "{'uai':'A'}": "quarantined",
+        '[{"uai":"A"}]': "quarantined",
+        '{"uai":"A"': "quarantined",
+        "": "quarantined",
+    }
+    from ecolake.sources.json_feed import json_feed_scan
+
+    feed = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_id long, payload string")
+    rows, quarantine = json_feed_scan(feed)
+    got = {r.msg_id: (r.classes, r.pupils) for r in rows.collect()} | {r.msg_id: "quarantined" for r in quarantine.collect()}
+    assert got == dict(enumerate(payloads.values()))
+
+
+def test_mean_index_does_not_depend_on_row_order(spark):
+    from ecolake.plans.index import school_year_index_of
+
+    values = [(f"S{i}", "ecole", "2020-2021", "A", "01", "public", 10, v) for i in range(300) for v in (80.1 + i / 7, 97.3, 101.7 - i / 3, 111.9)]
+    rows = spark.createDataFrame(values, "uai string, school_level string, school_year string, academy string, dept_code string, sector string, headcount long, ips double")
+    means = [{r.uai: r.ips for r in school_year_index_of(rows.repartition(n).orderBy(F.rand(n))).collect()} for n in (1, 3, 7)]
+    assert means[0] == means[1] == means[2]

@@ -52,16 +52,6 @@ def test_dedup_keeps_each_position_once_across_restarts(spark, feed, scratch):
     assert bag_difference(out.toPandas(), expected.toPandas()) is None
 
 
-def test_bounded_dedup_matches_exact_when_repeats_arrive_together(spark, feed, scratch):
-    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/dedup", f"{scratch}/ckpt"
-    _land(feed, landing, 0, 0.0, 0.5)
-    _land(feed, landing, 1, 0.5, 1.01)
-    streams.stream_dedup(streams.feed_stream(spark, landing, 1), table, ckpt, within="1 day")
-    out = spark.read.schema(landed.FEED_SCHEMA).parquet(table)
-    expected = feed.dropDuplicates(streams.POSITION)
-    assert bag_difference(out.toPandas(), expected.toPandas()) is None
-
-
 def test_upsert_is_order_independent_and_restartable(spark, feed, scratch):
     landing, state, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
     # The newest arrivals land first, the oldest last: late old events must not win.

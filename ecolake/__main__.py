@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ecolake.plans import enrolment, feed, index, models, quality, schools
+from ecolake.plans import classes, enrolment, feed, index, models, quality, registry, schools
 from ecolake.settings import session
 
-MODULES = (schools, index, enrolment, quality, models, feed)
+MODULES = (schools, index, enrolment, classes, registry, quality, models, feed)
 
 
 def jobs() -> dict:

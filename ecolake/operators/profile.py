@@ -15,8 +15,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     distinct pair, so every column's distinct count comes from one
     aggregation with a map-side partial step; a value repeated many times
     collapses before the shuffle.  Text of a number is distinct exactly
-    when the number is.
+    when the number is.  A table without rows has its columns listed with
+    zeros.
     """
+    names = F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name")
+    listed = df.sparkSession.range(1).select(names, F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("_c"))
     long = df.select(
         F.explode(
             F.array(
@@ -28,7 +31,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         ).alias("_p")
     ).select("_p.column_name", "_p.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    return per_value.groupBy("column_name").agg(
+    return per_value.union(listed).groupBy("column_name").agg(
         F.sum("_c").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_c"))), F.lit(0)).alias("n_nulls"),
         F.count("value").alias("n_distinct"),

@@ -9,12 +9,14 @@ instead of starting over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolake.operators.conform import union_by_name
 from ecolake.functions import index_band, ratio
-from ecolake.plans.enrolment import enrolment_values
+from ecolake.plans.enrolment import ENROLMENT_CTES_SQL, enrolment_values
 from ecolake.plans.index import INDEX_CTES_SQL, syi
 from ecolake.settings import job_folder
 from ecolake.sources import landed
@@ -96,6 +98,50 @@ def feed_upsert_enrolment(spark: SparkSession, root: str) -> DataFrame:
     return streams.publish_current(spark, log, f"{folder}/enrolment_current")
 
 
+def merge_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
+    """Published enrolment with each key's deciding change applied.
+
+    ``changes`` has one record per key and keeps deletes (see
+    ``ecolake.streaming.feed.read_state``).  ``published`` may itself be the
+    result of a merge: its published figures are kept, so merging the same
+    changes again gives the same table.
+    """
+    key = ["school_level", "uai", "school_year"]
+    old, new = published.alias("old"), changes.withColumn("found", F.lit(True)).alias("new")
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key])
+    merged = old.join(new, same, "full_outer").where("new.found is null or new.op is null or new.op <> 'delete'")
+
+    def value(name: str, change: str) -> Column:
+        return F.when(F.col("new.found"), F.col(f"new.{change}")).otherwise(F.col(f"old.{name}")).alias(name)
+
+    return merged.select(
+        *[value(k, k) for k in key],
+        value("pupils", "pupils"),
+        value("n_classes", "classes"),
+        F.when(F.col("new.found"), "feed").otherwise(F.col("old.source")).alias("source"),
+        F.col("old.published_pupils").alias("published_pupils"),
+    )
+
+
+def current_enrolment(spark: SparkSession, root: str) -> DataFrame:
+    """Published enrolment brought up to date by the feed's upserts and deletes.
+
+    The published figures are stored as a table first; the feed's changes are
+    merged as a stream, so a restarted run goes on after its last batch, and
+    then applied to that table.
+    """
+    folder = job_folder(spark, "current_enrolment", root)
+    published = enrolment_values(spark, root).select(
+        "school_level", "uai", "school_year", "pupils", "n_classes", F.lit("published").alias("source"), F.col("pupils").alias("published_pupils")
+    )
+    table_overwrite(published, f"{folder}/enrolment_published")
+    log = f"{folder}/enrolment_changes"
+    streams.stream_upsert(streams.feed_stream(spark, _feed_path(root)), log, f"{folder}/_checkpoint")
+    current = merge_changes(table_scan(spark, f"{folder}/enrolment_published"), streams.read_state(spark, log))
+    table_overwrite(current, f"{folder}/enrolment_current")
+    return table_scan(spark, f"{folder}/enrolment_current")
+
+
 def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Current pupils and classes per academy, year and level from the merged feed state."""
     current = feed_upsert_enrolment(spark, root)
@@ -219,6 +265,16 @@ FEED_UPSERT_ENROLMENT_SQL = f"""WITH {_CHANGES_SQL}
 SELECT school_level, uai, school_year, classes, pupils, last_event_ts, last_msg_id
 FROM latest WHERE op IS NULL OR op <> 'delete'"""
 
+CURRENT_ENROLMENT_SQL = f"""WITH {ENROLMENT_CTES_SQL}, {_CHANGES_SQL}
+SELECT coalesce(l.school_level, e.school_level) AS school_level, coalesce(l.uai, e.uai) AS uai,
+       coalesce(l.school_year, e.school_year) AS school_year,
+       CASE WHEN l.last_msg_id IS NULL THEN e.pupils ELSE l.pupils END AS pupils,
+       CASE WHEN l.last_msg_id IS NULL THEN e.n_classes ELSE l.classes END AS n_classes,
+       CASE WHEN l.last_msg_id IS NULL THEN 'published' ELSE 'feed' END AS source, e.pupils AS published_pupils
+FROM esy e FULL JOIN latest l ON e.school_level IS NOT DISTINCT FROM l.school_level
+  AND e.uai IS NOT DISTINCT FROM l.uai AND e.school_year IS NOT DISTINCT FROM l.school_year
+WHERE l.op IS NULL OR l.op <> 'delete'"""
+
 FEED_PUPILS_BY_ACADEMY_SQL = f"""WITH {_CHANGES_SQL},
 enrol_rows AS (
   SELECT 'ecole' AS school_level, uai, academy FROM effectifs_ecole

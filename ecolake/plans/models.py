@@ -54,8 +54,11 @@ FORECAST_TERMS = ("last_change", "ips", "college")
 
 
 def pupil_history(spark: SparkSession, root: str) -> DataFrame:
-    """Pupils per school-year with the previous two years' values when consecutive,
-    and the school's index that year (or its latest earlier index)."""
+    """Pupils per school-year with the previous two years' values when consecutive.
+
+    ``ips`` is the school's latest index up to that year, ``prev_ips`` up to
+    the year before, which is all that is known when a year is forecast.
+    """
     hist = enrolment_values(spark, root).where(F.col("pupils").isNotNull()).select(
         "school_level", "uai", "school_year", year_start("school_year").alias("y0"), "pupils"
     )
@@ -63,6 +66,7 @@ def pupil_history(spark: SparkSession, root: str) -> DataFrame:
     hist = hist.join(idx, ["school_level", "uai", "school_year"], "left")
     w = Window.partitionBy("school_level", "uai").orderBy("y0")
     known_ips = F.last("ips", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    earlier_ips = F.last("ips", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     prev = F.when(F.lag("y0").over(w) == F.col("y0") - 1, F.lag("pupils").over(w))
     prev2 = F.when(F.lag("y0", 2).over(w) == F.col("y0") - 2, F.lag("pupils", 2).over(w))
     return hist.select(
@@ -72,6 +76,7 @@ def pupil_history(spark: SparkSession, root: str) -> DataFrame:
         "y0",
         "pupils",
         known_ips.alias("ips"),
+        earlier_ips.alias("prev_ips"),
         prev.alias("prev_pupils"),
         prev2.alias("prev2_pupils"),
     )
@@ -99,18 +104,18 @@ def fit_forecast(history: DataFrame) -> tuple[list[float], float]:
     shifted = train.select(
         (F.col("pupils") - F.col("prev_pupils")).alias("target"),
         F.col("school_level"),
-        F.col("ips"),
-        F.col("prev_pupils").alias("prev_pupils"),
-        F.col("prev2_pupils").alias("prev2_pupils"),
+        F.col("prev_ips").alias("ips"),
+        F.col("prev_pupils"),
+        F.col("prev2_pupils"),
     )
     coef, _ = ols_fit(shifted, "target", _features(shifted, mean_ips))
     return coef, mean_ips
 
 
 def forecast_next(history: DataFrame, coef: list[float], mean_ips: float) -> DataFrame:
-    """One forecast per school for the year after its last year with pupils."""
-    w = Window.partitionBy("school_level", "uai").orderBy(F.col("y0").desc())
-    last = history.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    """Pupils in the year after the newest one, per school enrolled in the newest."""
+    newest = history.agg(F.max("y0")).first()[0]
+    last = history.where(F.col("y0") == F.lit(newest))
     # At prediction time the "previous" values are the last year and the one before it.
     base = last.select(
         "school_level",
@@ -135,6 +140,9 @@ def forecast_next(history: DataFrame, coef: list[float], mean_ips: float) -> Dat
 def enrolment_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next school year's pupils per school from its enrolment history and index.
 
+    All forecasts are for the year after the newest one in the tables; schools
+    without pupils in the newest year have closed or not reported, and get none.
+
     The history feeds the mean index, the fit and the forecast, so it is
     written once to the job folder and read back rather than recomputed (or
     cached, which a lost executor would have to rebuild).

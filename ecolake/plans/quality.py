@@ -11,6 +11,7 @@ from ecolake.operators.profile import repeated_rows, validate_table
 from ecolake.operators.conform import drop_incomplete
 from ecolake.plans.schools import LEVEL_KEYS, SILVER_CTES_SQL, conform_index
 from ecolake.sources import landed
+from ecolake.sources.files import file_inventory as list_files
 
 
 def validate_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +25,11 @@ def validate_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every Parquet file of the landing area, subfolders included, with its size."""
+    return list_files(spark, root, "*.parquet").select("file_name", "size_bytes")
+
+
 DUPLICATE_CHECK_TABLES = ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed")
 
 

@@ -35,6 +35,7 @@ from ecolake.operators.joins import (
 )
 from ecolake.settings import job_folder
 from ecolake.sources import landed
+from ecolake.sources.published import rename_published
 from ecolake.sources.tables import TableStore, clustered_write as write_clustered
 from ecolake.sources.tables import table_overwrite as overwrite, table_preview as preview, table_scan
 
@@ -54,26 +55,6 @@ SILVER_COLUMNS = (
 )
 BANDED_COLUMNS = (*SILVER_COLUMNS, "ips_band")
 
-# Published source headers and the clean names they map to.  The middle-school
-# file spells the school-name header without the second "e"; both spellings
-# are accepted.
-PUBLISHED_HEADERS = {
-    "Rentrée scolaire": "school_year",
-    "Académie": "academy",
-    "Code du département": "dept_code",
-    "Département": "department",
-    "UAI": "uai",
-    "Nom de l'établissement": "school_name",
-    "Nom de l'établissment": "school_name",
-    "Code INSEE de la commune": "commune_code",
-    "Nom de la commune": "commune_name",
-    "Secteur": "sector",
-    "Effectifs": "headcount",
-    "IPS": "ips",
-    "Dénomination principale": "denomination",
-    "Patronyme": "patronym",
-}
-
 # Join keys (index column, enrolment column, null-equals-empty).
 PRIMARY_KEYS = (
     ("school_name", "denomination", False),
@@ -126,11 +107,6 @@ STAR_COLUMNS = (
 # --------------------------------------------------------------------------
 
 
-def rename_published(df: DataFrame) -> DataFrame:
-    """Give published French headers their clean names; other columns stay."""
-    return df.toDF(*[PUBLISHED_HEADERS.get(c, c) for c in df.columns])
-
-
 def conform_index(df: DataFrame) -> DataFrame:
     """The eleven clean columns of an index source, the index parsed to a number."""
     mapping = {c: (parse_index("ips") if c == "ips" else c) for c in SILVER_COLUMNS}

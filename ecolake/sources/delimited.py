@@ -9,6 +9,8 @@ numbers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,16 +28,17 @@ _TEXT_OPTIONS = {
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";"
+    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";", multiline: bool = False
 ) -> DataFrame:
     """Read delimited text with a header.
 
     With a schema nothing is inferred and an empty field reads as null.
-    Quoted fields may span lines.  Without a schema, types are inferred from
-    the contents.
+    Without one, types are inferred from the contents.  Set ``multiline`` only
+    for files whose quoted fields span lines: each file is then read by one
+    task, otherwise large files are split.
     """
     reader = spark.read.options(**_TEXT_OPTIONS).option("sep", sep)
-    reader = reader.option("multiLine", "true").option("nullValue", "")
+    reader = reader.option("multiLine", str(multiline).lower()).option("nullValue", "")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -43,9 +46,15 @@ def csv_scan(
     return reader.csv(path)
 
 
-def csv_infer_scan(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def csv_infer_scan(spark: SparkSession, path: str, sep: str = ";", multiline: bool = False) -> DataFrame:
     """Read delimited text with a header, inferring column types."""
-    return csv_scan(spark, path, schema=None, sep=sep)
+    return csv_scan(spark, path, schema=None, sep=sep, multiline=multiline)
+
+
+def holds_line_breaks(df: DataFrame) -> bool:
+    """Whether any text of ``df`` has a line break, so that ``csv_scan`` needs ``multiline``."""
+    breaks = [F.col(f"`{name}`").rlike("[\\r\\n]") for name, kind in df.dtypes if kind == "string"]
+    return bool(breaks) and not df.where(reduce(lambda a, b: a | b, breaks)).isEmpty()
 
 
 def inferred_types(df: DataFrame, table_name: str) -> DataFrame:

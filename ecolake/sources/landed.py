@@ -60,6 +60,17 @@ MIDDLE_ENROLMENT_SCHEMA = T.StructType(
     + [T.StructField("pupils_ulis", _L)]
 )
 
+GRADE_CLASSES_SCHEMA = T.StructType(
+    [
+        T.StructField("school_year", _S),
+        T.StructField("uai", _S),
+        T.StructField("level", _S),
+        T.StructField("grades", T.ArrayType(_S)),
+        T.StructField("n_classes", _L),
+        T.StructField("pupils", _L),
+    ]
+)
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", _L),
@@ -78,6 +89,7 @@ SCHEMAS = {
     "ips_college": INDEX_SCHEMA,
     "effectifs_ecole": PRIMARY_ENROLMENT_SCHEMA,
     "effectifs_college": MIDDLE_ENROLMENT_SCHEMA,
+    "classes_par_niveau": GRADE_CLASSES_SCHEMA,
     "enrolment_feed": FEED_SCHEMA,
 }
 

@@ -1,8 +1,9 @@
 """Stored tables: create-or-replace, read back, preview, clustered layout.
 
 Tables are Parquet folders under a warehouse root (any Hadoop file system:
-HDFS, object store, local disk).  Addressing them by path keeps them visible
-across sessions without a metastore.  Each write replaces the table's rows
+HDFS, object store, local disk).  ``TableStore`` addresses them by path, which
+works across sessions without a metastore; ``CatalogStore`` also enters them
+in the session's catalog, to be read by name.  Each write replaces the table's rows
 and schema in full; a rerun of a job therefore ends with the same tables.
 """
 
@@ -56,6 +57,36 @@ class TableStore:
             f.result()
 
 
+@dataclass(frozen=True)
+class CatalogStore(TableStore):
+    """A ``TableStore`` whose tables are read by name: ``namespace.table``.
+
+    ``namespace`` is a database of the session's catalog, created if missing.
+    The files lie under ``root`` as in a ``TableStore``, so dropping a table
+    from the catalog leaves them.
+    """
+
+    def full_name(self, name: str) -> str:
+        return f"`{self.namespace}`.`{name}`"
+
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        fmt: str = "parquet",
+    ) -> str:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        writer = df.write.format(fmt).mode("overwrite").option("path", self.location(name))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.full_name(name))
+        return self.location(name)
+
+    def read(self, name: str, fmt: str = "parquet") -> DataFrame:
+        return self.spark.table(self.full_name(name))
+
+
 def table_overwrite(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
 ) -> str:

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED = ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed")
+LANDED = ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "classes_par_niveau", "enrolment_feed")
 
 
 def data_dir(scale: str) -> str:

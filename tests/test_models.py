@@ -30,10 +30,27 @@ def test_forecast_beats_or_matches_persistence_on_a_held_out_year(spark, sf001):
     assert len(pdf) > 100
     model_err = (pdf["forecast_pupils"] - pdf["actual"]).abs().mean()
     naive_err = (pdf["last_pupils"] - pdf["actual"]).abs().mean()
-    assert model_err <= naive_err * 1.05
+    assert model_err <= naive_err
 
 
 def test_forecast_one_row_per_school(spark, sf001):
     fc = models.enrolment_forecast(spark, sf001)
     assert fc.count() == fc.select("school_level", "uai").distinct().count()
     assert fc.where(F.col("forecast_pupils") < 0).count() == 0
+    assert [r[0] for r in fc.select("forecast_year").distinct().collect()] == ["2025-2026"]
+
+
+def test_forecast_is_for_one_year_and_learns_from_the_earlier_index(spark):
+    # Made-up schools: B closed a year before the newest one.
+    rows = [
+        ("ecole", "A", "2022-2023", 2022, 100, 90.0, None, None, None),
+        ("ecole", "A", "2023-2024", 2023, 110, 95.0, 90.0, 100, None),
+        ("ecole", "B", "2022-2023", 2022, 50, 80.0, None, None, None),
+    ]
+    names = "school_level string, uai string, school_year string, y0 int, pupils long, ips double, prev_ips double, prev_pupils long, prev2_pupils long"
+    history = spark.createDataFrame(rows, names)
+    # Ten pupils more for an index of 90, as only A's second year can show.
+    coef, mean_ips = models.fit_forecast(history)
+    assert coef[0] + coef[2] * 90.0 == pytest.approx(10)
+    got = models.forecast_next(history, [0.0, 1.0, 0.0, 0.0], mean_ips).collect()
+    assert [(r["uai"], r["forecast_year"], r["forecast_pupils"]) for r in got] == [("A", "2024-2025", 120)]

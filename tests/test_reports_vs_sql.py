@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ecolake.plans import enrolment, feed, index, quality, schools
+from ecolake.plans import classes, enrolment, feed, index, quality, registry, schools
 from ecolake.testing import bag_difference
 
 CASES = [
@@ -68,6 +68,11 @@ CASES = [
     (enrolment.enrolment_total_check, enrolment.ENROLMENT_TOTAL_CHECK_SQL),
     (enrolment.school_registry, enrolment.SCHOOL_REGISTRY_SQL),
     (enrolment.grade_cohort_flow, enrolment.GRADE_COHORT_FLOW_SQL),
+    (classes.class_size_by_grade, classes.CLASS_SIZE_BY_GRADE_SQL),
+    (classes.class_size_vs_peers, classes.CLASS_SIZE_VS_PEERS_SQL),
+    (registry.dim_school_history, registry.DIM_SCHOOL_HISTORY_SQL),
+    (registry.school_link_by_name, registry.SCHOOL_LINK_BY_NAME_SQL),
+    (feed.current_enrolment, feed.CURRENT_ENROLMENT_SQL),
     (feed.json_feed_scan, feed.JSON_FEED_SCAN_SQL),
     (feed.feed_late_arrivals, feed.FEED_LATE_ARRIVALS_SQL),
     (feed.feed_orphan_messages, feed.FEED_ORPHAN_MESSAGES_SQL),
@@ -99,7 +104,7 @@ def odd_dir():
 def duck_odd(odd_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "enrolment_feed"):
+    for t in ("ips_ecole", "ips_college", "effectifs_ecole", "effectifs_college", "classes_par_niveau", "enrolment_feed"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
     yield con
     con.close()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ecolake.sources import landed
-from ecolake.sources.delimited import csv_infer_scan, csv_scan, write_delimited
+from ecolake.sources.delimited import csv_infer_scan, csv_scan, holds_line_breaks, write_delimited
 from ecolake.sources.files import file_inventory
 from ecolake.sources.json_feed import json_feed_scan, json_scan
 from ecolake.sources.tables import TableStore, clustered_write, table_overwrite, table_preview, table_scan
@@ -21,7 +21,8 @@ def test_delimited_round_trip_keeps_text(spark, scratch):
     ]
     df = spark.createDataFrame(rows, "code string, name string, note string, n long, ips string")
     path = write_delimited(df, f"{scratch}/text")
-    back = csv_scan(spark, path, df.schema)
+    assert holds_line_breaks(df) and not holds_line_breaks(df.where("code <> '2A'"))
+    back = csv_scan(spark, path, df.schema, multiline=True)
     expected = df.withColumn("note", F.when(F.col("note") != "", F.col("note")))
     assert bag_difference(back.toPandas(), expected.toPandas()) is None
 
@@ -44,6 +45,18 @@ def test_byte_order_mark_is_not_part_of_first_header(spark, scratch):
     assert back.columns == ["code", "name"]
 
 
+def test_large_file_is_read_by_several_tasks(spark, scratch):
+    path = write_delimited(spark.range(200_000).coalesce(1), f"{scratch}/text")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        back = csv_scan(spark, path, spark.range(1).schema)
+        assert back.rdd.getNumPartitions() > 2
+        assert back.agg(F.count("id"), F.sum("id")).first() == (200_000, 199_999 * 100_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_json_payloads_and_quarantine(spark):
     # Made-up payloads: an integer and a quoted class count, unknown and
     # wrongly-cased fields, a truncated payload.

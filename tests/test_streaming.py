@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ecolake.plans.feed import merge_changes
 from ecolake.sources import landed
 from ecolake.streaming import feed as streams
 from ecolake.testing import bag_difference
@@ -132,3 +133,19 @@ def test_kafka_source_needs_its_connector(spark):
         # With the connector present the stream has the feed's columns.
         assert stream.columns == streams.FEED_COLUMNS
         pytest.skip("connector installed")
+
+
+def test_merging_the_same_changes_again_changes_nothing(spark):
+    # Made-up figures: one school updated, one closed, one new, one untouched.
+    published = spark.createDataFrame(
+        [("ecole", u, "2024-2025", 10, 1, "published", 10) for u in ("updated", "closed", "untouched")],
+        "school_level string, uai string, school_year string, pupils long, n_classes long, source string, published_pupils long",
+    )
+    changes = spark.createDataFrame(
+        [("ecole", "updated", "2024-2025", "upsert", None, 12), ("ecole", "closed", "2024-2025", "delete", None, None), ("ecole", None, "2024-2025", None, 2, 20)],
+        "school_level string, uai string, school_year string, op string, classes long, pupils long",
+    )
+    once = merge_changes(published, changes)
+    got = {r["uai"]: tuple(r)[3:] for r in once.collect()}
+    assert got == {"updated": (12, None, "feed", 10), "untouched": (10, 1, "published", 10), None: (20, 2, "feed", None)}
+    assert {r["uai"]: tuple(r)[3:] for r in merge_changes(once, changes).collect()} == got

@@ -92,6 +92,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORDS,
     before it.  ``lower`` treats A-Z as a-z.
     """
     values = _LOWER_VALUES if lower else _VALUES
+    table = kinds.tobytes()
     hashes, starts = [], []
     at, before = 0, np.uint8(0)
     with np.errstate(over="ignore"):
@@ -101,7 +102,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORDS,
                 step = np.flatnonzero(kinds[data[end : end + 4096]] == 0)
                 end = end + int(step[0]) if len(step) else min(end + 4096, len(data))
             part = data[at:end]
-            kind = kinds[part]
+            # Faster than indexing the table with the bytes.
+            kind = np.frombuffer(part.tobytes().translate(table), np.uint8)
             first = np.empty(len(part), dtype=bool)
             first[0] = kind[0] != before
             np.not_equal(kind[1:], kind[:-1], out=first[1:])
@@ -112,7 +114,11 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORDS,
             if len(begin):
                 n = len(part)
                 powers, inverses = (_POWERS, _INVERSES) if n <= len(_POWERS) else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
-                hashes.append(mix(np.add.reduceat(values[part] * powers[:n], begin) * inverses[begin]))
+                # White space counts 0, so a word's sum runs to the next word.
+                sums = np.cumsum(values.take(part) * powers[:n])
+                total = np.append(sums[begin[1:] - 1], sums[-1])
+                total[1:] -= total[:-1].copy()
+                hashes.append(mix(total * inverses[begin]))
                 starts.append(begin + at)
             before = kind[-1]
             at = end

@@ -16,33 +16,63 @@ from ecolake.llm.storage import join_keys, stored
 # a frequent token makes its bin stand out.
 BINS = 1 << 16
 
-LINES = "doc_id long, line int, size int, set_a long, set_b long, tokens array<long>"
+# ``set_a`` and ``set_b`` are equal if the lines hold the same shingles equally
+# often.  Rows without a ``line`` carry a table of counts.
+LINES = "doc_id long, line int, set_a long, set_b long, counts binary"
+LINE_TOKENS = "doc_id long, line int, set_a long, set_b long, size int, tokens array<long>"
 
 
-def _line_tokens(data: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed ``k``-word shingles of every line, their bounds, and each text's first line.
+def _line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where lines start, and the number of lines before each text.
 
-    Lines with fewer words have none.
+    An empty text has no bytes and so no line of its own here.
     """
     ends = np.flatnonzero(data == 10) + 1
     starts = np.unique(np.concatenate([bounds[:-1], ends, bounds[-1:]]))
-    # An empty text has no bytes and so no line of its own here.
+    return starts, np.searchsorted(starts, bounds)
+
+
+def _line_tokens(data: np.ndarray, starts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed ``k``-word shingles of every line, and their bounds.
+
+    Lines with fewer words have none.
+    """
     words, at = word_hashes(data, starts)
     counts = np.diff(at)
     found, places = shingles(words, at, k)
     long = np.repeat(counts >= k, np.diff(places))
-    places = np.concatenate([[0], np.cumsum(np.where(counts >= k, np.diff(places), 0))])
-    return found[long], places, np.searchsorted(starts, bounds)
+    return found[long], np.concatenate([[0], np.cumsum(np.where(counts >= k, np.diff(places), 0))])
+
+
+def _sets(found: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sums over the tokens of each line."""
+    with np.errstate(over="ignore"):
+        return np.add.reduceat(found, start).view(np.int64), np.add.reduceat(mix(found), start).view(np.int64)
+
+
+def _bins(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(48)).astype(np.int64)
 
 
-def _count(k: int):
+def _lines(k: int):
+    """Rows of ``LINES``: all lines with tokens, then how many tokens fall in each bin."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BINS, np.int64)
         for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column(0)):
-                found, _, _ = _line_tokens(data, bounds, k)
-                counts += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=BINS)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for lo, _, data, bounds in text_slices(batch.column(1)):
+                starts, first = _line_bounds(data, bounds)
+                found, places = _line_tokens(data, starts, k)
+                used = np.flatnonzero(np.diff(places))
+                if not len(used):
+                    continue
+                counts += np.bincount(_bins(found), minlength=BINS)
+                text = np.searchsorted(first, used, "right") - 1
+                columns = [ids[lo + text], (used - first[text]).astype(np.int32), *_sets(found, places[used])]
+                yield _batch(LINES, [*map(pa.array, columns), pa.nulls(len(used), pa.binary())])
+        empty = [pa.nulls(1, t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())]
+        yield _batch(LINES, [*empty, pa.array([counts.tobytes()], pa.binary())])
 
     return run
 
@@ -55,60 +85,56 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
 
 
-def _lines(k: int, percent: int, rarity, tokens: str):
-    """Rows of ``LINES``: every line with tokens, and which tokens it has.
+def _rarest_first(k: int, percent: int, rarity):
+    """Rows of ``LINE_TOKENS``: lines and their distinct tokens, the rarest first.
 
-    ``tokens``: "prefix" gives the rarest ones that a similar line must share,
-    "none" leaves them out, and "all" gives those of the lines that a third
-    column lists for each text.  ``set_a`` and ``set_b`` are equal if the lines
-    hold the same shingles equally often.
+    Of all lines, only those tokens of which a similar line must share one; if
+    a third column lists lines of each text, all tokens of these lines alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = rarity.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for lo, _, data, bounds in text_slices(batch.column(1)):
-                found, places, first = _line_tokens(data, bounds, k)
+            for lo, hi, data, bounds in text_slices(batch.column(1)):
+                starts, first = _line_bounds(data, bounds)
+                lines = np.arange(len(starts) - 1)
+                if batch.num_columns > 2:
+                    lists = batch.column(2).slice(lo, hi - lo)
+                    text = np.repeat(np.arange(hi - lo), lists.value_lengths().to_numpy(zero_copy_only=False))
+                    lines = first[text] + lists.flatten().to_numpy()
+                    # Another text of the same id may have fewer lines.
+                    lines = np.unique(lines[lines < first[text + 1]])
+                    sizes = np.diff(starts)
+                    data = data[np.repeat(np.isin(np.arange(len(sizes)), lines), sizes)]
+                    starts = np.concatenate([[0], np.cumsum(sizes[lines])])
+                found, places = _line_tokens(data, starts, k)
                 used = np.flatnonzero(np.diff(places))
                 if not len(used):
                     continue
-                start = places[used]
-                with np.errstate(over="ignore"):
-                    a, b = np.add.reduceat(found, start), np.add.reduceat(mix(found), start)
-                text = np.searchsorted(first, used, "right") - 1
-                number = used - first[text]
-                if tokens == "none":
-                    yield _batch(ids[lo + text], number, np.diff(places)[used], a, b, np.zeros(len(used), np.int64), found[:0])
-                    continue
                 # The rank of its bin in front turns a token into a number that
                 # sorts by rarity; no two tokens become one.
-                values = (order[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(48)) | (found & np.uint64((1 << 48) - 1))
+                values = (order[_bins(found)] << np.uint64(48)) | (found & np.uint64((1 << 48) - 1))
                 line = np.repeat(np.arange(len(used), dtype=np.int32), np.diff(places)[used])
-                if tokens == "all":
-                    wanted = np.zeros(len(used), bool)
-                    for t in np.unique(text):
-                        own = slice(*np.searchsorted(text, (t, t + 1)))
-                        wanted[own] = np.isin(number[own], batch.column(2)[int(lo + t)].values)
-                    values, line = values[wanted[line]], line[wanted[line]]
                 by = np.lexsort((values, line))
-                values, line = values[by], line[by]
+                values = values[by]
                 new = np.ones(len(values), bool)
                 new[1:] = (values[1:] != values[:-1]) | (line[1:] != line[:-1])
-                values, line = values[new], line[new]
-                some, start, size = np.unique(line, return_index=True, return_counts=True)
-                length = size - -(-size * percent // 100) + 1 if tokens == "prefix" else size
-                keep = np.arange(len(values)) - np.repeat(start, size) < np.repeat(length, size)
-                yield _batch(ids[lo + text[some]], number[some], size, a[some], b[some], length, values[keep])
+                values, size = values[new], np.bincount(line[new])
+                length = size if batch.num_columns > 2 else size - -(-size * percent // 100) + 1
+                start = np.cumsum(size) - size
+                values = values[np.arange(len(values)) - np.repeat(start, size) < np.repeat(length, size)]
+                lines = lines[used]
+                text = np.searchsorted(first, lines, "right") - 1
+                columns = [ids[lo + text], (lines - first[text]).astype(np.int32), *_sets(found, places[used]), size.astype(np.int32)]
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                yield _batch(LINE_TOKENS, [*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))])
 
     return run
 
 
-def _batch(doc_id, line, size, a, b, lengths, tokens) -> pa.RecordBatch:
-    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    columns = [doc_id, line.astype(np.int32), size.astype(np.int32), a.view(np.int64), b.view(np.int64)]
-    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.view(np.int64)))
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], names=["doc_id", "line", "size", "set_a", "set_b", "tokens"])
+def _batch(schema: str, columns: list[pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
 
 def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,48 +156,52 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     context = docs.sparkSession.sparkContext
-    counted = docs.select("text").mapInArrow(_count(shingle_words), "counts binary")
+    every = stored(docs.mapInArrow(_lines(shingle_words), LINES), "lines")
     # Added up in two steps, each task holding one table.
-    total = counted.repartition(16).mapInArrow(_add, "counts binary").coalesce(1).mapInArrow(_add, "counts binary").first()
+    total = every.where("line is null").select("counts").repartition(16).mapInArrow(_add, "counts binary").coalesce(1).mapInArrow(_add, "counts binary").first()
     rank = np.empty(BINS, np.uint64)
     rank[np.argsort(np.frombuffer(total[0], np.int64), kind="stable")] = np.arange(BINS, dtype=np.uint64)
     rarity = context.broadcast(rank)
 
     key = ["set_a", "set_b"]
-    lines = docs.mapInArrow(_lines(shingle_words, percent, rarity, "prefix"), LINES)
+    lines = docs.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS)
     place = F.struct("doc_id", "line")
     classes = stored(lines.groupBy(*key).agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies")), "line-classes")
 
     tokens = classes.select("at", "size", F.posexplode("tokens").alias("i", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1").select("token")
     shared = stored(tokens.join(shared.hint("shuffle_hash"), "token"), "shared-tokens")
-    shared = shared.join(shared.groupBy("token").agg(F.min("at").alias("first")), "token")
+    known = F.struct("at", "size", "i")
+    shared = shared.join(shared.groupBy("token").agg(F.min(known).alias("first")), "token")
 
-    wanted = shared.select("at.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = join_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "inner").select("doc_id", "text", "lines")
-    sets = stored(texts.mapInArrow(_lines(shingle_words, percent, rarity, "all"), LINES).select(place.alias("at"), "tokens"), "line-sets")
+    def room(pairs: DataFrame) -> DataFrame:
+        """Pairs (``a``, ``b``) of lines that can still match, given their first common token."""
+        both = F.col("a.size") + F.col("b.size")
+        left = F.least(F.col("a.size") - F.col("a.i"), F.col("b.size") - F.col("b.i"))
+        alike = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+        return pairs.where(alike & (left * (100 + percent) >= both * percent)).select(F.col("a.at").alias("a"), F.col("b.at").alias("b")).distinct()
 
     def matching(pairs: DataFrame) -> DataFrame:
-        """Later lines of the pairs (``a``, ``b``) that do match."""
+        """Later lines (``b``) of the pairs that do match."""
+        pairs = stored(pairs, "line-pairs")
+        wanted = pairs.select("a.*").union(pairs.select("b.*")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+        texts = join_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "inner").select("doc_id", "text", "lines")
+        sets = stored(texts.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS).select(place.alias("at"), "tokens"), "line-sets")
         pairs = pairs.join(sets.select(F.col("at").alias("b"), F.col("tokens").alias("tokens_b")), "b")
         pairs = pairs.join(sets.select(F.col("at").alias("a"), F.col("tokens").alias("tokens_a")), "a")
         common = F.size(F.array_intersect("tokens_a", "tokens_b"))
         similar = common * 100 >= (F.size("tokens_a") + F.size("tokens_b") - common) * percent
         return pairs.where(similar).select(F.col("b").alias("at")).distinct()
 
-    settled = stored(matching(shared.where("at > first").select(F.col("first").alias("a"), F.col("at").alias("b")).distinct()), "settled-lines")
-    later = shared.join(settled, "at", "left_anti").select("token", F.col("at").alias("b"), F.col("size").alias("size_b"), F.col("i").alias("j"), "first")
-    earlier = shared.select("token", F.col("at").alias("a"), F.col("size").alias("size_a"), "i").where("at > first")
-    room = F.least(F.col("size_a") - F.col("i"), F.col("size_b") - F.col("j"))
-    enough = (room * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent) & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-    others = later.join(earlier, "token").where((F.col("a") < F.col("b")) & enough).select("a", "b").distinct()
-    matched = settled.union(matching(others))
+    settled = stored(matching(room(shared.where("at > first.at").select(F.col("first").alias("a"), known.alias("b")))), "settled-lines")
+    later = shared.join(settled, "at", "left_anti").select("token", known.alias("b"))
+    earlier = shared.where("at > first.at").select("token", known.alias("a"))
+    matched = settled.union(matching(room(later.join(earlier, "token").where("a.at < b.at"))))
 
     # The lines of a matched set all go, of any other set all but the first.
     gone = classes.drop("tokens").join(matched.withColumn("gone", F.lit(True)), "at", "left").where("gone or copies > 1")
     gone = gone.select(*key, F.col("at").alias("first"), "gone")
-    every = docs.mapInArrow(_lines(shingle_words, percent, rarity, "none"), LINES).drop("size", "tokens")
-    repeats = stored(join_keys(every, stored(gone, "gone-lines"), key, "inner").where((place > F.col("first")) | F.col("gone")), "repeated-lines")
+    repeats = stored(join_keys(every.drop("counts"), stored(gone, "gone-lines"), key, "inner").where((place > F.col("first")) | F.col("gone")), "repeated-lines")
     return repeats.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

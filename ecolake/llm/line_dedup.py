@@ -77,6 +77,19 @@ def _lines(k: int):
     return run
 
 
+def _sorted_in_lines(values: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Sort the values of each line; ``line`` is ascending."""
+    # One number of the line and the value's upper bits sorts much faster than
+    # both do; lower bits hardly ever decide.
+    bits = np.uint64(int(line[-1]).bit_length())
+    if not bits:
+        return np.sort(values)
+    done = values[np.argsort((line.astype(np.uint64) << (np.uint64(64) - bits)) | (values >> bits))]
+    if ((done[1:] < done[:-1]) & (line[1:] == line[:-1])).any():
+        done = values[np.lexsort((values, line))]
+    return done
+
+
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BINS, np.int64)
     for batch in batches:
@@ -116,8 +129,7 @@ def _rarest_first(k: int, percent: int, rarity):
                 # sorts by rarity; no two tokens become one.
                 values = (order[_bins(found)] << np.uint64(48)) | (found & np.uint64((1 << 48) - 1))
                 line = np.repeat(np.arange(len(used), dtype=np.int32), np.diff(places)[used])
-                by = np.lexsort((values, line))
-                values = values[by]
+                values = _sorted_in_lines(values, line)
                 new = np.ones(len(values), bool)
                 new[1:] = (values[1:] != values[:-1]) | (line[1:] != line[:-1])
                 values, size = values[new], np.bincount(line[new])
@@ -166,13 +178,13 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     key = ["set_a", "set_b"]
     lines = docs.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS)
     place = F.struct("doc_id", "line")
-    classes = stored(lines.groupBy(*key).agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies")), "line-classes")
+    classes = stored(lines.groupBy(*key).agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies")), "line-classes", hashes=True)
 
     tokens = classes.select("at", "size", F.posexplode("tokens").alias("i", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1").select("token")
     shared = stored(tokens.join(shared.hint("shuffle_hash"), "token"), "shared-tokens")
     known = F.struct("at", "size", "i")
-    shared = shared.join(shared.groupBy("token").agg(F.min(known).alias("first")), "token")
+    shared = stored(shared.join(shared.groupBy("token").agg(F.min(known).alias("first")), "token"), "first-lines")
 
     def room(pairs: DataFrame) -> DataFrame:
         """Pairs (``a``, ``b``) of lines that can still match, given their first common token."""
@@ -186,7 +198,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         pairs = stored(pairs, "line-pairs")
         wanted = pairs.select("a.*").union(pairs.select("b.*")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
         texts = join_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "inner").select("doc_id", "text", "lines")
-        sets = stored(texts.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS).select(place.alias("at"), "tokens"), "line-sets")
+        sets = stored(texts.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS).select(place.alias("at"), "tokens"), "line-sets", hashes=True)
         pairs = pairs.join(sets.select(F.col("at").alias("b"), F.col("tokens").alias("tokens_b")), "b")
         pairs = pairs.join(sets.select(F.col("at").alias("a"), F.col("tokens").alias("tokens_a")), "a")
         common = F.size(F.array_intersect("tokens_a", "tokens_b"))
@@ -216,8 +228,9 @@ def without_repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int
     gone = stored(repeated_lines(docs, shingle_words, percent).select(F.col("doc_id").alias("repeats_in"), F.col("lines").alias("repeats")), "repeats")
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "removed_lines"]).alias("row"), F.col("doc_id").cast("long").alias("repeats_in"))
     rows = join_keys(rows, gone, "repeats_in", "left")
-    lines = F.split("row.text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("repeats", i))
-    text = F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    # In steps, so that each text is split once.
+    rows = rows.withColumn("lines", F.when(F.col("repeats").isNotNull(), F.split("row.text", "\n", -1)))
+    rows = rows.withColumn("kept", F.filter("lines", lambda _, i: ~F.array_contains("repeats", i)))
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join("kept", "\n"))
     others = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
-    return rows.select(*others, F.when(F.col("repeats").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("removed_lines"))
+    return rows.select(*others, F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("removed_lines"))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from ecolake.settings import work_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder as Parquet and return it as read back."""
+def stored(df: DataFrame, name: str, hashes: bool = False) -> DataFrame:
+    """Write ``df`` to a new folder as Parquet and return it as read back.
+
+    ``hashes``: most values are different hashes, so no dictionary is tried.
+    """
     spark = df.sparkSession
     path = f"{work_root(spark)}/ecolake/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

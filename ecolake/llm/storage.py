@@ -22,10 +22,19 @@ def stored(df: DataFrame, name: str, hashes: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/ecolake/llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    # Nothing reads the shuffled rows again once the table is written.
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Removes the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Rows of keys and short lists that fit in every executor many times over.
 BROADCAST_ROWS = 1_000_000
 

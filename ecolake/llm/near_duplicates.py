@@ -22,6 +22,10 @@ LEAST_PREFIX = 3
 # Rows that each row is compared with in an order, besides the first row of
 # every prefix it shares.
 NEIGHBOURS = 4
+# Rows and shingles of a longer run that are compared at once, about: bounds a
+# Python worker's memory.
+BLOCK_ROWS = 2048
+BLOCK_SHINGLES = 2_000_000
 
 
 def _sets(data: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +124,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
 
 
+def _linked_in_block(percent: int):
+    """Links that join all similar rows of a block which are in different groups so far."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, group = (block.column(c).to_numpy().copy() for c in ("first_id", "component"))
+        sets = block.column("shingles").combine_chunks()
+        size = sets.value_lengths().to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(ids)), size)
+        _, token, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # A shingle of one row is common to no pair.
+        row, token = row[times[token] > 1], token[times[token] > 1]
+        bounds = np.searchsorted(row, np.arange(len(ids) + 1))
+        # The row most like all others first: if it joins them, little is left.
+        order = np.argsort(-np.bincount(row, times[token], len(ids)) / size, kind="stable")
+        has, pairs = np.zeros(len(times), bool), []
+        for i in order:
+            # Whoever is outside the first row's group meets the rows inside.
+            if i != order[0] and group[i] == group[order[0]]:
+                continue
+            other = (group != group[i]) & (size * 100 >= size[i] * percent) & (size[i] * 100 >= size * percent)
+            if not other.any():
+                continue
+            own = token[bounds[i] : bounds[i + 1]]
+            has[own] = True
+            before = np.concatenate([[0], np.cumsum(has[token], dtype=np.int64)])[bounds]
+            has[own] = False
+            common = np.diff(before)
+            linked = np.flatnonzero(other & (common * 100 >= (size + size[i] - common) * percent))
+            if len(linked):
+                pairs.append(np.stack([np.full(len(linked), ids[i]), ids[linked]]))
+                group[np.isin(group, group[linked])] = group[i]
+        found = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
+        return pa.table({"a": found[0], "b": found[1]})
+
+    return run
+
+
+def _links_in_runs(runs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between rows of equal prefix that are still in different groups.
+
+    Compares all such rows of a run, block against block.
+    """
+    run = ["o", "prefix"]
+    rows = runs.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed = rows.groupBy(*run).agg(blocks.alias("blocks"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    rows = join_keys(rows, stored(mixed.select(*run, "blocks"), "mixed-runs"), run, "inner")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("own <> other or blocks = 1")
+    rows = rows.select(*run, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "first_id", "component")
+    rows = rows.join(sets.withColumnRenamed("doc_id", "first_id"), "first_id")
+    return rows.groupBy(*run, "i", "j").applyInArrow(_linked_in_block(percent), "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles are similar.
 
@@ -133,11 +191,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     Documents with equal sets are handled as one.  The others are sorted by
     each of ``ORDERS`` MinHash signatures; rows next to each other that share a
     prefix are candidates.  Where many documents share a short prefix, the
-    nearest rows are those that share a longer one, so the depth follows the
-    density and the work per document stays the same.  Every accepted link is
-    confirmed on the full sets.  First each document is held against its most
-    frequent candidate; then only candidates that still lie in different
-    groups are.
+    nearest rows are those that share a longer one, so most groups form at the
+    same work per document.  Every accepted link is confirmed on the full sets.
+    First each document is held against its most frequent candidate; then only
+    candidates that still lie in different groups are.  Last, in runs of equal
+    prefix with more rows than neighbours, all rows that are still in different
+    groups are compared.  This costs the square of a run's rows only where many
+    documents are alike but not similar enough to be linked.
 
     Null and empty texts have no shingle and form groups of their own.  Rows
     with a null ``doc_id`` are returned with a null group and not kept.  Rows
@@ -157,7 +217,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     candidates = sorted_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_prefix_neighbours, "a long, b long")
     candidates = stored(candidates.groupBy("a", "b").agg(F.count("*").alias("orders")), "candidates")
 
-    involved = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    # Runs in which not all rows are neighbours.
+    prefixes = classes.select("first_id", "n_shingles", "signature", order).select(
+        "o", F.shiftright(F.get("signature", F.col("o") * 2), 16 * (4 - LEAST_PREFIX)).alias("prefix"), "first_id", "n_shingles"
+    )
+    long = stored(prefixes.groupBy("o", "prefix").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1).select("o", "prefix"), "long-runs")
+    runs = stored(join_keys(prefixes, long, ["o", "prefix"], "inner"), "run-rows")
+
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(runs.select("first_id"))
+    involved = stored(involved.distinct(), "involved")
     sets = stored(join_keys(docs, involved, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", -F.col("a"))).alias("a")).select("a", "b")
     links = stored(_confirmed(best, sets, percent), "confirmed")
@@ -168,8 +236,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
         .join(best, ["a", "b"], "left_anti")
     )
-    links = links.union(_confirmed(left, sets, percent))
-    groups = components(links)
+    links = stored(links.union(_confirmed(left, sets, percent)), "confirmed")
+    groups = stored(components(links), "document-groups")
+    more = stored(_links_in_runs(runs, groups, sets, percent), "run-links")
+    if not more.isEmpty():
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     found = (
         signed.drop("signature").join(classes.drop("signature"), ["set_a", "set_b", "n_shingles"], "left")

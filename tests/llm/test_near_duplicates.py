@@ -50,6 +50,20 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows, k)
 
 
+def test_edits_that_only_resemble_their_original_join_it(spark):
+    rng = random.Random(7)
+    # Made-up texts: 0.82 similar to the original, 0.68 to each other.
+    original = [f"w{i}" for i in range(204)]
+    rows = [(500, " ".join(original))]
+    for i in range(1000):
+        edit = list(original)
+        for place in range(rng.randrange(10, 40), 204, 50)[:4]:
+            edit[place + rng.randrange(-5, 6)] = f"new{rng.random()}"
+        rows.append((i + (i >= 500), " ".join(edit)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 1001 and {r.component_id for r in got} == {0}
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
     got = sorted(map(tuple, near_duplicate_groups(docs).collect()), key=str)

@@ -1,42 +1,22 @@
-"""Near-duplicate embeddings, found next to each other in random orders."""
+"""Near-duplicate embeddings, found by comparing all vectors of a label."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecolake.llm.components import components
-from ecolake.llm.numbering import numbered
 from ecolake.llm.storage import stored
 
-# Random orders.  Vectors at cosine 0.93 agree in each sign with probability
-# 0.88, and come within the window if they share about log2(n / WINDOW) signs.
-PASSES = 12
-SIGNS = 48
-# Vectors after it that each one is compared with in an order.
+# Vectors of a block, at least; blocks of a large label grow up to a multiple of
+# this, so that each vector is sent to fewer of them.
 WINDOW = 1024
-
-
-def _codes(passes: int):
-    """The signs of random projections, as one sortable number per pass."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        powers = (1 << np.arange(SIGNS, dtype=np.int64))[::-1]
-        for batch in batches:
-            vectors, codes = batch.column(1).to_pylist(), []
-            for v in vectors:
-                if len(v) not in planes:
-                    planes[len(v)] = np.random.RandomState(len(v)).standard_normal((passes * SIGNS, len(v)))
-                codes.append(((planes[len(v)] @ np.array(v)).reshape(passes, SIGNS) > 0) @ powers)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.list_(pa.int64()))], names=["id", "codes"])
-
-    return run
+LARGEST = 8
+BLOCKS = 32
+# Rows of a block compared at once: bounds a Python worker's memory.
+ROWS = 512
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -46,28 +26,44 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _similar(a: pd.DataFrame, b: pd.DataFrame, cosine: float) -> np.ndarray:
-    """Which rows of ``a`` and ``b`` are linked, as a matrix."""
-    out = np.zeros((len(a), len(b)), bool)
-    places_a, places_b = (x.groupby(["label", "size"]).indices for x in (a, b))
-    for kind in places_a.keys() & places_b.keys():
-        i, j = places_a[kind], places_b[kind]
-        out[np.ix_(i, j)] = _unit(a["embedding"].iloc[i]) @ _unit(b["embedding"].iloc[j]).T >= cosine
-    return out
+def _links(cosine: float):
+    """Links between two blocks, or within one: how many each vector has, and the smallest id it reaches by them."""
 
+    def run(pair: pd.DataFrame) -> pd.DataFrame:
+        i, j = pair["i"].iloc[0], pair["j"].iloc[0]
+        x, ids, own, copies = _unit(pair["embedding"]), *(pair[c].to_numpy() for c in ("id", "own", "copies"))
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        group, n = ids.copy(), np.zeros(len(ids), np.int64)
+        for at in range(0, len(left), ROWS):
+            part = left[at : at + ROWS]
+            linked = x[part] @ x[right].T >= cosine
+            if i == j:
+                linked[np.arange(len(part)), at + np.arange(len(part))] = False
+            some = linked.any(axis=1)
+            part, linked = part[some], linked[some]
+            n[part] += linked @ copies[right]
+            if i != j:
+                n[right] += copies[part] @ linked
+            for row, near in zip(part, linked):
+                joined = group[right[near]]
+                if (joined != group[row]).any():
+                    joined = np.append(joined, group[row])
+                    group[np.isin(group, joined)] = joined.min()
+        return pd.DataFrame({"id": ids, "least": group, "n": n})[n > 0]
+
+    return run
 
-def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+
+def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93, window: int = WINDOW) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``.
 
     Returns one row per row of ``embeddings``: ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (smallest ``vec_id`` reachable
     by links) and ``kept`` (whether that is the vector itself).
 
-    Equal vectors are handled as one.  In every pass the others are sorted by
-    label and a number made of the signs of random projections, and each is
-    compared with the ``window`` vectors after it; the groups of all passes are
-    united.  Then the links of each vector within its group are counted in
-    full, block against block, so groups larger than a window lose none.
+    Equal vectors are handled as one.  All others of a label are compared, in
+    blocks of at least about ``window`` vectors, block against block, so no
+    link is missed; the work grows with the square of a label's vectors.
 
     Vectors that are null, zero, or hold null or non-finite components, and
     those with a null label or ``vec_id``, link with nothing; vectors of
@@ -84,49 +80,15 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93, passes:
     one = equal.groupBy("id").agg(F.min(F.struct("label", "embedding", "copies")).alias("v"))
     vectors = stored(one.select("id", "v.*", F.size("v.embedding").alias("size")), "vectors")
 
-    codes = vectors.select("id", "embedding").mapInArrow(_codes(passes), "id long, codes array<long>")
-    orders = vectors.select("id", "label", "size").join(codes, "id").select(F.posexplode("codes").alias("pass", "code"), "label", "size", "id")
-    placed = numbered(orders, "pass", "label", "size", "code", "id", name="place")
-    block = F.floor(F.col("place") / window)
-    copies = placed.select("id", "pass", "place", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
-    copies = copies.join(vectors.select("id", "label", "size", "embedding"), "id")
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        place = block["place"].to_numpy()
-        own = place < (block["block"].iloc[0] + 1) * window
-        base = block[own]
-        linked = _similar(base, block, cosine) & (np.abs(place[own][:, None] - place[None, :]) <= window)
-        ids = block["id"].to_numpy()
-        group, before = ids.copy(), None
-        while before is None or (group != before).any():
-            before = group.copy()
-            least = np.where(linked, group[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-            group[own] = np.minimum(group[own], least)
-            others = np.where(linked, group[own][:, None], np.iinfo(np.int64).max).min(axis=0, initial=np.iinfo(np.int64).max)
-            group = np.minimum(group, others)
-        return pd.DataFrame({"a": group, "b": ids})[group != ids]
-
-    links = copies.groupBy("block").applyInPandas(compare, "a long, b long").distinct()
-    groups = stored(components(links), "vector-groups")
-
-    # Count links within each group, in blocks of up to about a window.
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / window).cast("int").alias("blocks"))
-    members = vectors.join(groups, F.col("id") == F.col("node")).join(blocks, "component")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "label", "size", "copies", "embedding")
-
-    def count(pair: pd.DataFrame) -> pd.DataFrame:
-        i, j = pair["i"].iloc[0], pair["j"].iloc[0]
-        a, b = pair[pair["own"] == i], pair[pair["own"] == j]
-        linked = _similar(a, b, cosine)
-        found = pd.DataFrame({"id": a["id"], "n": linked @ b["copies"].to_numpy() - (a["copies"].to_numpy() * linked.diagonal() if i == j else 0)})
-        if i == j:
-            return found
-        return pd.concat([found, pd.DataFrame({"id": b["id"], "n": linked.T @ a["copies"].to_numpy()})])
-
-    counted = members.groupBy("component", "i", "j").applyInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    kind = ["label", "size"]
+    rows_each = F.greatest(F.lit(window), F.least(F.lit(window * LARGEST), F.count("*") / BLOCKS))
+    blocks = vectors.groupBy(*kind).agg(F.ceil(F.count("*") / rows_each).cast("int").alias("blocks"))
+    members = vectors.join(blocks, kind).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select(*kind, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "copies", "embedding")
+    links = stored(members.groupBy(*kind, "i", "j").applyInPandas(_links(cosine), "id long, least long, n long"), "vector-links")
+    groups = stored(components(links.select(F.col("least").alias("a"), F.col("id").alias("b"))), "vector-groups")
+    counted = links.groupBy("id").agg(F.sum("n").alias("n"))
     classes = vectors.select("label", "embedding", "id", "copies").join(groups, F.col("id") == F.col("node"), "left").join(counted, "id", "left")
     found = rows.join(classes.withColumn("usable", F.lit(True)), ["usable", "label", "embedding"], "left")
     found = found.withColumn("component_id", F.coalesce("component", "id", "vec_id"))

@@ -77,6 +77,16 @@ def test_vectors_equal_brute_force(spark):
     assert got == {i: (linked[i].sum() - 1, group[i]) for i in range(len(rows))} | {r[0]: (0, r[0]) for r in odd}
 
 
+def test_pairs_among_vectors_of_similar_direction(spark):
+    rng = np.random.default_rng(2)
+    near = lambda v, c: c * v + np.sqrt(1 - c * c) * (lambda r: r / np.linalg.norm(r, axis=1)[:, None])((r := rng.standard_normal(v.shape)) - (r * v).sum(1)[:, None] * v)
+    vectors = near(np.repeat(np.eye(1, 128), 1500, axis=0), 0.89)
+    x = np.concatenate([vectors, near(vectors[:300], 0.94)])
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, window=16).collect()}
+    assert got == dict(enumerate((x @ x.T >= 0.93).sum(axis=1) - 1)) and sum(got.values()) >= 600
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17])
 def test_packed_ids_unpack_from_any_place(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype(np.uint32)

@@ -16,8 +16,16 @@ from ecolake.llm.permutation import feistel, permuted, secret
 EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?!\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Ten digits in groups, French pairs of digits, or any number with its country code.
+PHONE = (
+    r"(?<![\d+])(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0[1-9](?:[ .-]\d\d){4}"
+    r"|\+[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12})(?!\d)"
+)
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# A run of numbers up to the next date or phone number; a card may be part of it.
+CARD = rf"(?<!\d)\d(?:(?:[ -](?!{DATE}|{PHONE}))?\d){{12,}}(?!\d)"
+# How cards are written, the most common way first.
+CARD_FORMS = [r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}", r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}"]
 FOUND = "|".join([EMAIL, ADDRESS, DATE, PHONE, CARD])
 
 FIRST_DAY, DAYS = "1900-01-01", 73_049  # to the end of 2099
@@ -51,12 +59,27 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return (F.length(digits) <= 19) & (_check_sum(digits) % 10 == 0)
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last makes the sum right again."""
     digits = _digits(value)
     body = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}:card")
     last = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.when(_check_sum(digits) % 10 == 0, _refilled(value, F.concat(body, last.cast("string")))).otherwise(value)
+    return _refilled(value, F.concat(body, last.cast("string")))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """The cards in a run of numbers, or else the run if it is one as a whole."""
+    # A card next to other numbers must start like one, as their sum is often right too.
+    starts = r"(?<!\d)(?=[3-6]|2[2-7])"
+    inside = [F.regexp_extract_all(value, F.lit(f"{starts}(?=({form})(?!\\d))"), F.lit(1)) for form in CARD_FORMS]
+    cards = F.filter(F.concat(*inside), _is_card)
+    replaced = F.aggregate(cards, value, lambda done, card: F.replace(done, card, _card(card, key)))
+    return F.when(F.size(cards) > 0, replaced).when(_is_card(value), _card(value, key)).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -79,10 +102,11 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The last ten digits are permuted; a country code stays."""
+    """All digits are permuted but those of a country code."""
     digits = _digits(value)
-    code = F.length(digits) - 10
-    return _refilled(value, F.concat(F.substring(digits, F.lit(1), code), _permuted_digits(F.substring(digits, code + 1, F.lit(10)), f"{key}:phone")))
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
+    rest = F.substring(digits, F.length(code) + 1, F.lit(18))
+    return _refilled(value, F.concat(code, _permuted_digits(rest, f"{key}:phone")))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -97,8 +121,8 @@ def pseudonymised(text: Column, key: str) -> Column:
     """Replace all personal values of a text; all else stays as it is.
 
     Covers e-mail addresses, IPv4 addresses, dates, phone numbers of ten digits
-    with separators, and card numbers (13 to 19 digits) whose check digit is
-    right.  ``key`` must be kept secret; the same key gives the same pseudonyms.
+    with separators or with a country code, and card numbers (13 to 19 digits)
+    whose check digit is right, also next to other numbers.  ``key`` must be kept secret; the same key gives the same pseudonyms.
     Null stays null.
     """
 
@@ -108,7 +132,7 @@ def pseudonymised(text: Column, key: str) -> Column:
             .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
             .when(value.rlike(f"^{DATE}$"), _date(value, key))
             .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
-            .otherwise(_card(value, key))
+            .otherwise(_cards(value, key))
         )
 
     between = F.split(text, FOUND, -1)

@@ -48,6 +48,22 @@ def test_pseudonyms(spark):
     assert got[14] == f"x {got[0]}!! {got[0]}"
 
 
+def test_cards_next_to_numbers_and_phone_formats(spark):
+    # Made-up personal values.
+    card, date = "4539 1488 0343 6467", "2024-05-06"
+    around = ["{} 12/27", "{} 123", "12 {}", "12345678 {}", "{} 12 {}", "{}"]
+    phones = ["555 123 4567", "+33 6 12 34 56 78", "+49 30 1234567", "06 12 34 56 78", "+33612345678"]
+    texts = [a.replace("{}", card) for a in around] + phones + [f"{card} {date}", date]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = [r[0] for r in rows.select(pseudonyms.pseudonymised(F.col("text"), "secret")).collect()]
+    new = got[5]
+    assert new != card and got[:6] == [a.replace("{}", new) for a in around]
+    for old, phone in zip(phones, got[6:11]):
+        assert phone != old and re.sub(r"\d", "9", phone) == re.sub(r"\d", "9", old)
+        assert old[0] != "+" or phone[:3] == old[:3]
+    assert got[7].replace(" ", "") == got[10] and got[11] == f"{new} {got[12]}" and got[12] != date
+
+
 def test_quality_learns_and_scores_odd_texts(spark):
     good, bad = "The cat sat on the mat, and so on.", "Buy!!! now*** $$$ cheap### pills&&&"
     rows = [(i, f"{good if i % 3 else bad} {i}", int(i % 3 > 0)) for i in range(400)]

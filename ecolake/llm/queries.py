@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ecolake.llm import bpe, embedding_dedup, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files
 from ecolake.llm.numbering import numbered
-from ecolake.llm.storage import stored
+from ecolake.llm.storage import join_keys, stored
 from ecolake.settings import work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -102,7 +102,6 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 # and short documents and the sources of a language count the same.
 LANGUAGE_WEIGHTS = {(form, "en"): 3.0 for form in ("long", "short")}
 LONG_CHARS = 4_000
-BYTES_PER_TOKEN = 4
 
 
 def mixture_levels(docs: DataFrame) -> DataFrame:
@@ -110,8 +109,13 @@ def mixture_levels(docs: DataFrame) -> DataFrame:
     return docs.withColumn("form", F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short"))
 
 
-def estimated_tokens() -> F.Column:
-    return F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN)
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """Add ``tokens``, the number of token ids of each text."""
+    # Numbered, as a doc_id may be null or repeat; stored, so the numbers stay.
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")), "numbered-documents")
+    ids = bpe.encode(rows.select(F.col("place").alias("doc_id"), "row.text"), tokenizer_path())
+    counts = stored(ids.select(F.col("doc_id").alias("place"), F.size("ids").cast("long").alias("tokens")), "token-counts")
+    return join_keys(rows, counts, "place", "inner").select("row.*", "tokens")
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +123,8 @@ def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Scarce sources repeat up to four times.
     """
-    docs = mixture_levels(table(spark, sf_dir, "documents")).select("doc_id", "form", "lang", "source", estimated_tokens().alias("tokens"))
+    docs = mixture_levels(table(spark, sf_dir, "documents")).select("doc_id", "form", "lang", "source", "text")
+    docs = stored(with_tokens(docs).drop("text"), "document-tokens")
     return mixture.mixed(docs, ["form", "lang", "source"], LANGUAGE_WEIGHTS, 0.5, F.col("tokens"), epochs=4, seed=10)
 
 

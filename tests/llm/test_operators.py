@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecolake.llm import embedding_dedup, fingerprints, line_dedup, mixture, pseudonyms, quality, sharding, token_files
+from ecolake.llm import embedding_dedup, fingerprints, line_dedup, mixture, pseudonyms, quality, queries, sharding, token_files
 from ecolake.llm.bpe import tokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -137,6 +137,15 @@ def test_shortages_go_to_siblings_first():
     assert mixture.budgets(sizes, {("a",): 9.0}, 150) == {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 40}
 
 
+def test_mixture_counts_tokens_not_bytes(spark, scratch):
+    texts = {"digits": "1234567890 " * 5, "words": "information " * 5}
+    size = {k: len(tokenizer(TOKENIZER).encode(t, add_special_tokens=False).ids) for k, t in texts.items()}
+    rows = [(i, texts[k], "en", k) for i, k in enumerate(["digits"] * 200 + ["words"] * 2000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r["source"]: r["count"] * size[r["source"]] for r in queries.document_mixture(spark, scratch).groupBy("source").count().collect()}
+    assert abs(got["digits"] - got["words"]) <= max(size.values())
+
+
 def test_mixture(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rare").when(F.col("id") % 10 > 1, "common").alias("source"), F.lit("x").alias("epoch"))
     got = mixture.mixed(docs, ["source"], {}, 0.5, F.lit(2), epochs=3, seed=1)

@@ -32,16 +32,16 @@ def _line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, bounds)
 
 
-def _line_tokens(data: np.ndarray, starts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _line_tokens(data: np.ndarray, starts: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed ``k``-word shingles of every line, and their bounds.
 
-    Lines with fewer words have none.
+    Lines with fewer than ``least`` words have none.
     """
     words, at = word_hashes(data, starts)
     counts = np.diff(at)
     found, places = shingles(words, at, k)
-    long = np.repeat(counts >= k, np.diff(places))
-    return found[long], np.concatenate([[0], np.cumsum(np.where(counts >= k, np.diff(places), 0))])
+    long = np.repeat(counts >= least, np.diff(places))
+    return found[long], np.concatenate([[0], np.cumsum(np.where(counts >= least, np.diff(places), 0))])
 
 
 def _sets(found: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +54,7 @@ def _bins(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(48)).astype(np.int64)
 
 
-def _lines(k: int):
+def _lines(k: int, least: int):
     """Rows of ``LINES``: all lines with tokens, then how many tokens fall in each bin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def _lines(k: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for lo, _, data, bounds in text_slices(batch.column(1)):
                 starts, first = _line_bounds(data, bounds)
-                found, places = _line_tokens(data, starts, k)
+                found, places = _line_tokens(data, starts, k, least)
                 used = np.flatnonzero(np.diff(places))
                 if not len(used):
                     continue
@@ -98,7 +98,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
 
 
-def _rarest_first(k: int, percent: int, rarity):
+def _rarest_first(k: int, least: int, percent: int, rarity):
     """Rows of ``LINE_TOKENS``: lines and their distinct tokens, the rarest first.
 
     Of all lines, only those tokens of which a similar line must share one; if
@@ -121,7 +121,7 @@ def _rarest_first(k: int, percent: int, rarity):
                     sizes = np.diff(starts)
                     data = data[np.repeat(np.isin(np.arange(len(sizes)), lines), sizes)]
                     starts = np.concatenate([[0], np.cumsum(sizes[lines])])
-                found, places = _line_tokens(data, starts, k)
+                found, places = _line_tokens(data, starts, k, least)
                 used = np.flatnonzero(np.diff(places))
                 if not len(used):
                     continue
@@ -149,14 +149,15 @@ def _batch(schema: str, columns: list[pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
 
-def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80, short_lines: bool = False) -> DataFrame:
     """Lines that an earlier line matches: (``doc_id``, ``lines``), numbered from 0.
 
     A line's tokens are its distinct ``shingle_words``-word shingles, A-Z
     lower-cased; two lines match if the Jaccard similarity of these sets is at
     least ``percent`` / 100.  Earlier means a smaller ``doc_id``, or a smaller
-    number in the same document.  Lines with fewer words never match.  Texts
-    with a null ``doc_id`` are left out.
+    number in the same document.  Lines with fewer words match those of equal
+    words if ``short_lines`` is set, and never otherwise, as they often coincide
+    in clean prose.  Texts with a null ``doc_id`` are left out.
 
     The join is exact.  Lines of equal sets are first taken as one.  Two sets
     can only be similar if the rarest tokens of each, a short prefix, have one
@@ -168,7 +169,8 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     context = docs.sparkSession.sparkContext
-    every = stored(docs.mapInArrow(_lines(shingle_words), LINES), "lines")
+    least = 1 if short_lines else shingle_words
+    every = stored(docs.mapInArrow(_lines(shingle_words, least), LINES), "lines")
     # Added up in two steps, each task holding one table.
     total = every.where("line is null").select("counts").repartition(16).mapInArrow(_add, "counts binary").coalesce(1).mapInArrow(_add, "counts binary").first()
     rank = np.empty(BINS, np.uint64)
@@ -176,7 +178,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     rarity = context.broadcast(rank)
 
     key = ["set_a", "set_b"]
-    lines = docs.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS)
+    lines = docs.mapInArrow(_rarest_first(shingle_words, least, percent, rarity), LINE_TOKENS)
     place = F.struct("doc_id", "line")
     classes = stored(lines.groupBy(*key).agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.count("*").alias("copies")), "line-classes", hashes=True)
 
@@ -198,7 +200,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         pairs = stored(pairs, "line-pairs")
         wanted = pairs.select("a.*").union(pairs.select("b.*")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
         texts = join_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "inner").select("doc_id", "text", "lines")
-        sets = stored(texts.mapInArrow(_rarest_first(shingle_words, percent, rarity), LINE_TOKENS).select(place.alias("at"), "tokens"), "line-sets", hashes=True)
+        sets = stored(texts.mapInArrow(_rarest_first(shingle_words, least, percent, rarity), LINE_TOKENS).select(place.alias("at"), "tokens"), "line-sets", hashes=True)
         pairs = pairs.join(sets.select(F.col("at").alias("b"), F.col("tokens").alias("tokens_b")), "b")
         pairs = pairs.join(sets.select(F.col("at").alias("a"), F.col("tokens").alias("tokens_a")), "a")
         common = F.size(F.array_intersect("tokens_a", "tokens_b"))
@@ -217,7 +219,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     return repeats.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def without_repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int = 80, short_lines: bool = False) -> DataFrame:
     """Remove from every text the lines that an earlier line matches.
 
     See ``repeated_lines`` for what matches.  Keeps all rows and columns and
@@ -225,7 +227,7 @@ def without_repeated_lines(docs: DataFrame, shingle_words: int = 5, percent: int
     empty text or a null ``doc_id``); a text may end up empty.  Rows that
     repeat a ``doc_id`` lose the lines that either of them repeats.
     """
-    gone = stored(repeated_lines(docs, shingle_words, percent).select(F.col("doc_id").alias("repeats_in"), F.col("lines").alias("repeats")), "repeats")
+    gone = stored(repeated_lines(docs, shingle_words, percent, short_lines).select(F.col("doc_id").alias("repeats_in"), F.col("lines").alias("repeats")), "repeats")
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "removed_lines"]).alias("row"), F.col("doc_id").cast("long").alias("repeats_in"))
     rows = join_keys(rows, gone, "repeats_in", "left")
     # In steps, so that each text is split once.

@@ -25,6 +25,12 @@ def test_later_lines_go(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_on_request(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nOne."), (2, "Two.\nall rights  reserved.\n\nrights reserved.")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, short_lines=True).collect()}
+    assert got == {1: "All rights reserved.\n\nOne.", 2: "Two.\n\nrights reserved."}
+
+
 def test_fingerprints(spark):
     texts = [LINE, LINE.upper(), LINE.replace("word3 ", "new "), None, "", "none of these"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")

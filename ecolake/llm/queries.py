@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolake.llm import bpe, embedding_dedup, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files
+from ecolake.llm import bpe, collocations, embedding_dedup, exact_duplicates, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files
 from ecolake.llm.numbering import numbered
 from ecolake.llm.storage import join_keys, stored
 from ecolake.settings import work_root
@@ -164,3 +164,14 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def strongest_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of every language."""
+    return collocations.collocations(table(spark, sf_dir, "documents").select("text", "lang"))
+
+
+def identical_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document stays of each group of identical texts."""
+    groups = exact_duplicates.exact_duplicates(table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

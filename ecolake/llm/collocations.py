@@ -18,7 +18,7 @@ RANKED = 1 << 18
 # Ranks on each side of a tile, and pairs that a task gathers before it counts
 # them. Tiles with so many of them are counted by direct address.
 TILE_BITS = 10
-BUFFER = 1 << 22
+BUFFER = 1 << 21
 DENSE = 1 << 16
 # Bits of the table of frequent phrases that every task has: about so many for
 # each phrase, between these powers of two.  A longer table only saves counting.
@@ -63,7 +63,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
             found.append(pa.table([pa.array(keys.view(np.int64)), langs.take(pa.array(lo + text[first])), words, pa.array(n)], names=["key", "lang", "word", "n"]))
             size += len(keys)
-            if size > BUFFER // 4:
+            if size > BUFFER // 2:
                 yield from _summed(found)
                 found, size = [], 0
     if found:
@@ -117,31 +117,31 @@ class _Ranks:
         return np.where(self.sorted[at] == keys, self.rank[at], -1)
 
 
-def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count equal pairs of ranks: (left, right, number).
+def tile_counts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count equal pairs of ranks, given as left << 32 | right: (left, right, number).
 
     Ranks are cut into tiles of ``TILE_BITS``.  As frequent words have low
     ranks, few tiles hold most pairs; these are counted by direct address.  All
     other tiles are counted together as a sorted list of coordinates.
     """
-    side = np.int64(RANKED >> TILE_BITS)
-    tile = ((left >> TILE_BITS) * side + (right >> TILE_BITS)).astype(np.int32)
+    side, mask, found = RANKED >> TILE_BITS, (1 << TILE_BITS) - 1, []
+    tile = ((pairs >> (32 + TILE_BITS)) * side + ((pairs & 0xFFFFFFFF) >> TILE_BITS)).astype(np.int32)
     sizes = np.bincount(tile, minlength=1)
     dense = np.flatnonzero(sizes >= DENSE)
-    mask, found = (1 << TILE_BITS) - 1, []
-    is_dense = np.zeros(len(sizes), bool)
-    is_dense[dense] = True
-    rest = ~is_dense[tile]
-    inner = (((left & mask) << TILE_BITS) | (right & mask)).astype(np.int32)
+    number = np.zeros(len(sizes), np.uint16)
+    number[dense] = np.arange(1, len(dense) + 1)
+    number = number[tile]
+    del tile
     if len(dense):
-        own, places = tile[~rest], inner[~rest]
-        order = np.argsort(np.searchsorted(dense, own).astype(np.uint16), kind="stable")
-        for t, part in zip(dense, np.split(places[order], np.cumsum(sizes[dense])[:-1])):
+        own = pairs[number > 0]
+        own = own[np.argsort(number[number > 0], kind="stable")]
+        own = (((own >> 32) & mask) << TILE_BITS | (own & mask)).astype(np.int32)
+        for t, part in zip(dense, np.split(own, np.cumsum(sizes[dense])[:-1])):
             n = np.bincount(part, minlength=1 << 2 * TILE_BITS)
             used = np.flatnonzero(n)
             found.append((((t // side) << TILE_BITS) + (used >> TILE_BITS), ((t % side) << TILE_BITS) + (used & mask), n[used]))
-    codes, n = np.unique((left[rest] << 32) | right[rest], return_counts=True)
-    found.append((codes >> 32, codes & 0xFFFFFFFF, n))
+    pairs, n = np.unique(pairs[number == 0], return_counts=True)
+    found.append((pairs >> 32, pairs & 0xFFFFFFFF, n))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -151,13 +151,10 @@ def _phrases(levels: list):
     Only phrases of which both parts without an outer word may be frequent.
     """
 
-    def count(left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBatch]:
-        heads, tails = levels[-1].value, levels[0].value
-        a, b = heads.of(left), tails.of(right)
-        known = (a >= 0) & (b >= 0)
-        a, b, n = tile_counts(a[known], b[known])
-        yield _pairs(heads.keys[a], tails.keys[b], n)
-        left, right = left[~known], right[~known]
+    def counted(ranked: list, others: list) -> Iterator[pa.RecordBatch]:
+        a, b, n = tile_counts(np.concatenate(ranked))
+        yield _pairs(levels[-1].value.keys[a], levels[0].value.keys[b], n)
+        left, right = np.concatenate(others, axis=1)
         if len(left):
             order = np.lexsort((right, left))
             left, right = left[order], right[order]
@@ -165,7 +162,7 @@ def _phrases(levels: list):
             yield _pairs(left[new], right[new], np.diff(np.append(new, len(left))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
+        ranked, others, size, last = [], [], 0, len(levels)
         for batch in batches:
             for words, piece, *_ in _words(batch.column(0), batch.column(1)):
                 keys, good = words, levels[0].value.frequent(words)
@@ -173,15 +170,21 @@ def _phrases(levels: list):
                     keys = phrase_keys(keys[:-1], words[length - 1 :])
                     good = good[:-1] & good[1:] & (piece[: len(keys)] == piece[length - 1 :])
                     good[good] = level.value.frequent(keys[good])
-                size_ = len(levels)
-                both = np.flatnonzero(good[:-1] & good[1:] & (piece[: max(len(piece) - size_, 0)] == piece[size_:]))
-                found.append((keys[both], words[both + size_]))
-                size += len(both)
+                at = np.flatnonzero(good[:-1] & good[1:] & (piece[: max(len(piece) - last, 0)] == piece[last:]))
+                if last == 1:
+                    ranks = levels[0].value.of(words)
+                    a, b = ranks[at], ranks[at + 1]
+                else:
+                    a, b = levels[-1].value.of(keys[at]), levels[0].value.of(words[at + last])
+                known = (a >= 0) & (b >= 0)
+                ranked.append(a[known] << 32 | b[known])
+                others.append(np.stack([keys[at[~known]], words[at[~known] + last]]))
+                size += len(at)
                 if size > BUFFER:
-                    yield from count(*(np.concatenate(x) for x in zip(*found)))
-                    found, size = [], 0
+                    yield from counted(ranked, others)
+                    ranked, others, size = [], [], 0
         if size:
-            yield from count(*(np.concatenate(x) for x in zip(*found)))
+            yield from counted(ranked, others)
 
     return run
 

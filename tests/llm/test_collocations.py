@@ -55,7 +55,7 @@ def test_tiles_count_pairs(monkeypatch):
     monkeypatch.setattr(collocations, "DENSE", 500)
     rng = np.random.default_rng(1)
     left, right = (np.minimum(rng.zipf(1.3, 20_000), 5000) - 1 for _ in range(2))
-    a, b, n = collocations.tile_counts(left, right)
+    a, b, n = collocations.tile_counts(left << 32 | right)
     assert Counter(zip(left.tolist(), right.tolist())) == dict(zip(zip(a.tolist(), b.tolist()), n.tolist()))
 
 

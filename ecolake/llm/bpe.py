@@ -62,7 +62,7 @@ def tokenizer(path: str) -> Tokenizer:
     return found
 
 
-def _printable_bytes() -> dict[int, str]:
+def printable_bytes() -> dict[int, str]:
     """How byte-level tokenizers write bytes that aren't printable."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
@@ -78,7 +78,7 @@ class _WordIds(dict):
 
     def __init__(self, path: str):
         found = tokenizer(path)
-        self.encode, self.model, self.bytes = found.encode, found.model, _printable_bytes()
+        self.encode, self.model, self.bytes = found.encode, found.model, printable_bytes()
         settings = json.loads(found.to_str())
         special = "".join(t["content"] for t in settings["added_tokens"])
         self.simple = (settings["normalizer"], settings["pre_tokenizer"]) == LOWER_CASE_WORDS and special.count("<|") == len(settings["added_tokens"])

@@ -54,8 +54,12 @@ def mixed(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float]
     ``share`` times the tokens of ``docs``, and no document more than
     ``epochs`` times.  In every epoch a leaf's documents have an order of their
     own, by a hash of ``seed``, epoch and ``key``; the leaf gives whole epochs
-    and then the first documents of the next, as far as its budget goes.  Rows
-    with equal ``key`` are taken together.
+    and then the first documents of the next, up to the one that comes closest
+    to its budget.  Rows with equal ``key`` are taken together.  Documents
+    without tokens come once at most.
+
+    One row per leaf is gathered on the driver, so ``levels`` should name
+    sources, not single web sites.
 
     Returns all columns and ``epoch``, from 1, which replaces one of that name.
     """
@@ -67,7 +71,7 @@ def mixed(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float]
     given = budgets(sizes, weights, share * sum(size for size, _ in leaves.values()))
     plan = []
     for leaf, (size, n) in leaves.items():
-        whole = min(int(given[leaf] // size), epochs) if size else epochs
+        whole = min(int(given[leaf] // size), epochs) if size else 1
         plan.append((*leaf, whole, int(given[leaf]) - whole * size, n // ROWS_PER_BIN + 1))
     spark = docs.sparkSession
     schema = ", ".join(f"{n} string" for n in names) + ", whole int, rest long, bins long"
@@ -83,12 +87,14 @@ def mixed(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float]
     unsigned = F.shiftrightunsigned("order", 1)
     so_far = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("order").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     edge = partial.join(F.broadcast(last), ["leaf", "bin"]).withColumn("order", unsigned).withColumn("so_far", so_far + F.col("before"))
-    edge = edge.groupBy("leaf", "bin").agg(F.max(F.when(F.col("so_far") <= F.col("rest"), F.col("order"))).alias("last_order"))
+    # A document goes in if at least half of it fits.
+    edge = edge.groupBy("leaf", "bin").agg(F.max(F.when(F.col("so_far") * 2 - F.col("tokens") <= F.col("rest") * 2, F.col("order"))).alias("last_order"))
 
     leaf = F.struct(*[F.col(f"row.`{c}`").cast("string").alias(n) for c, n in zip(levels, names)])
-    all_rows = docs.select(F.struct("*").alias("row")).withColumn("leaf", leaf).join(plan, "leaf").join(F.broadcast(edge.select("leaf", F.col("bin").alias("last_bin"), "last_order")), "leaf", "left")
+    all_rows = docs.select(F.struct("*").alias("row"), (tokens > 0).alias("counts")).withColumn("leaf", leaf).join(plan, "leaf").join(F.broadcast(edge.select("leaf", F.col("bin").alias("last_bin"), "last_order")), "leaf", "left")
     all_rows = all_rows.withColumn("order", F.xxhash64(F.lit(seed), F.col("whole") + 1, F.col(f"row.`{key}`"))).withColumn("bin", bin_)
     within = (F.col("bin") < F.col("last_bin")) | ((F.col("bin") == F.col("last_bin")) & (unsigned <= F.col("last_order")))
     times = F.col("whole") + F.coalesce(within, F.lit(False)).cast("int")
+    times = F.when(F.col("counts"), times).otherwise(F.least(times, F.lit(1)))
     out = all_rows.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times)).alias("epoch"))
     return out.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "epoch"], "epoch")

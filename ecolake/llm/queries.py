@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolake.llm import bpe, collocations, embedding_dedup, exact_duplicates, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files
+from ecolake.llm import bpe, collocations, embedding_dedup, exact_duplicates, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files, token_rates
 from ecolake.llm.numbering import numbered
-from ecolake.llm.storage import join_keys, stored
+from ecolake.llm.storage import stored
 from ecolake.settings import work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -104,18 +104,14 @@ LANGUAGE_WEIGHTS = {(form, "en"): 3.0 for form in ("long", "short")}
 LONG_CHARS = 4_000
 
 
-def mixture_levels(docs: DataFrame) -> DataFrame:
-    """Add the document's ``form``, long or short, as a domain above its language."""
-    return docs.withColumn("form", F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short"))
+def mixture_levels(docs: DataFrame, *kept: F.Column) -> DataFrame:
+    """``kept`` with ``id``, ``form``, ``lang``, ``source`` and ``tokens`` of each document.
 
-
-def with_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``tokens``, the number of token ids of each text."""
-    # Numbered, as a doc_id may be null or repeat; stored, so the numbers stay.
-    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")), "numbered-documents")
-    ids = bpe.encode(rows.select(F.col("place").alias("doc_id"), "row.text"), tokenizer_path())
-    counts = stored(ids.select(F.col("doc_id").alias("place"), F.size("ids").cast("long").alias("tokens")), "token-counts")
-    return join_keys(rows, counts, "place", "inner").select("row.*", "tokens")
+    ``form``, long or short, serves as a domain above the language.
+    """
+    form = F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short")
+    tokens = token_rates.estimated_tokens(F.col("text"), F.col("lang"), token_rates.token_rates(docs, tokenizer_path()))
+    return docs.select(*kept, F.col("doc_id").alias("id"), form.alias("form"), "lang", "source", tokens.alias("tokens"))
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,9 +119,9 @@ def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Scarce sources repeat up to four times.
     """
-    docs = mixture_levels(table(spark, sf_dir, "documents")).select("doc_id", "form", "lang", "source", "text")
-    docs = stored(with_tokens(docs).drop("text"), "document-tokens")
-    return mixture.mixed(docs, ["form", "lang", "source"], LANGUAGE_WEIGHTS, 0.5, F.col("tokens"), epochs=4, seed=10)
+    docs = stored(mixture_levels(table(spark, sf_dir, "documents")), "document-tokens")
+    chosen = mixture.mixed(docs, ["form", "lang", "source"], LANGUAGE_WEIGHTS, 0.5, F.col("tokens"), "id", epochs=4, seed=10)
+    return chosen.withColumnRenamed("id", "doc_id")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

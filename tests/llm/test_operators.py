@@ -143,13 +143,44 @@ def test_shortages_go_to_siblings_first():
     assert mixture.budgets(sizes, {("a",): 9.0}, 150) == {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 40}
 
 
-def test_mixture_counts_tokens_not_bytes(spark, scratch):
+def test_token_estimates_follow_the_tokenizer(spark):
+    from ecolake.llm import token_rates
+
+    # Made-up texts in words of two languages, and one of digits.
+    texts = {"en": "the people have been working here and there for many years, with information about everything. ", "de": "die straßenbahn fährt über das kopfsteinpflaster und niemand weiß warum sie bremst. "}
+    rows = [(i, lang, " ".join(text.split()[i % 5 :]) * (1 + i % 7)) for i in range(200) for lang, text in texts.items()] + [(999, "en", "1234567890 " * 50), (1000, None, "a"), (1001, "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    rates = token_rates.token_rates(docs, TOKENIZER)
+    got = docs.select("lang", "text", token_rates.estimated_tokens(F.col("text"), F.col("lang"), rates).alias("n")).collect()
+    for lang in texts:
+        real = sum(len(tokenizer(TOKENIZER).encode(r.text or "", add_special_tokens=False).ids) for r in got if r.lang == lang)
+        assert abs(sum(r.n for r in got if r.lang == lang) / real - 1) < 0.15
+    assert [r.n for r in got[-3:]][1:] == [1, 0] and 500 <= got[-3].n <= 520
+
+
+def test_mixture_weighs_tokens_not_bytes(spark, scratch):
     texts = {"digits": "1234567890 " * 5, "words": "information " * 5}
-    size = {k: len(tokenizer(TOKENIZER).encode(t, add_special_tokens=False).ids) for k, t in texts.items()}
     rows = [(i, texts[k], "en", k) for i, k in enumerate(["digits"] * 200 + ["words"] * 2000)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
-    got = {r["source"]: r["count"] * size[r["source"]] for r in queries.document_mixture(spark, scratch).groupBy("source").count().collect()}
-    assert abs(got["digits"] - got["words"]) <= max(size.values())
+    got = {r["source"]: (r["tokens"], r["most"]) for r in queries.document_mixture(spark, scratch).groupBy("source").agg(F.sum("tokens").alias("tokens"), F.max("tokens").alias("most")).collect()}
+    assert abs(got["digits"][0] - got["words"][0]) <= got["digits"][1] + got["words"][1]
+
+
+def test_mixture_comes_within_a_document_of_each_budget(spark):
+    # Made-up sizes, up to a tenth of a leaf, and rows without tokens.
+    rows = [(i, f"s{i % 6}", (i * 7919) % 100 if i % 10 else 0) for i in range(120)] + [(500, "empty", 0), (501, "one", 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for share in (0.2, 0.5, 0.9):
+        got = mixture.mixed(docs, ["source"], {}, share, F.col("size"), epochs=4, seed=3).collect()
+        sizes = {}
+        for _, source, size in rows:
+            sizes[source] = sizes.get(source, 0) + size
+        budgets = mixture.budgets({(s,): n * 4 for s, n in sizes.items()}, {}, share * sum(sizes.values()))
+        for source in sizes:
+            taken = sum(r["size"] for r in got if r["source"] == source)
+            assert abs(taken - budgets[(source,)]) <= max(n for _, s, n in rows if s == source) / 2 + 1
+        empty = [r["doc_id"] for r in got if not r["size"]]
+        assert len(empty) == len(set(empty)) and 500 in empty
 
 
 def test_mixture(spark):

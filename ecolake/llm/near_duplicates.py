@@ -19,8 +19,8 @@ from ecolake.llm.storage import join_keys, stored
 ORDERS = 20
 DEPTH = 6
 LEAST_PREFIX = 3
-# Rows that each row is compared with in an order, besides the first row of
-# every prefix it shares.
+# Rows that each row is compared with in an order, besides the first one that
+# shares its prefix.
 NEIGHBOURS = 4
 # Rows and shingles of a longer run that are compared at once, about: bounds a
 # Python worker's memory.
@@ -66,16 +66,35 @@ def _signatures(k: int):
     return run
 
 
+def _run_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each row with the first one of its run, in a stretch sorted by (order, prefix, document).
+
+    Rows at the ends of the stretch name themselves too, as their runs may go
+    on in another one.
+    """
+    head = None
+    for batch in batches:
+        rows = np.stack([np.asarray(batch.column(i)).astype(np.int64) for i in range(3)], axis=1)
+        if not len(rows):
+            continue
+        base = rows if head is None else np.concatenate([head[None], rows])
+        change = np.concatenate([[True], (base[1:, :2] != base[:-1, :2]).any(axis=1)])
+        heads = base[np.maximum.accumulate(np.where(change, np.arange(len(base)), 0))]
+        found = np.stack([heads[:, 2], base[:, 2]], axis=1)[~change | ((head is None) & (np.arange(len(base)) == 0))]
+        head = heads[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+    if head is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(head[2:]), pa.array(head[2:])], names=["a", "b"])
+
+
 def _prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of one stretch of sorted signatures.
+    """Candidate pairs, of different groups, of one stretch of sorted signatures.
 
-    Keeps the last rows of a batch, and the first row of each open prefix, for
-    the next batch.
+    Keeps the last rows of a batch for the next one.
     """
-    keep = np.zeros((0, 4), np.int64)
-    heads: list[np.ndarray | None] = [None] * (DEPTH + 1)
+    keep = np.zeros((0, 5), np.int64)
     for batch in batches:
-        rows = np.stack([np.asarray(batch.column(i)).astype(np.int64) for i in range(4)], axis=1)
+        rows = np.stack([np.asarray(batch.column(i)).astype(np.int64) for i in range(5)], axis=1)
         if not len(rows):
             continue
         joined = np.concatenate([keep, rows])
@@ -83,14 +102,7 @@ def _prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for step in range(1, NEIGHBOURS + 1):
             a, b = joined[:-step], joined[step:]
             new = np.arange(step, len(joined)) >= len(keep)
-            pairs.append(np.stack([a[:, 3], b[:, 3]], axis=1)[new & _share(a, b, LEAST_PREFIX)])
-        for depth in range(LEAST_PREFIX, DEPTH + 1):
-            first = heads[depth]
-            base = rows if first is None else np.concatenate([first[None], rows])
-            change = np.concatenate([[True], ~_share(base[:-1], base[1:], depth)])
-            head = base[np.maximum.accumulate(np.where(change, np.arange(len(base)), 0))]
-            pairs.append(np.stack([head[:, 3], base[:, 3]], axis=1)[~change])
-            heads[depth] = head[-1]
+            pairs.append(np.stack([a[:, 3], b[:, 3]], axis=1)[new & (a[:, 4] != b[:, 4]) & _share(a, b, LEAST_PREFIX)])
         keep = joined[-NEIGHBOURS:]
         found = np.concatenate(pairs)
         found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
@@ -98,10 +110,8 @@ def _prefix_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _share(a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
-    """Whether rows (order, values 1-4, values 5-6, document) share ``depth`` values."""
-    high, low = min(depth, 4), max(depth - 4, 0)
-    same = (a[:, 0] == b[:, 0]) & (((a[:, 1] ^ b[:, 1]).view(np.uint64) >> np.uint64(64 - 16 * high)) == 0)
-    return same & (((a[:, 2] ^ b[:, 2]).view(np.uint64) >> np.uint64(64 - 16 * low)) == 0) if low else same
+    """Whether rows (order, values 1-4, ...) share the first ``depth`` values."""
+    return (a[:, 0] == b[:, 0]) & (((a[:, 1] ^ b[:, 1]).view(np.uint64) >> np.uint64(64 - 16 * depth)) == 0)
 
 
 def _shingle_sets(k: int):
@@ -189,15 +199,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     and ``kept`` (whether that is the document itself).
 
     Documents with equal sets are handled as one.  The others are sorted by
-    each of ``ORDERS`` MinHash signatures; rows next to each other that share a
-    prefix are candidates.  Where many documents share a short prefix, the
-    nearest rows are those that share a longer one, so most groups form at the
-    same work per document.  Every accepted link is confirmed on the full sets.
-    First each document is held against its most frequent candidate; then only
-    candidates that still lie in different groups are.  Last, in runs of equal
-    prefix with more rows than neighbours, all rows that are still in different
-    groups are compared.  This costs the square of a run's rows only where many
-    documents are alike but not similar enough to be linked.
+    each of ``ORDERS`` MinHash signatures.  First each is held against the
+    smallest document with which it shares the start of a signature, in most
+    orders the same one; a group of copies forms at about one comparison each.
+    Then rows next to each other that share a prefix, and still lie in
+    different groups, are candidates; where many share a short one, the nearest
+    rows are those that share a longer one.  Last, in runs of equal prefix with
+    more rows than neighbours, all rows that are still in different groups are
+    compared.  This costs the square of a run's rows only where many documents
+    are alike but not similar enough to be linked.  Every link is confirmed on
+    the full sets.
 
     Null and empty texts have no shingle and form groups of their own.  Rows
     with a null ``doc_id`` are returned with a null group and not kept.  Rows
@@ -210,33 +221,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = stored(linkable.groupBy("set_a", "set_b", "n_shingles").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("first_id")), "classes")
 
     order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("o")
-    sorted_rows = classes.select("first_id", "signature", order).select(
-        F.col("o").cast("long"), F.get("signature", F.col("o") * 2).alias("high"), F.get("signature", F.col("o") * 2 + 1).alias("low"), "first_id"
-    )
-    keys = ["o", "high", "low", "first_id"]
-    candidates = sorted_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_prefix_neighbours, "a long, b long")
-    candidates = stored(candidates.groupBy("a", "b").agg(F.count("*").alias("orders")), "candidates")
-
-    # Runs in which not all rows are neighbours.
     prefixes = classes.select("first_id", "n_shingles", "signature", order).select(
-        "o", F.shiftright(F.get("signature", F.col("o") * 2), 16 * (4 - LEAST_PREFIX)).alias("prefix"), "first_id", "n_shingles"
+        F.col("o").cast("long"), F.shiftright(F.get("signature", F.col("o") * 2), 16 * (4 - LEAST_PREFIX)).alias("prefix"), "first_id", "n_shingles"
     )
+    keys = ["o", "prefix", "first_id"]
+    heads = prefixes.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_run_heads, "a long, b long")
+    heads = stored(heads.groupBy("a", "b").agg(F.count("*").alias("orders")), "run-heads")
+    # Runs in which not all rows are neighbours.
     long = stored(prefixes.groupBy("o", "prefix").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1).select("o", "prefix"), "long-runs")
     runs = stored(join_keys(prefixes, long, ["o", "prefix"], "inner"), "run-rows")
 
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(runs.select("first_id"))
-    involved = stored(involved.distinct(), "involved")
+    involved = stored(heads.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     sets = stored(join_keys(docs, involved, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", -F.col("a"))).alias("a")).select("a", "b")
+    best = heads.where("a < b").groupBy("b").agg(F.max_by("a", F.struct("orders", -F.col("a"))).alias("a")).select("a", "b")
     links = stored(_confirmed(best, sets, percent), "confirmed")
-    groups = components(links)
-    left = (
-        candidates.join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left")
-        .join(groups.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .join(best, ["a", "b"], "left_anti")
+
+    grouped = classes.join(components(links).withColumnRenamed("node", "first_id"), "first_id", "left")
+    sorted_rows = grouped.select("first_id", F.coalesce("component", "first_id").alias("component"), "signature", order).select(
+        F.col("o").cast("long"), F.get("signature", F.col("o") * 2).alias("high"), F.get("signature", F.col("o") * 2 + 1).alias("low"), "first_id", "component"
     )
-    links = stored(links.union(_confirmed(left, sets, percent)), "confirmed")
+    keys = ["o", "high", "low", "first_id"]
+    candidates = sorted_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_prefix_neighbours, "a long, b long")
+    links = stored(links.union(_confirmed(stored(candidates.distinct(), "candidates"), sets, percent)), "confirmed")
     groups = stored(components(links), "document-groups")
     more = stored(_links_in_runs(runs, groups, sets, percent), "run-links")
     if not more.isEmpty():

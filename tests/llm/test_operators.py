@@ -102,11 +102,15 @@ def test_vectors_equal_brute_force(spark):
 def test_pairs_among_vectors_of_similar_direction(spark):
     rng = np.random.default_rng(2)
     near = lambda v, c: c * v + np.sqrt(1 - c * c) * (lambda r: r / np.linalg.norm(r, axis=1)[:, None])((r := rng.standard_normal(v.shape)) - (r * v).sum(1)[:, None] * v)
-    vectors = near(np.repeat(np.eye(1, 128), 1500, axis=0), 0.89)
-    x = np.concatenate([vectors, near(vectors[:300], 0.94)])
+    vectors = near(np.repeat(np.eye(1, 128), 6000, axis=0), 0.89)
+    x = np.concatenate([vectors, near(vectors[:600], 0.94)])
+    linked = (x @ x.T >= 0.93).sum(axis=1) - 1
     table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
-    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, window=16).collect()}
-    assert got == dict(enumerate((x @ x.T >= 0.93).sum(axis=1) - 1)) and sum(got.values()) >= 600
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, exact=True).collect()}
+    assert got == dict(enumerate(linked)) and sum(got.values()) >= 1200
+    # Each vector meets a hundredth of the others in an order.
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, window=64).collect()}
+    assert all(found[i] <= n for i, n in got.items()) and sum(found.values()) >= 0.9 * sum(got.values())
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17])

@@ -6,11 +6,11 @@ micro-batch) and with ``availableNow`` (process what has landed, then stop);
 the same code runs continuously with a processing-time trigger.
 
 * ``stream_ingest``: stateless append of every row to a raw table.
-* ``stream_dedup``: one row per log position (topic, partition, offset);
-  repeated deliveries are dropped by Spark's keyed de-duplication state.
+* ``stream_dedup``: one row per log position (topic, partition, offset); the
+  state holds ranges of offsets seen, not single messages.
 * ``stream_upsert``: latest-event-wins merge of upserts and deletes keyed by
   level, uai and school year, kept in streaming state; changed keys are
-  logged per batch and the current table is the latest record per key.
+  logged per batch, and publishing merges only new batches into the last state.
 * ``stream_hourly_counts``: messages per topic and event hour, late ones
   always counted (complete-mode aggregation).
 * ``stream_watermarked_counts``: hourly counts that close after a lateness
@@ -19,6 +19,10 @@ the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,13 +141,49 @@ def stream_ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
+# Offsets of a log partition that share one state entry.
+SEGMENT = 1 << 20
+
+
+def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of whole numbers, both ends included, with touching ones made one."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    first = np.concatenate([[True], starts[1:] > reach[:-1] + 1])
+    return starts[first], reach[np.concatenate([first[1:], [True]])]
+
+
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Rows whose offset lies in no range seen so far."""
+    starts, ends = (np.array(x, np.int64) for x in state.get) if state.exists else (np.zeros(0, np.int64),) * 2
+    for rows in batches:
+        rows = rows.drop_duplicates("msg_offset")
+        offset = rows["msg_offset"].to_numpy(np.int64)
+        at = np.searchsorted(starts, offset, "right") - 1
+        new = (at < 0) | (offset > ends[at]) if len(ends) else np.ones(len(offset), bool)
+        if new.any():
+            starts, ends = merged_ranges(np.append(starts, offset[new]), np.append(ends, offset[new]))
+            yield rows[new]
+    state.update((starts.tolist(), ends.tolist()))
+
+
 def unique_positions(stream: DataFrame) -> DataFrame:
     """The stream with each log position kept once, however late it arrives.
 
-    The de-duplication state keeps every position seen, partitioned by key and
-    on disk (see ``stream_session``).
+    A log numbers its messages without gaps, so what has been seen is a few
+    ranges of offsets: one for each stretch between messages still on their
+    way.  The state keeps these ranges for every ``SEGMENT`` offsets of a log
+    partition; it grows with the gaps, not with the messages, and a late
+    message closes its gap.  Positions must not be null.
     """
-    return stream.dropDuplicates(POSITION)
+    # As text, which keeps a null from turning ids into inexact numbers.
+    rows = stream.withColumn("msg_id", F.col("msg_id").cast("string")).withColumn("segment", F.floor(F.col("msg_offset") / SEGMENT))
+    kinds = ", ".join(f"{f.name} {'string' if f.name == 'msg_id' else f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+    state = "starts array<bigint>, ends array<bigint>"
+    unseen = rows.groupBy("topic", "kpartition", "segment").applyInPandasWithState(
+        lambda key, batches, state: (rows[FEED_COLUMNS] for rows in _unseen(key, batches, state)), kinds, state, "append", "NoTimeout"
+    )
+    return unseen.withColumn("msg_id", F.col("msg_id").cast("long"))
 
 
 def stream_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -238,16 +278,55 @@ def read_state(spark: SparkSession, log_dir: str) -> DataFrame:
     return latest_per_key(log)
 
 
+def _published(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """A published state and the last batch merged into it; -1 where there is none."""
+    try:
+        state = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None, -1
+    last = state.agg(F.max("last_batch")).first()[0]
+    return (None, -1) if last is None else (state, last)
+
+
+def merge_new_batches(spark: SparkSession, log_dir: str, states: str) -> DataFrame:
+    """Bring the published state up to date from the batches logged since; return it.
+
+    ``states`` holds two states in turn: the newer one is merged with the new
+    batches into the place of the older one, so a run that stops half-way
+    leaves the last state whole, and the next one starts from it.  Only new
+    batches of the log are read.  Deletes stay as tombstones.
+    """
+    places = [f"{states.rstrip('/')}/{name}" for name in ("even", "odd")]
+    found = [_published(spark, place) for place in places]
+    newer = int(found[1][1] > found[0][1])
+    state, last = found[newer]
+    schema = T.StructType([*STATE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    try:
+        log = spark.read.schema(schema).option("basePath", log_dir).parquet(log_dir).where(F.col("batch") > last)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], schema)
+    now = log.agg(F.max("batch")).first()[0]
+    if now is None:
+        return state.select(STATE_SCHEMA.fieldNames()) if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+    changes = log.drop("batch")
+    merged = latest_per_key(changes if state is None else state.select(*changes.columns).unionByName(changes))
+    merged.withColumn("last_batch", F.lit(now)).write.mode("overwrite").parquet(places[1 - newer])
+    return spark.read.parquet(places[1 - newer]).select(STATE_SCHEMA.fieldNames())
+
+
 def publish_current(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     """Write the current rows (deletes applied) as a table keyed by level, uai
     and school year, and return it as stored.
 
-    Run after each streaming run: one pass over the merged state per run
-    rather than per micro-batch.  The tombstones stay in the stream's state
-    and log, so a late older upsert still cannot bring a deleted row back.
+    Run after each streaming run; merges only the batches logged since the
+    last one into the state kept beside the table (see ``merge_new_batches``).
     """
-    current = current_rows(read_state(spark, log_dir)).repartition(*STATE_KEY)
-    current.write.mode("overwrite").parquet(table)
+    state = merge_new_batches(spark, log_dir, f"{table.rstrip('/')}_state")
+    current_rows(state).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -259,11 +338,15 @@ def publish_current(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
 def stream_hourly_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Messages and late messages per topic and event hour (UTC-aligned).
 
-    Complete mode re-emits every (topic, hour) group each batch; the group
-    count is bounded by topics times hours, not by messages.
+    Messages are first stored once each beside the table, then counted from
+    there, so neither stream's state grows with them.  Complete mode re-emits
+    every (topic, hour) group each batch; the group count is bounded by topics
+    times hours.
     """
+    messages = f"{table.rstrip('/')}_messages"
+    stream_dedup(stream, messages, f"{checkpoint.rstrip('/')}_messages")
     counts = (
-        unique_positions(stream)
+        stream.sparkSession.readStream.schema(FEED_SCHEMA).parquet(messages)
         .groupBy("topic", F.window("event_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(is_late()).alias("n_late"))
         .select("topic", F.col("w.start").alias("event_hour"), "n_messages", "n_late")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +56,45 @@ def test_dedup_keeps_each_position_once_across_restarts(spark, feed, scratch):
     assert bag_difference(out.toPandas(), expected.toPandas()) is None
 
 
+def test_state_holds_ranges_not_messages(spark, scratch):
+    # Made-up messages: offsets 0 to 9,999 of two partitions, some of them late.
+    feed = spark.range(20_000).select(
+        F.col("id").alias("msg_id"), F.lit("effectifs-ecole").alias("topic"), (F.col("id") % 2).cast("int").alias("kpartition"), F.floor(F.col("id") / 2).alias("msg_offset"),
+        F.lit("k").alias("msg_key"), F.lit("{}").alias("payload"), F.current_timestamp().alias("event_ts"), F.current_timestamp().alias("ingest_ts"),
+    )
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/dedup", f"{scratch}/ckpt"
+    late = F.col("msg_offset").isin(5, 6, 7000)
+    for part, rows in enumerate([feed.where(~late), feed.where(late), feed.where("msg_offset < 100")]):
+        rows.write.parquet(f"{landing}/part={part}")
+        streams.stream_dedup(streams.feed_stream(spark, landing, 1), table, ckpt)
+        state = spark.read.format("statestore").load(ckpt).select("value.groupState.*").collect()
+        gaps = 3 if part == 0 else 1
+        assert [len(r["starts"]) for r in state] == [gaps, gaps]
+    out = spark.read.schema(landed.FEED_SCHEMA).parquet(table)
+    assert out.count() == out.select("msg_id").distinct().count() == 20_000
+
+
+def test_ranges_merge():
+    starts, ends = streams.merged_ranges(np.array([9, 0, 4, 3, 20]), np.array([9, 2, 8, 3, 25]))
+    assert (starts.tolist(), ends.tolist()) == ([0, 20], [9, 25])
+
+
+def test_publishing_reads_only_new_batches(spark, scratch):
+    # Made-up changes: the newest first, then an older upsert of the deleted school.
+    log, states = f"{scratch}/log", f"{scratch}/states"
+    batches = [[("A", "delete", 9), ("B", "upsert", 1)], [("A", "upsert", 3), ("B", "upsert", 2)], [("C", "upsert", 1)]]
+    for number, rows in enumerate(batches):
+        changes = spark.createDataFrame([("ecole", u, "2024-2025", op, 1, 2, dt.datetime(2024, 9, at), at) for u, op, at in rows], streams.STATE_SCHEMA)
+        changes.write.parquet(f"{log}/batch={number:012d}")
+        state = streams.merge_new_batches(spark, log, states)
+        if number:
+            # What an earlier run has merged is not read again.
+            spark.createDataFrame([("ecole", "X", "2024-2025", "upsert", 1, 2, dt.datetime(2030, 1, 1), 99)], streams.STATE_SCHEMA).write.parquet(f"{log}/batch={number - 1:012d}", mode="append")
+    again = streams.merge_new_batches(spark, log, states)
+    for rows in (state, again):
+        assert {r["uai"]: (r["op"], r["last_msg_id"]) for r in rows.collect()} == {"A": ("delete", 9), "B": ("upsert", 2), "C": ("upsert", 1)}
+
+
 def test_upsert_is_order_independent_and_restartable(spark, feed, scratch):
     landing, state, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
     # The newest arrivals land first, the oldest last: late old events must not win.

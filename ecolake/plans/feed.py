@@ -102,7 +102,7 @@ def merge_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
     """Published enrolment with each key's deciding change applied.
 
     ``changes`` has one record per key and keeps deletes (see
-    ``ecolake.streaming.feed.read_state``).  ``published`` may itself be the
+    ``ecolake.streaming.feed.merge_new_batches``).  ``published`` may itself be the
     result of a merge: its published figures are kept, so merging the same
     changes again gives the same table.
     """
@@ -137,7 +137,7 @@ def current_enrolment(spark: SparkSession, root: str) -> DataFrame:
     table_overwrite(published, f"{folder}/enrolment_published")
     log = f"{folder}/enrolment_changes"
     streams.stream_upsert(streams.feed_stream(spark, _feed_path(root)), log, f"{folder}/_checkpoint")
-    current = merge_changes(table_scan(spark, f"{folder}/enrolment_published"), streams.read_state(spark, log))
+    current = merge_changes(table_scan(spark, f"{folder}/enrolment_published"), streams.merge_new_batches(spark, log, f"{folder}/enrolment_state"))
     table_overwrite(current, f"{folder}/enrolment_current")
     return table_scan(spark, f"{folder}/enrolment_current")
 

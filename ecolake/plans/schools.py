@@ -36,7 +36,7 @@ from ecolake.operators.joins import (
 from ecolake.settings import job_folder
 from ecolake.sources import landed
 from ecolake.sources.published import rename_published
-from ecolake.sources.tables import TableStore, clustered_write as write_clustered
+from ecolake.sources.tables import TableStore, clustered_scan, clustered_write as write_clustered
 from ecolake.sources.tables import table_overwrite as overwrite, table_preview as preview, table_scan
 
 # The eleven clean columns, in order.
@@ -509,8 +509,7 @@ def clustered_write(spark: SparkSession, root: str) -> DataFrame:
     path = f"{job_folder(spark, 'clustered_write', root)}/final_silver_by_academy"
     silver = _silver(spark, root)
     write_clustered(silver, path, ["academy"], ["uai", "school_year"])
-    # Declared, so that partition values such as 01 stay text.
-    return spark.read.schema(silver.schema).parquet(path).select(*SILVER_COLUMNS)
+    return clustered_scan(spark, path, silver.schema, ["academy"]).select(*SILVER_COLUMNS)
 
 
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -128,8 +129,32 @@ def clustered_write(
     Rows are range-partitioned on the folder and sort keys together, so one
     large folder value is spread over several writer tasks instead of one,
     and every written file is sorted by ``sort_by`` (min/max statistics then
-    let readers skip files).
+    let readers skip files).  A number that differs in every row comes last in
+    the ranges, so even rows of equal keys go to several writers.
+
+    A folder name cannot tell a blank value from a missing one; the files
+    therefore keep a copy of each folder column, which ``clustered_scan`` reads.
     """
     keys = [*partition_by, *sort_by]
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    copies = {f"{c}{_COPY}": F.col(f"`{c}`") for c in partition_by}
+    rows = df.withColumns({**copies, "_row": F.monotonically_increasing_id()})
+    laid_out = rows.repartitionByRange(*keys, "_row").sortWithinPartitions(*keys).drop("_row")
     return table_overwrite(laid_out, path, partition_by=partition_by, fmt=fmt)
+
+
+_COPY = "_in_file"
+
+
+def clustered_scan(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str], fmt: str = "parquet", **only: str) -> DataFrame:
+    """The rows of a table that ``clustered_write`` stored, in the columns of ``schema``.
+
+    ``only`` names folder columns and the value to read, such as
+    ``academy="LYON"``; other folders are not opened.
+    """
+    copies = [StructField(f"{c}{_COPY}", schema[c].dataType) for c in partition_by]
+    # Declared, so that folder values such as 01 stay text.
+    rows = spark.read.format(fmt).schema(StructType([*schema.fields, *copies])).load(path)
+    for name, value in only.items():
+        # Blank values share the folder of missing ones.
+        rows = rows.where(F.col(name) == value if value else F.col(name).isNull() & (F.col(f"{name}{_COPY}") == value))
+    return rows.select(*[F.col(f"`{c}{_COPY}`").alias(c) if c in partition_by else F.col(f"`{c}`") for c in schema.names])

@@ -8,7 +8,7 @@ from ecolake.sources import landed
 from ecolake.sources.delimited import csv_infer_scan, csv_scan, holds_line_breaks, write_delimited
 from ecolake.sources.files import file_inventory
 from ecolake.sources.json_feed import json_feed_scan, json_scan
-from ecolake.sources.tables import TableStore, clustered_write, table_overwrite, table_preview, table_scan
+from ecolake.sources.tables import TableStore, clustered_scan, clustered_write, table_overwrite, table_preview, table_scan
 from ecolake.testing import bag_difference
 
 
@@ -116,6 +116,18 @@ def test_clustered_write_partitions_and_sorts(spark, sf001, scratch):
     assert bag_difference(back.select(*src.columns).toPandas(), src.toPandas()) is None
 
 
+def test_clustered_tables_keep_blank_and_numeric_folder_values(spark, scratch):
+    rows = [("", 1), (None, 2), ("01", 3), ("1", 4), ("a/b=c", 5)] + [("hot", 6)] * 5000
+    src = spark.createDataFrame(rows, "academy string, uai int").repartition(4)
+    path = clustered_write(src, f"{scratch}/by_academy", ["academy"], ["uai"])
+    back = clustered_scan(spark, path, src.schema, ["academy"])
+    assert back.schema == src.schema and sorted(map(str, back.collect())) == sorted(map(str, src.collect()))
+    for value, n in {"": 1, "01": 1, "hot": 5000}.items():
+        assert clustered_scan(spark, path, src.schema, ["academy"], academy=value).count() == n
+    # Copies of one key are written by several tasks.
+    assert back.where("academy = 'hot'").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_table_preview_is_a_total_order(spark, sf001):
     src = landed.load(spark, sf001, "ips_ecole")
     a = table_preview(src, 20, ["uai", "school_year"]).collect()
@@ -130,6 +142,7 @@ def test_table_store_names(spark, scratch):
     assert store.read("t").count() == 1
     store.register_views(["t"])
     assert spark.sql("SELECT sum(x) FROM t").first()[0] == 1
+    spark.catalog.dropTempView("t")
 
 
 def test_inferred_types_report(spark, scratch):

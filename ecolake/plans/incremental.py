@@ -17,13 +17,11 @@ from ecolake.operators.joins import matches_per_row
 from ecolake.plans.schools import LEVEL_KEYS, SILVER_COLUMNS, conform_index, weighted_headcount, weighted_index_stats
 from ecolake.sources import landed
 from ecolake.sources.published import rename_published
-from ecolake.sources.tables import table_overwrite, table_scan
+from ecolake.sources.tables import FOLDER, replace_groups, table_overwrite, table_scan
 
 ROW = [*SILVER_COLUMNS, "school_level"]
 CLEAN = "clean_rows"
 AGGREGATES = "academy_aggregates"
-# Folder names cannot hold every academy name, so they are hashed.
-FOLDER = "academy_folder"
 AGGREGATE_COLUMNS = ["academy", "ips_avg", "ips_min", "ips_max", "n_rows", "total_pupils", "n_school_names"]
 
 
@@ -36,12 +34,6 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _replace_academies(df: DataFrame, path: str) -> None:
-    """Write the folders of the academies in ``df``; all others stay as they are."""
-    folders = df.withColumn(FOLDER, F.sha1("academy")).repartition(FOLDER, F.pmod(F.xxhash64(*df.columns), F.lit(8)))
-    folders.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path)
-
-
 def complete_rows(sources: dict[str, DataFrame]) -> DataFrame:
     """Complete index rows of both levels with ``copies``, how often each is there."""
     parts = [tag(drop_incomplete(conform_index(sources[landed.INDEX_TABLE[level]])), school_level=level) for level in landed.LEVELS]
@@ -77,7 +69,7 @@ def apply_publication(spark: SparkSession, folder: str, sources: dict[str, DataF
     if old is None:
         rows = with_repeats(changes.withColumnRenamed("change", "copies"), sources)
     else:
-        affected = changes.select(F.sha1("academy").alias(FOLDER)).distinct()
+        affected = changes.select(F.sha1(F.col("academy").cast("binary")).alias(FOLDER)).distinct()
         kept = old.join(affected, FOLDER, "left_semi").where("copies > 0").select(*ROW, "copies", "repeats")
         merged = kept.unionByName(changes.withColumnRenamed("change", "copies"), allowMissingColumns=True)
         merged = merged.groupBy(*ROW).agg(F.sum("copies").alias("copies"), F.max("repeats").alias("repeats"))
@@ -90,8 +82,8 @@ def apply_publication(spark: SparkSession, folder: str, sources: dict[str, DataF
     summed = weighted_index_stats(left).join(weighted_headcount(left), "academy")
     summed = rows.select("academy").distinct().join(summed, "academy", "left").select(*AGGREGATE_COLUMNS)
     # The clean rows last: until they are replaced, a new run finds the same changes.
-    _replace_academies(summed, aggregates)
-    _replace_academies(rows, clean)
+    replace_groups(summed, aggregates, "academy")
+    replace_groups(rows, clean, "academy")
     return changes
 
 

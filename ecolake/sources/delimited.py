@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 _TEXT_OPTIONS = {
     "sep": ";",
@@ -85,3 +85,32 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> str:
         .csv(path)
     )
     return path
+
+
+def csv_scan_all(spark: SparkSession, path: str, schema: StructType, sep: str = ";", multiline: bool = False, raw: str = "raw_record") -> DataFrame:
+    """``csv_scan`` that marks records it cannot read instead of blanking their fields.
+
+    Adds ``raw``: null for a readable record; else the record as it stands in
+    the file, its other columns null.  Unreadable are records with too few or
+    too many fields and those with a value that is not of its column's type.
+    """
+    reader = spark.read.options(**_TEXT_OPTIONS).option("sep", sep).option("nullValue", "").option("multiLine", str(multiline).lower())
+    # All fields are looked at, even if a later step needs a few of them.
+    reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", raw).option("columnPruning", "false").option("enforceSchema", "false")
+    rows = reader.schema(StructType([*schema.fields, StructField(raw, StringType())])).csv(path)
+    return rows.select(*[F.when(F.col(raw).isNull(), F.col(f"`{c}`")).alias(c) for c in schema.names], raw)
+
+
+def csv_load(spark: SparkSession, path: str, schema: StructType, table: str, quarantine: str, **options) -> tuple[DataFrame, DataFrame]:
+    """Read delimited text into two stored tables: readable rows, and unreadable records.
+
+    Together they have as many rows as the file has records.  The file is
+    parsed once, into ``table``, whose folders tell the two kinds apart;
+    ``quarantine`` then gets the unreadable ones as raw text.
+    """
+    rows = csv_scan_all(spark, path, schema, **options)
+    rows.withColumn("readable", F.col("raw_record").isNull()).write.mode("overwrite").partitionBy("readable").parquet(table)
+    kept = StructType([*schema.fields, StructField("raw_record", StringType()), StructField("readable", BooleanType())])
+    stored = spark.read.schema(kept).parquet(table)
+    stored.where("not readable").select("raw_record").write.mode("overwrite").parquet(quarantine)
+    return stored.where("readable").select(*[f"`{c}`" for c in schema.names]), spark.read.schema("raw_record string").parquet(quarantine)

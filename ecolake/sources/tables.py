@@ -84,6 +84,19 @@ class CatalogStore(TableStore):
         writer.saveAsTable(self.full_name(name))
         return self.location(name)
 
+    def write_bucketed(self, df: DataFrame, name: str, keys: Sequence[str], buckets: int | None = None, fmt: str = "parquet") -> str:
+        """Store a table in buckets by a hash of ``keys``, each one file sorted by them.
+
+        Tables with the same keys and number of ``buckets`` (default: the
+        session's shuffle partitions) are joined and aggregated by these keys
+        without a shuffle.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(n, *keys).write.format(fmt).mode("overwrite").option("path", self.location(name))
+        writer.bucketBy(n, *keys).sortBy(*keys).saveAsTable(self.full_name(name))
+        return self.location(name)
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.table(self.full_name(name))
 
@@ -117,6 +130,19 @@ def table_preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
+# Folder names cannot hold every value, so they are hashed.
+FOLDER = "folder"
+
+
+def replace_groups(df: DataFrame, path: str, key: str, tasks: int = 8) -> None:
+    """Store ``df`` in one folder per value of ``key``; folders of other values stay as they are.
+
+    Each folder is written by up to ``tasks`` tasks.
+    """
+    rows = df.withColumn(FOLDER, F.sha1(F.col(key).cast("string").cast("binary"))).repartition(FOLDER, F.pmod(F.xxhash64(*df.columns), F.lit(tasks)))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path)
+
+
 def clustered_write(
     df: DataFrame,
     path: str,

@@ -73,3 +73,20 @@ def test_weighted_fits_equal_fits_over_repeated_rows(spark):
     plain = {r["academy"]: r for r in schools.index_stats_by_group(expanded).collect()}
     for academy, p in plain.items():
         assert math.isclose(stats[academy]["ips_avg"], p["ips_avg"]) and stats[academy]["n_rows"] == p["n_rows"]
+
+
+def test_schools_by_span_come_from_summaries(spark, sf001, duck_sf001, scratch):
+    from ecolake.plans import spans
+    from ecolake.sources.tables import table_scan
+
+    got = {tuple(r)[:3]: r.approx_schools for r in spans.distinct_schools_by_span(spark, sf001).collect()}
+    exact = {tuple(r[:3]): r[3] for r in duck_sf001.execute(spans.EXACT_SCHOOLS_BY_SPAN_SQL).fetchall()}
+    assert got.keys() == exact.keys() and all(abs(got[k] - n) <= 0.02 * n for k, n in exact.items())
+    # A new year leaves the files of the others alone.
+    rows = spark.createDataFrame([("A", "2020-2021", "x"), ("A", "2021-2022", "x"), ("A", "2021-2022", "y")], "academy string, school_year string, uai string")
+    files = lambda: {r[0] for r in table_scan(spark, scratch).select(F.input_file_name()).collect()}
+    spans.store_summaries(rows.where("school_year = '2020-2021'"), scratch)
+    before = files()
+    spans.store_summaries(rows.where("school_year = '2021-2022'"), scratch)
+    assert before < files()
+    assert {tuple(r)[1:]: 0 for r in spans.schools_by_span(table_scan(spark, scratch)).collect()}.keys() == {("2020-2021", "2020-2021", 1.0), ("2020-2021", "2021-2022", 2.0), ("2021-2022", "2021-2022", 2.0)}

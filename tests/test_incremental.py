@@ -36,14 +36,14 @@ def test_a_stopped_run_is_made_good(spark, sf001, scratch, monkeypatch):
     first = landed.load_sources(spark, sf001)
     second = {**first, "ips_college": first["ips_college"].where("headcount > 300")}
     incremental.apply_publication(spark, scratch, first)
-    real = incremental._replace_academies
+    real = incremental.replace_groups
 
-    def stop(df, path):
+    def stop(df, path, key):
         if path.endswith(incremental.CLEAN):
             raise RuntimeError("stopped")
-        real(df, path)
+        real(df, path, key)
 
-    monkeypatch.setattr(incremental, "_replace_academies", stop)
+    monkeypatch.setattr(incremental, "replace_groups", stop)
     try:
         incremental.apply_publication(spark, scratch, second)
     except RuntimeError:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ecolake.sources import landed
 from ecolake.sources.delimited import csv_infer_scan, csv_scan, holds_line_breaks, write_delimited
@@ -119,7 +120,10 @@ def test_clustered_write_partitions_and_sorts(spark, sf001, scratch):
 def test_clustered_tables_keep_blank_and_numeric_folder_values(spark, scratch):
     rows = [("", 1), (None, 2), ("01", 3), ("1", 4), ("a/b=c", 5)] + [("hot", 6)] * 5000
     src = spark.createDataFrame(rows, "academy string, uai int").repartition(4)
+    # As for large tables, whose partitions are not merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = clustered_write(src, f"{scratch}/by_academy", ["academy"], ["uai"])
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     back = clustered_scan(spark, path, src.schema, ["academy"])
     assert back.schema == src.schema and sorted(map(str, back.collect())) == sorted(map(str, src.collect()))
     for value, n in {"": 1, "01": 1, "hot": 5000}.items():
@@ -182,3 +186,42 @@ def test_mean_index_does_not_depend_on_row_order(spark):
     rows = spark.createDataFrame(values, "uai string, school_level string, school_year string, academy string, dept_code string, sector string, headcount long, ips double")
     means = [{r.uai: r.ips for r in school_year_index_of(rows.repartition(n).orderBy(F.rand(n))).collect()} for n in (1, 3, 7)]
     assert means[0] == means[1] == means[2]
+
+
+def test_unreadable_records_are_set_aside(spark, scratch):
+    from ecolake.sources.delimited import csv_load
+
+    # Made up: digits in groups, a field too few and too many, a quoted separator.
+    lines = ["name;n;last", "a;1;x", "b;1 234;x", "c;5", "d;6;x;y", '"e;""f""";;', ";;", "a;1;x"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/text")
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType()), StructField("last", StringType())])
+    rows, rejected = csv_load(spark, f"{scratch}/text", schema, f"{scratch}/rows", f"{scratch}/quarantine")
+    assert rows.schema == schema
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([("a", 1, "x"), ("a", 1, "x"), ('e;"f"', None, None), (None, None, None)], key=str)
+    assert sorted(r[0] for r in rejected.collect()) == ["b;1 234;x", "c;5", "d;6;x;y"]
+    assert rows.select("n").where("n = 1").count() == 2
+
+
+def test_fields_of_later_files_can_be_read(spark, scratch):
+    from ecolake.sources.json_files import fields_of, land_json
+
+    # Made-up objects; the second file has a field and a type that the first lacks.
+    for name, line in {"a": '{"id": "x", "n_one": 1, "other": {"n_deep": 1}}', "b": '{"id": 7, "n_one": "2", "n_new": [0], "n_null": null}'}.items():
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/{name}")
+        raw = land_json(spark, f"{scratch}/{name}", f"{scratch}/raw")
+    got = fields_of(raw, "id", prefix="n_").select("id", "field", F.to_json("value"))
+    assert sorted(map(tuple, got.collect())) == [("7", "new", "[0]"), ("7", "null", "null"), ("7", "one", '"2"'), ("x", "one", "1")]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, scratch):
+    from ecolake.sources.tables import CatalogStore
+
+    store = CatalogStore(spark, scratch, "buckets_test")
+    for name in ("a", "b"):
+        store.write_bucketed(spark.range(1000).selectExpr("id", "cast(id % 7 as string) AS k", f"id AS {name}"), name, ["id", "k"], 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = store.read("a").join(store.read("b"), ["id", "k"], "full_outer")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,14 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     return line_dedup.without_repeated_lines(docs)
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "change me") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal values replaced, and whether any was.
 
-    Set ``key`` to a secret of your own.
+    The secret key is the session's setting ``spark.ecolake.pseudonymKey``.
+    Without it a random key is used once, so that nobody can reverse the
+    pseudonyms, and those of different runs cannot be linked.
     """
+    key = spark.conf.get("spark.ecolake.pseudonymKey", None) or secrets.token_hex(32)
     text = pseudonyms.pseudonymised(F.col("text"), key)
     docs = table(spark, sf_dir, "documents").select("doc_id", F.col("text").alias("before"), text.alias("text"))
     return docs.select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("before"))).alias("changed"))

@@ -70,6 +70,21 @@ def test_cards_next_to_numbers_and_phone_formats(spark):
     assert got[7].replace(" ", "") == got[10] and got[11] == f"{new} {got[12]}" and got[12] != date
 
 
+def test_national_formats_of_personal_numbers(spark):
+    # Made-up personal values, then look-alikes that aren't valid.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"]
+    valid = [*ibans, "123-45-6789", "12/31/1999", "31.12.1999", "020 7946 0958", "030 12345678", "2001:db8:0:0:8:800:200c:417a", "2001:db8::417a"]
+    invalid = ["DE88 3704 0044 0532 0130 00", "000-45-6789", "123-00-6789", "32.13.1999", "12:30:45", "std::abs", "1.2.1999", "AB12 CODE NAME"]
+    rows = spark.createDataFrame([(f"x {t}, y",) for t in [*valid, *invalid]], "text string").coalesce(1)
+    got = [r[0][2:-3] for r in rows.select(pseudonyms.pseudonymised(F.col("text"), "secret")).collect()]
+    for old, new in zip(valid, got):
+        assert new != old and re.sub("[0-9a-f]", "9", new) == re.sub("[0-9a-f]", "9", old), (old, new)
+    for new in got[:3]:
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert got[len(valid) :] == invalid
+
+
 def test_quality_learns_and_scores_odd_texts(spark):
     good, bad = "The cat sat on the mat, and so on.", "Buy!!! now*** $$$ cheap### pills&&&"
     rows = [(i, f"{good if i % 3 else bad} {i}", int(i % 3 > 0)) for i in range(400)]

@@ -17,7 +17,9 @@ from ecolake.operators.conform import deduplicate, tag, union_by_name
 from ecolake.operators.ranking import ntile_position
 from ecolake.plans.index import INDEX_CTES_SQL, KEY, raw_index_rows, syi
 from ecolake.plans.schools import SILVER_CTES_SQL, weighted_silver
+from ecolake.settings import job_folder
 from ecolake.sources import landed
+from ecolake.sources.tables import table_overwrite, table_scan
 
 
 def distinct_enrolment(spark: SparkSession, root: str, level: str) -> DataFrame:
@@ -142,7 +144,9 @@ def class_size_by_ips_decile(spark: SparkSession, root: str) -> DataFrame:
     come from counts per (level, ips, county prefix of uai) - a summary whose
     size does not grow with the data - so no task sorts a whole level.
     """
-    joined = index_with_enrolment(spark, root).where(_counted())
+    # Stored once, as both the counts and the rows are read from it.
+    path = table_overwrite(index_with_enrolment(spark, root).where(_counted()), f"{job_folder(spark, 'class_size_by_ips_decile', root)}/counted_rows")
+    joined = table_scan(spark, path)
     bucket = F.struct(F.col("ips"), F.substring("uai", 1, 3))
     tiled = ntile_position(joined, ["school_level"], ["ips", "uai", "school_year"], bucket, DECILES, "decile")
     out = tiled.groupBy("school_level", "decile").agg(

@@ -17,7 +17,9 @@ from ecolake.functions.columns import trim_space
 from ecolake.operators.conform import deduplicate, tag, union_by_name
 from ecolake.operators.ranking import percent_rank_by_value
 from ecolake.plans.schools import PARSE_IPS_SQL
+from ecolake.settings import job_folder
 from ecolake.sources import landed
+from ecolake.sources.tables import table_overwrite, table_scan
 
 INDEX_ROW_COLUMNS = (
     "school_level",
@@ -127,7 +129,9 @@ def top_ips_schools_by_department(spark: SparkSession, root: str) -> DataFrame:
 
 def ips_percent_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each school's percentile rank by index within academy, year and level."""
-    ranked = percent_rank_by_value(syi(spark, root), ["academy", "school_year", "school_level"], "ips")
+    # Stored once, as both the counts and the rows are read from it.
+    path = table_overwrite(syi(spark, root), f"{job_folder(spark, 'ips_percent_rank', root)}/school_year_index")
+    ranked = percent_rank_by_value(table_scan(spark, path), ["academy", "school_year", "school_level"], "ips")
     return ranked.select("school_level", "uai", "school_year", "academy", "ips", "pct_rank")
 
 

@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ecolake.plans import classes, enrolment, feed, index, models, profile, quality, registry, schools, spans
+from ecolake.plans import classes, enrolment, equity, feed, index, models, profile, quality, registry, schools, spans
 from ecolake.settings import session
 
-MODULES = (schools, index, enrolment, classes, registry, quality, profile, spans, models, feed)
+MODULES = (schools, index, enrolment, classes, equity, registry, quality, profile, spans, models, feed)
 
 
 def jobs() -> dict:

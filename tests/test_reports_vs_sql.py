@@ -7,10 +7,13 @@ import os
 import duckdb
 import pytest
 
-from ecolake.plans import classes, enrolment, feed, index, quality, registry, schools
+from ecolake.plans import classes, enrolment, equity, feed, index, profile, quality, registry, schools
 from ecolake.testing import bag_difference
 
 CASES = [
+    (equity.social_gap_breakdown, equity.SOCIAL_GAP_BREAKDOWN_SQL),
+    (equity.class_size_cap, equity.CLASS_SIZE_CAP_SQL),
+    (profile.school_year_profile, profile.SCHOOL_YEAR_PROFILE_SQL),
     (schools.bronze_ingest, schools.BRONZE_INGEST_SQL),
     (schools.silver_conform, schools.SILVER_SQL),
     (schools.gold_publish, schools.GOLD_BANDED_SQL),

@@ -7,9 +7,9 @@ broadcast-hash or sort-merge from runtime sizes (adaptive execution), and
 splits skewed partitions of left-outer, inner, semi and anti joins.
 
 Skew that adaptive execution cannot measure (a key small in bytes whose
-rows multiply after the join) is handled here: repetitions are expanded in
-bounded chunks and spread by row hash when a key is hot, and pair-producing
-joins salt keys whose pair count is hot.
+rows multiply after the join) is handled here: rows are joined to counts of
+their matches, and repeated afterwards in bounded chunks that are dealt out by a
+hash, so even the copies of one row are made by several tasks.
 """
 
 from __future__ import annotations

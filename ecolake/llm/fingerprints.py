@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # lower bound as a share, the lexicon cannot outgrow (terms per document) / it.
 DOCUMENT_SHARE = (0.0005, 0.02)
 # The lexicon is a set of hash slots, so that it is one constant of fixed size.
+# Each term has two, and belongs to the lexicon if both are taken.
 SLOTS = 1 << 20
 # Random lexicon subsets: of each kind, eight with one term in so many.  Sparse
 # ones outlast larger edits, dense ones tell long documents apart.
@@ -23,6 +24,11 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
+def term_slots(term: Column) -> list[Column]:
+    """The two slots of a term, from different bits of its hash."""
+    return [F.pmod(F.shiftright(term, bits), F.lit(SLOTS)) for bits in (0, 20)]
+
+
 def lexicon(docs: DataFrame, document_share: tuple[float, float] = DOCUMENT_SHARE) -> Column:
     """The slots of all terms in the document-frequency band, as a constant.
 
@@ -31,7 +37,7 @@ def lexicon(docs: DataFrame, document_share: tuple[float, float] = DOCUMENT_SHAR
     least, most = document_share
     n = docs.count()
     counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
-    chosen = counts.where(F.col("count").between(max(2.0, least * n), most * n)).select(F.pmod("term", F.lit(SLOTS)).alias("slot"))
+    chosen = counts.where(F.col("count").between(max(2.0, least * n), most * n)).select(F.explode(F.array(*term_slots(F.col("term")))).alias("slot"))
     bits = chosen.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
     words = [0] * (SLOTS // 64)
     for row in bits.collect():
@@ -48,8 +54,8 @@ def fingerprint(text: Column, slots: Column) -> Column:
     """
 
     def listed(term: Column) -> Column:
-        slot = F.pmod(term, F.lit(SLOTS))
-        return F.getbit(F.get(slots, F.shiftright(slot, 6).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
+        taken = [F.getbit(F.get(slots, F.shiftright(slot, 6).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1 for slot in term_slots(term)]
+        return taken[0] & taken[1]
 
     def subset(chosen: Column, one_in: int, i: int) -> Column:
         own = F.filter(chosen, lambda t: F.pmod(F.xxhash64(t, F.lit(i)), F.lit(one_in)) == 0)

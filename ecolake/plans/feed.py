@@ -23,6 +23,7 @@ from ecolake.sources import landed
 from ecolake.sources.json_feed import json_feed_scan as split_payloads, parsed_feed
 from ecolake.sources.tables import table_overwrite, table_scan
 from ecolake.streaming import feed as streams
+from ecolake.streaming import history
 
 
 def _feed_path(root: str) -> str:
@@ -142,6 +143,25 @@ def current_enrolment(spark: SparkSession, root: str) -> DataFrame:
     return table_scan(spark, f"{folder}/enrolment_current")
 
 
+def enrolment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each school's enrolment with the time it was valid.
+
+    ``ecolake.streaming.history.enrolment_at`` gives the figures of a past moment.
+    """
+    folder = job_folder(spark, "enrolment_history", root)
+    table = f"{folder}/enrolment_versions"
+    history.stream_history(streams.feed_stream(spark, _feed_path(root)), table, f"{folder}/_checkpoint")
+    return history.read_history(spark, table)
+
+
+def enrolment_known_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Schools, classes and pupils as they were known when each month began.
+
+    Shows how far figures published at a given date were from today's.
+    """
+    return history.totals_by_month(enrolment_history(spark, root))
+
+
 def feed_pupils_by_academy(spark: SparkSession, root: str) -> DataFrame:
     """Current pupils and classes per academy, year and level from the merged feed state."""
     current = feed_upsert_enrolment(spark, root)
@@ -265,6 +285,34 @@ FEED_UPSERT_ENROLMENT_SQL = f"""WITH {_CHANGES_SQL}
 SELECT school_level, uai, school_year, classes, pupils, last_event_ts, last_msg_id
 FROM latest WHERE op IS NULL OR op <> 'delete'"""
 
+_VERSIONS_SQL = f"""{_CHANGES_SQL},
+dated AS (
+  SELECT *, lead(last_event_ts) OVER (PARTITION BY school_level, uai, school_year ORDER BY last_event_ts, last_msg_id) AS valid_to
+  FROM c),
+versions AS (
+  SELECT school_level, uai, school_year, last_msg_id AS msg_id, classes, pupils, last_event_ts AS valid_from, valid_to
+  FROM dated WHERE op IS NULL OR op <> 'delete')"""
+
+ENROLMENT_HISTORY_SQL = f"WITH {_VERSIONS_SQL} SELECT * FROM versions"
+
+# Looks up the versions valid at each month's start, one month at a time.
+ENROLMENT_KNOWN_BY_MONTH_SQL = f"""WITH {_VERSIONS_SQL},
+utc AS (
+  SELECT *, timezone('UTC', valid_from) AS a, timezone('UTC', valid_to) AS b FROM versions),
+spans AS (
+  SELECT *, date_trunc('month', a - INTERVAL 1 microsecond) + INTERVAL 1 month AS first_month,
+         date_trunc('month', b - INTERVAL 1 microsecond) + INTERVAL 1 month AS end_month
+  FROM utc),
+seen AS (SELECT * FROM spans WHERE end_month IS NULL OR first_month < end_month),
+months AS (
+  SELECT school_level, school_year, first_month AS m FROM seen
+  UNION SELECT school_level, school_year, end_month FROM seen WHERE end_month IS NOT NULL)
+SELECT m.school_level, m.school_year, CAST(m.m AS DATE) AS known_on, count(v.a) AS n_schools,
+       CAST(coalesce(sum(v.classes), 0) AS BIGINT) AS classes, CAST(coalesce(sum(v.pupils), 0) AS BIGINT) AS pupils
+FROM months m LEFT JOIN utc v ON v.school_level IS NOT DISTINCT FROM m.school_level
+  AND v.school_year IS NOT DISTINCT FROM m.school_year AND v.a <= m.m AND (v.b IS NULL OR v.b > m.m)
+GROUP BY ALL"""
+
 CURRENT_ENROLMENT_SQL = f"""WITH {ENROLMENT_CTES_SQL}, {_CHANGES_SQL}
 SELECT coalesce(l.school_level, e.school_level) AS school_level, coalesce(l.uai, e.uai) AS uai,
        coalesce(l.school_year, e.school_year) AS school_year,

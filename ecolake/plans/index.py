@@ -19,7 +19,7 @@ from ecolake.operators.ranking import percent_rank_by_value
 from ecolake.plans.schools import PARSE_IPS_SQL
 from ecolake.settings import job_folder
 from ecolake.sources import landed
-from ecolake.sources.tables import table_overwrite, table_scan
+from ecolake.sources.tables import interleaved_write, table_overwrite, table_scan
 
 INDEX_ROW_COLUMNS = (
     "school_level",
@@ -308,6 +308,21 @@ def ips_trend_by_department(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Files of the table for lookups; each should hold some hundred megabytes.
+LOOKUP_FILES = 16
+
+
+def index_for_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Index rows stored for lookups by county and by school name alike.
+
+    A filter on either column skips most files; returns the table as stored.
+    """
+    folder = job_folder(spark, "index_for_lookups", root)
+    table_overwrite(index_rows(spark, root), f"{folder}/index_rows")
+    rows = table_scan(spark, f"{folder}/index_rows")
+    return table_scan(spark, interleaved_write(rows, f"{folder}/by_county_and_name", ["dept_code", "school_name"], LOOKUP_FILES))
+
+
 def conflicting_index_rows(spark: SparkSession, root: str) -> DataFrame:
     """School-years published with more than one index value."""
     values = distinct_values(parsed_index_rows(raw_index_rows(spark, root)))

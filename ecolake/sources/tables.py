@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -184,3 +184,59 @@ def clustered_scan(spark: SparkSession, path: str, schema: StructType, partition
         # Blank values share the folder of missing ones.
         rows = rows.where(F.col(name) == value if value else F.col(name).isNull() & (F.col(f"{name}{_COPY}") == value))
     return rows.select(*[F.col(f"`{c}{_COPY}`").alias(c) if c in partition_by else F.col(f"`{c}`") for c in schema.names])
+
+
+# Rows looked at to place the bounds of a layout; they decide which file holds
+# a row, never whether it is kept.
+LAYOUT_SAMPLE = 10_000
+
+
+def _bounds(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list]:
+    """For each column, values that cut its rows into about equal ``parts``."""
+    kept = df.select(*[F.col(f"`{c}`") for c in columns])
+    sample = kept.orderBy(F.xxhash64(F.monotonically_increasing_id())).limit(LAYOUT_SAMPLE).collect()
+    found = {}
+    for i, name in enumerate(columns):
+        values = sorted(row[i] for row in sample if row[i] is not None)
+        # A frequent value is several bounds at once, so places stay shares of the rows.
+        found[name] = [values[len(values) * part // parts] for part in range(1, parts)] if values else []
+    return found
+
+
+def _place(value: Column, bounds: list) -> Column:
+    """How many of ``bounds`` lie at or below ``value``; 0 for null."""
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: value >= b)) if bounds else F.lit(0)
+
+
+def interleaved_write(df: DataFrame, path: str, columns: Sequence[str], files: int, bits: int = 5, fmt: str = "parquet") -> str:
+    """Store ``df`` so that a filter on any of ``columns`` skips most files.
+
+    Sorting by two columns in turn helps filters on the first alone.  Here each
+    column is cut into ``2 ** bits`` ranges of about equal size, and rows are
+    laid out by the bits of their range numbers in turn (a Z-order curve): each
+    of ``files`` files then covers a small range of every column, which the
+    Parquet statistics show to readers.  Rows of equal columns may go to several
+    files.  Nulls come first.
+
+    ``df`` is computed for the bounds and again for the files; store it first
+    if it is costly.
+    """
+    places = [_place(F.col(f"`{name}`"), bounds) for name, bounds in _bounds(df, columns, 1 << bits).items()]
+    curve = F.lit(0).cast("long")
+    for bit in range(bits):
+        for i, place in enumerate(places):
+            own = F.shiftright(place, bit).bitwiseAND(F.lit(1)).cast("long")
+            curve = curve.bitwiseOR(F.shiftleft(own, bit * len(places) + i))
+    rows = df.withColumns({"_curve": curve, "_row": F.monotonically_increasing_id()})
+    laid_out = rows.repartitionByRange(files, "_curve", "_row").sortWithinPartitions("_curve", *[F.col(f"`{c}`") for c in columns])
+    return table_overwrite(laid_out.drop("_curve", "_row"), path, fmt=fmt)
+
+
+def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per file of a table as read: ``file``, ``n_rows`` and each column's ``_low`` and ``_high``.
+
+    A filter on a value must read the files whose range holds it, so this shows
+    how well a layout suits a filter.
+    """
+    ends = [f(F.col(f"`{c}`")).alias(f"{c}_{name}") for c in columns for f, name in ((F.min, "low"), (F.max, "high"))]
+    return stored.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n_rows"), *ends)

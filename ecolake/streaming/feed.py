@@ -120,7 +120,8 @@ def kafka_feed_stream(
     )
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process what has landed since the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -138,7 +139,7 @@ def is_late() -> Column:
 
 def stream_ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Append every row unchanged; the file sink's log makes each batch land once."""
-    _run(stream.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    run_available(stream.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
 # Offsets of a log partition that share one state entry.
@@ -188,7 +189,7 @@ def unique_positions(stream: DataFrame) -> DataFrame:
 
 def stream_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Append each log position once (see ``unique_positions``)."""
-    _run(unique_positions(stream).writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    run_available(unique_positions(stream).writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
 
 
 # --------------------------------------------------------------------------
@@ -215,8 +216,8 @@ def pupils_total(pupils: Column) -> Column:
     return F.aggregate(F.map_values(pupils), F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x, F.lit(0)))
 
 
-def change_records(feed: DataFrame) -> DataFrame:
-    """Feed rows with a valid payload as change records in the state's schema."""
+def change_records(feed: DataFrame, *kept: str) -> DataFrame:
+    """Feed rows with a valid payload as change records in the state's schema, then ``kept``."""
     p = parsed_feed(feed).where("valid")
     return p.select(
         F.col("p.level").alias("school_level"),
@@ -227,6 +228,7 @@ def change_records(feed: DataFrame) -> DataFrame:
         pupils_total(F.col("p.pupils")).alias("pupils"),
         F.col("event_ts").alias("last_event_ts"),
         F.col("msg_id").alias("last_msg_id"),
+        *kept,
     )
 
 
@@ -264,7 +266,7 @@ def stream_upsert(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch={batch_id:012d}")
 
-    _run(merged.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    run_available(merged.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
 def read_state(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -355,7 +357,7 @@ def stream_hourly_counts(stream: DataFrame, table: str, checkpoint: str) -> None
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def stream_watermarked_counts(stream: DataFrame, table: str, checkpoint: str, allowance: str) -> None:
@@ -371,4 +373,4 @@ def stream_watermarked_counts(stream: DataFrame, table: str, checkpoint: str, al
         .agg(F.count(F.lit(1)).alias("n_messages"))
         .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages")
     )
-    _run(counts.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    run_available(counts.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)

@@ -11,6 +11,8 @@ from ecolake.plans import classes, enrolment, equity, feed, index, profile, qual
 from ecolake.testing import bag_difference
 
 CASES = [
+    (feed.enrolment_history, feed.ENROLMENT_HISTORY_SQL),
+    (feed.enrolment_known_by_month, feed.ENROLMENT_KNOWN_BY_MONTH_SQL),
     (equity.social_gap_breakdown, equity.SOCIAL_GAP_BREAKDOWN_SQL),
     (equity.class_size_cap, equity.CLASS_SIZE_CAP_SQL),
     (profile.school_year_profile, profile.SCHOOL_YEAR_PROFILE_SQL),
@@ -42,6 +44,7 @@ CASES = [
     (quality.unmatched_enrolment, quality.UNMATCHED_ENROLMENT_SQL),
     (quality.join_fanout_report, quality.JOIN_FANOUT_REPORT_SQL),
     (index.index_rows, index.INDEX_ROWS_SQL),
+    (index.index_for_lookups, index.INDEX_ROWS_SQL),
     (index.school_year_index, index.SCHOOL_YEAR_INDEX_SQL),
     (index.invalid_index_values, index.INVALID_INDEX_VALUES_SQL),
     (index.conflicting_index_rows, index.CONFLICTING_INDEX_ROWS_SQL),

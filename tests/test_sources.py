@@ -9,7 +9,7 @@ from ecolake.sources import landed
 from ecolake.sources.delimited import csv_infer_scan, csv_scan, holds_line_breaks, write_delimited
 from ecolake.sources.files import file_inventory
 from ecolake.sources.json_feed import json_feed_scan, json_scan
-from ecolake.sources.tables import TableStore, clustered_scan, clustered_write, table_overwrite, table_preview, table_scan
+from ecolake.sources.tables import TableStore, clustered_scan, clustered_write, file_ranges, interleaved_write, table_overwrite, table_preview, table_scan
 from ecolake.testing import bag_difference
 
 
@@ -132,6 +132,28 @@ def test_clustered_tables_keep_blank_and_numeric_folder_values(spark, scratch):
     assert back.where("academy = 'hot'").select(F.input_file_name()).distinct().count() > 1
 
 
+def test_interleaved_tables_skip_files_for_either_column(spark, scratch):
+    # Two unrelated keys, one of them with nulls and a value in a third of all rows.
+    n = F.xxhash64("id")
+    town = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 == 1, None).otherwise(F.format_string("t%03d", F.pmod(n, F.lit(400))))
+    src = spark.range(40_000).select("id", town.alias("a.town"), F.pmod(F.xxhash64(n), F.lit(5000)).alias("school"))
+    back = table_scan(spark, interleaved_write(src, f"{scratch}/interleaved", ["a.town", "school"], files=64))
+    assert back.columns == src.columns and sorted(map(str, back.collect())) == sorted(map(str, src.collect()))
+    files = file_ranges(back, ["a.town", "school"]).toPandas()
+    assert len(files) > 40 and files["n_rows"].sum() == 40_000 and files["n_rows"].max() < 4_000
+    # Of all single values, the mean share of files that a filter reads.
+    for column in ("a.town", "school"):
+        low, high = files[f"{column}_low"], files[f"{column}_high"]
+        values = [r[0] for r in back.select(f"`{column}`").where(f"`{column}` is not null").distinct().collect()]
+        read = [((low <= v) & (high >= v)).mean() for v in values]
+        assert sum(read) / len(read) < 0.25
+
+
+def test_interleaved_tables_may_be_empty(spark, scratch):
+    src = spark.createDataFrame([], "a string, b int")
+    assert table_scan(spark, interleaved_write(src, f"{scratch}/empty", ["a", "b"], files=4)).count() == 0
+
+
 def test_table_preview_is_a_total_order(spark, sf001):
     src = landed.load(spark, sf001, "ips_ecole")
     a = table_preview(src, 20, ["uai", "school_year"]).collect()

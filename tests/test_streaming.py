@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ecolake.plans.feed import merge_changes
 from ecolake.sources import landed
 from ecolake.streaming import feed as streams
+from ecolake.streaming import history
 from ecolake.testing import bag_difference
 
 
@@ -191,3 +192,34 @@ def test_merging_the_same_changes_again_changes_nothing(spark):
     got = {r["uai"]: tuple(r)[3:] for r in once.collect()}
     assert got == {"updated": (12, None, "feed", 10), "untouched": (10, 1, "published", 10), None: (20, 2, "feed", None)}
     assert {r["uai"]: tuple(r)[3:] for r in merge_changes(once, changes).collect()} == got
+
+
+def test_late_messages_split_stored_versions(spark, feed, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/versions", f"{scratch}/_checkpoint"
+    for part, (lo, hi) in enumerate([(0.6, 1.01), (0.0, 0.3), (0.3, 0.7)]):
+        _land(feed, landing, part, lo, hi)
+        history.stream_history(streams.feed_stream(spark, landing, 1), table, ckpt)
+    stored = history.read_history(spark, table)
+    changes = streams.change_records(feed, *streams.POSITION)
+    assert bag_difference(stored.toPandas(), history.versions(changes).toPandas()) is None
+    # The figures of any moment are those of a merge that stopped there.
+    for share in (0.3, 0.8, 1.0):
+        moment = feed.agg(F.percentile_approx("event_ts", F.lit(share)).alias("t")).first()["t"]
+        then = streams.current_rows(streams.latest_per_key(streams.change_records(feed.where(F.col("event_ts") <= F.lit(moment)))))
+        at = history.enrolment_at(stored, moment)
+        columns = ["school_level", "uai", "school_year", "classes", "pupils"]
+        assert then.count() > 0
+        assert bag_difference(at.select(*columns).toPandas(), then.select(*columns).toPandas()) is None
+
+
+def test_versions_of_tied_and_deleted_rows(spark):
+    # Made up for the test: a tie in event time, a delete, and a null key part.
+    at = [dt.datetime(2024, 9, day) for day in range(1, 5)]
+    rows = [(None, "upsert", 10, at[0], 1), (None, "upsert", 11, at[0], 2), (None, "delete", None, at[1], 3), (None, "upsert", 12, at[3], 4)]
+    changes = spark.createDataFrame(
+        [("ecole", uai, "2024-2025", op, 1, n, ts, i, "t", 0, i) for uai, op, n, ts, i in rows + rows[:1]],
+        "school_level string, uai string, school_year string, op string, classes long, pupils long, last_event_ts timestamp, last_msg_id long, "
+        "topic string, kpartition int, msg_offset long",
+    )
+    got = [(r.msg_id, r.valid_from, r.valid_to) for r in history.versions(changes).orderBy("msg_id").collect()]
+    assert got == [(1, at[0], at[0]), (2, at[0], at[1]), (4, at[3], None)]

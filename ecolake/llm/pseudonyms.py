@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from ecolake.llm.permutation import feistel, permuted, secret
 
 # What is looked for; each find is then checked, and left alone if not valid.
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+# A name is tried from its first character only, so long words take no longer than others.
+# Repeated groups are bounded (a domain has at most 127 labels) or possessive: Java
+# repeats any other group by recursion, and long texts then overflow its stack.
+EMAIL = r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){0,125}\.\p{L}{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ADDRESS_6 = r"(?<![\w:])(?=[0-9A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
 DATE = r"(?<![\d.])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\.?\d)"
@@ -30,7 +33,7 @@ PHONE = (
 AREA_PHONE = r"(?<![\d+])0\d{2,4} (?:\d{3,4} \d{3,4}|\d{6,8})(?!\d)"
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # A run of numbers up to the next date or phone number; a card may be part of it.
-CARD = rf"(?<!\d)\d(?:(?:[ -](?!{DATE}|{PHONE}))?\d){{12,}}(?!\d)"
+CARD = rf"(?<!\d)\d(?:(?:[ -](?!{DATE}|{PHONE}))?\d){{12,}}+(?!\d)"
 # How cards are written, the most common way first.
 CARD_FORMS = [r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}", r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}"]
 FOUND = "|".join([EMAIL, IBAN, ADDRESS_6, ADDRESS, DATE, SOCIAL, PHONE, CARD, AREA_PHONE])

@@ -70,6 +70,15 @@ def test_cards_next_to_numbers_and_phone_formats(spark):
     assert got[7].replace(" ", "") == got[10] and got[11] == f"{new} {got[12]}" and got[12] != date
 
 
+def test_long_runs_within_texts_are_read_whole(spark):
+    # Made-up runs of digits, a name and a domain of many labels, and made-up personal values behind them.
+    runs = ["1" * 100_000, "1 " * 100_000, "a" * 300_000, "a@b" + ".c" * 50_000]
+    rows = spark.createDataFrame([(f"{run}, jo.doe@mail.example.com, 10.0.255.3",) for run in runs], "text string").coalesce(1)
+    got = [r[0] for r in rows.select(pseudonyms.pseudonymised(F.col("text"), "secret")).collect()]
+    for run, new in zip(runs, got):
+        assert new.startswith(f"{run}, u") and "jo.doe" not in new and "10.0.255.3" not in new
+
+
 def test_national_formats_of_personal_numbers(spark):
     # Made-up personal values, then look-alikes that aren't valid.
     ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"]

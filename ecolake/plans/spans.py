@@ -20,7 +20,7 @@ def store_summaries(rows: DataFrame, path: str) -> None:
     Years that ``rows`` does not hold keep the summaries they have.
     """
     summaries = rows.groupBy("academy", "school_year").agg(F.hll_sketch_agg("uai", SKETCH_BITS).alias("schools"))
-    replace_groups(summaries, path, "school_year")
+    replace_groups(summaries, path, "school_year", tasks=8)
 
 
 def schools_by_span(summaries: DataFrame) -> DataFrame:

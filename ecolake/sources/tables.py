@@ -130,16 +130,38 @@ def table_preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
+# Rows that a task sorts or groups, about; bounds its memory however large a table grows.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int | None:
+    """How many tasks to deal the rows of ``df`` to, which are counted.
+
+    None where the session's shuffle partitions are enough.
+    """
+    tasks = df.count() // ROWS_PER_TASK + 1
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def _ranges(df: DataFrame, tasks: int | None, *keys: Column | str) -> DataFrame:
+    return df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)
+
+
 # Folder names cannot hold every value, so they are hashed.
 FOLDER = "folder"
 
 
-def replace_groups(df: DataFrame, path: str, key: str, tasks: int = 8) -> None:
+def replace_groups(df: DataFrame, path: str, key: str, tasks: int | None = None) -> None:
     """Store ``df`` in one folder per value of ``key``; folders of other values stay as they are.
 
-    Each folder is written by up to ``tasks`` tasks.
+    ``tasks`` (by default as many as the rows need, which are counted) write
+    about equal shares, so a folder that holds most rows is spread over most of
+    them.  ``df`` is computed again to find the shares; store it first if it is
+    costly.
     """
-    rows = df.withColumn(FOLDER, F.sha1(F.col(key).cast("string").cast("binary"))).repartition(FOLDER, F.pmod(F.xxhash64(*df.columns), F.lit(tasks)))
+    laid_out = _ranges(df, tasks or tasks_for(df), F.col(key), F.xxhash64(*df.columns))
+    # Added last, so that the exchange need not carry it.
+    rows = laid_out.withColumn(FOLDER, F.sha1(F.col(key).cast("string").cast("binary")))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path)
 
 
@@ -156,7 +178,8 @@ def clustered_write(
     large folder value is spread over several writer tasks instead of one,
     and every written file is sorted by ``sort_by`` (min/max statistics then
     let readers skip files).  A number that differs in every row comes last in
-    the ranges, so even rows of equal keys go to several writers.
+    the ranges, so even rows of equal keys go to several writers.  The number of
+    writers grows with the rows, which are counted first, so none sorts many.
 
     A folder name cannot tell a blank value from a missing one; the files
     therefore keep a copy of each folder column, which ``clustered_scan`` reads.
@@ -164,7 +187,7 @@ def clustered_write(
     keys = [*partition_by, *sort_by]
     copies = {f"{c}{_COPY}": F.col(f"`{c}`") for c in partition_by}
     rows = df.withColumns({**copies, "_row": F.monotonically_increasing_id()})
-    laid_out = rows.repartitionByRange(*keys, "_row").sortWithinPartitions(*keys).drop("_row")
+    laid_out = _ranges(rows, tasks_for(df), *keys, "_row").sortWithinPartitions(*keys).drop("_row")
     return table_overwrite(laid_out, path, partition_by=partition_by, fmt=fmt)
 
 

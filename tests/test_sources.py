@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ecolake.sources import landed
+from ecolake.sources import landed, tables
 from ecolake.sources.delimited import csv_infer_scan, csv_scan, holds_line_breaks, write_delimited
 from ecolake.sources.files import file_inventory
 from ecolake.sources.json_feed import json_feed_scan, json_scan
@@ -247,3 +247,21 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch):
     assert joined.count() == 1000
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def rows_per_file(stored):
+    return [r[1] for r in stored.groupBy(F.input_file_name()).agg(F.count("*")).collect()]
+
+
+def test_clustered_write_gets_more_writers_with_more_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(20_000).select(F.lit("LYON").alias("academy"), F.col("id").cast("string").alias("uai"))
+    sizes = rows_per_file(spark.read.parquet(tables.clustered_write(rows, f"{scratch}/by_academy", ["academy"], ["uai"])))
+    assert sum(sizes) == 20_000 and max(sizes) < 3_000
+
+
+def test_a_group_of_most_rows_is_spread_evenly(spark, scratch):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, "2023-2024").otherwise("2024-2025").alias("school_year"))
+    tables.replace_groups(rows, f"{scratch}/by_year", "school_year", tasks=16)
+    sizes = rows_per_file(spark.read.parquet(f"{scratch}/by_year"))
+    assert sum(sizes) == 20_000 and max(sizes) < 3_000

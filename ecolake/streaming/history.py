@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecolake.sources.landed import FEED_SCHEMA
-from ecolake.sources.tables import replace_groups
+from ecolake.sources.tables import replace_groups, tasks_for
 from ecolake.streaming.feed import POSITION, STATE_KEY, STATE_SCHEMA, change_records, current_rows, run_available
 
 VERSION_SCHEMA = T.StructType(
@@ -37,15 +37,16 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def versions(changes: DataFrame) -> DataFrame:
+def versions(changes: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per message that set figures, valid until the key's next message.
 
     ``changes`` are change records with their log position; repeated deliveries
     count once.  Messages are ordered by event time, then id.  A delete ends a
-    version and starts none.
+    version and starts none.  The keys are dealt to ``tasks`` tasks
+    (default: the session's shuffle partitions).
     """
     # Dealt out by key once, for both the repeats and the order.
-    once = changes.repartition(*STATE_KEY).distinct()
+    once = changes.repartition(*[tasks] if tasks else [], *STATE_KEY).distinct()
     following = Window.partitionBy(*STATE_KEY).orderBy("last_event_ts", "last_msg_id")
     dated = once.withColumn("valid_to", F.lead("last_event_ts").over(following))
     return current_rows(dated).select(
@@ -68,8 +69,10 @@ def stream_history(stream: DataFrame, table: str, checkpoint: str) -> None:
         batch.withColumn("year_hash", year_hash).write.mode("overwrite").partitionBy("year_hash").parquet(f"{log}/batch={batch_id}")
         logged = spark.read.schema(_LOG_SCHEMA).option("basePath", log).parquet(log)
         touched = logged.where(F.col("batch") == batch_id).select("year_hash").distinct()
-        changes = logged.join(touched, "year_hash", "left_semi").drop("year_hash", "batch")
-        replace_groups(versions(changes), table, "school_year", tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Sent to all tasks: dealt out by year, the log's current year would go to a single one.
+        changes = logged.join(F.broadcast(touched), "year_hash", "left_semi").drop("year_hash", "batch")
+        tasks = tasks_for(changes) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        replace_groups(versions(changes, tasks), table, "school_year", tasks)
 
     run_available(change_records(stream, *POSITION).writeStream.foreachBatch(merge), checkpoint)
 

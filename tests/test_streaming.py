@@ -223,3 +223,19 @@ def test_versions_of_tied_and_deleted_rows(spark):
     )
     got = [(r.msg_id, r.valid_from, r.valid_to) for r in history.versions(changes).orderBy("msg_id").collect()]
     assert got == [(1, at[0], at[0]), (2, at[0], at[1]), (4, at[3], None)]
+
+
+def test_history_is_not_dealt_out_by_school_year(spark, sf001, scratch, monkeypatch):
+    # Most messages are about the current year, which a single task would then read.
+    plans, real = [], history.replace_groups
+
+    def replace(df, *args, **named):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        real(df, *args, **named)
+
+    monkeypatch.setattr(history, "replace_groups", replace)
+    stream = streams.feed_stream(spark, f"{sf001}/enrolment_feed.parquet")
+    # As for a log that is too large to be sent to all tasks.
+    stream.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history.stream_history(stream, f"{scratch}/versions", f"{scratch}/checkpoint")
+    assert plans and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)

@@ -17,7 +17,7 @@ from ecolake.operators.joins import matches_per_row
 from ecolake.plans.schools import LEVEL_KEYS, SILVER_COLUMNS, conform_index, weighted_headcount, weighted_index_stats
 from ecolake.sources import landed
 from ecolake.sources.published import rename_published
-from ecolake.sources.tables import FOLDER, replace_groups, table_overwrite, table_scan
+from ecolake.sources.tables import replace_groups, table_overwrite, table_scan
 
 ROW = [*SILVER_COLUMNS, "school_level"]
 CLEAN = "clean_rows"
@@ -34,10 +34,10 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def complete_rows(sources: dict[str, DataFrame]) -> DataFrame:
-    """Complete index rows of both levels with ``copies``, how often each is there."""
+def index_rows(sources: dict[str, DataFrame]) -> DataFrame:
+    """Complete index rows of both levels."""
     parts = [tag(drop_incomplete(conform_index(sources[landed.INDEX_TABLE[level]])), school_level=level) for level in landed.LEVELS]
-    return union_by_name(*parts).groupBy(*ROW).agg(F.count("*").alias("copies"))
+    return union_by_name(*parts)
 
 
 def with_repeats(rows: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
@@ -61,18 +61,21 @@ def apply_publication(spark: SparkSession, folder: str, sources: dict[str, DataF
     with the same tables; so does applying a publication twice.
     """
     clean, aggregates, steps = (f"{folder.rstrip('/')}/{name}" for name in (CLEAN, AGGREGATES, "steps"))
-    old, new = _stored(spark, clean), complete_rows(sources).withColumn("change", F.col("copies"))
-    if old is not None:
-        new = new.select(*ROW, "change").union(old.select(*ROW, -F.col("copies"))).groupBy(*ROW).agg(F.sum("change").alias("change"))
-    table_overwrite(new.select(*ROW, "change").where("change <> 0"), f"{steps}/changes")
-    changes = table_scan(spark, f"{steps}/changes")
+    old, new = _stored(spark, clean), index_rows(sources)
     if old is None:
+        table_overwrite(new.groupBy(*ROW).agg(F.count("*").alias("change")), f"{steps}/changes")
+        changes = table_scan(spark, f"{steps}/changes")
         rows = with_repeats(changes.withColumnRenamed("change", "copies"), sources)
     else:
-        affected = changes.select(F.sha1(F.col("academy").cast("binary")).alias(FOLDER)).distinct()
-        kept = old.join(affected, FOLDER, "left_semi").where("copies > 0").select(*ROW, "copies", "repeats")
-        merged = kept.unionByName(changes.withColumnRenamed("change", "copies"), allowMissingColumns=True)
-        merged = merged.groupBy(*ROW).agg(F.sum("copies").alias("copies"), F.max("repeats").alias("repeats"))
+        # Grouped once, to tell both the changes and the rows that the academies then have.
+        kept = old.where("copies > 0").select(*ROW, F.lit(0).alias("added"), "copies", "repeats")
+        both = new.select(*ROW, F.lit(1).alias("added")).unionByName(kept, allowMissingColumns=True)
+        sums = [F.sum("added").alias("copies"), F.coalesce(F.sum("copies"), F.lit(0)).alias("before"), F.max("repeats").alias("repeats")]
+        table_overwrite(both.groupBy(*ROW).agg(*sums), f"{steps}/compared")
+        compared = table_scan(spark, f"{steps}/compared")
+        changes = compared.select(*ROW, (F.col("copies") - F.col("before")).alias("change")).where("change <> 0")
+        affected = F.broadcast(changes.select("academy").distinct())
+        merged = compared.join(affected, "academy", "left_semi").select(*ROW, "copies", "repeats")
         known, found = merged.where("repeats is not null"), merged.where("repeats is null").drop("repeats")
         rows = known.unionByName(with_repeats(found, sources))
     # Rows without copies stay once, as a folder without rows would not be replaced.
@@ -81,8 +84,9 @@ def apply_publication(spark: SparkSession, folder: str, sources: dict[str, DataF
     left = rows.where("copies > 0").withColumn("_n", F.col("copies") * F.col("repeats"))
     summed = weighted_index_stats(left).join(weighted_headcount(left), "academy")
     summed = rows.select("academy").distinct().join(summed, "academy", "left").select(*AGGREGATE_COLUMNS)
+    table_overwrite(summed, f"{steps}/aggregates")
     # The clean rows last: until they are replaced, a new run finds the same changes.
-    replace_groups(summed, aggregates, "academy")
+    replace_groups(table_scan(spark, f"{steps}/aggregates"), aggregates, "academy")
     replace_groups(rows, clean, "academy")
     return changes
 

@@ -50,3 +50,18 @@ def test_a_stopped_run_is_made_good(spark, sf001, scratch, monkeypatch):
         monkeypatch.undo()
     incremental.apply_publication(spark, scratch, second)
     assert bag_difference(incremental.academy_aggregates(spark, scratch).toPandas(), full(second).toPandas()) is None
+
+
+def test_index_rows_are_grouped_once_for_each_publication(spark, sf001, scratch, monkeypatch):
+    sources, found = landed.load_sources(spark, sf001), []
+    frame = type(sources["ips_ecole"])
+    real = frame.groupBy
+
+    def group(df, *columns):
+        found.append(list(columns))
+        return real(df, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", group)
+    for times in (1, 2):
+        incremental.apply_publication(spark, scratch, sources)
+        assert found.count(incremental.ROW) == times

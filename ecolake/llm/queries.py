@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolake.llm import bpe, collocations, embedding_dedup, exact_duplicates, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_files, token_rates
+from ecolake.llm import bpe, collocations, embedding_dedup, exact_duplicates, fingerprints, line_dedup, mixture, near_duplicates, pseudonyms, quality, sharding, token_counts, token_files
 from ecolake.llm.numbering import numbered
 from ecolake.llm.storage import stored
 from ecolake.settings import work_root
@@ -114,8 +114,9 @@ def mixture_levels(docs: DataFrame, *kept: F.Column) -> DataFrame:
     ``form``, long or short, serves as a domain above the language.
     """
     form = F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short")
-    tokens = token_rates.estimated_tokens(F.col("text"), F.col("lang"), token_rates.token_rates(docs, tokenizer_path()))
-    return docs.select(*kept, F.col("doc_id").alias("id"), form.alias("form"), "lang", "source", tokens.alias("tokens"))
+    key = token_counts.text_key(F.col("text")).alias("text_key")
+    levels = docs.select(*kept, F.col("doc_id").alias("id"), form.alias("form"), "lang", "source", key)
+    return token_counts.with_tokens(levels, docs, tokenizer_path())
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

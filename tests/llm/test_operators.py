@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecolake.llm import embedding_dedup, fingerprints, line_dedup, mixture, pseudonyms, quality, queries, sharding, token_files
+from ecolake.llm import embedding_dedup, fingerprints, line_dedup, mixture, pseudonyms, quality, queries, sharding, token_counts, token_files
 from ecolake.llm.bpe import tokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -172,18 +173,28 @@ def test_shortages_go_to_siblings_first():
 
 
 def test_token_estimates_follow_the_tokenizer(spark):
-    from ecolake.llm import token_rates
-
     # Made-up texts in words of two languages, and one of digits.
     texts = {"en": "the people have been working here and there for many years, with information about everything. ", "de": "die straßenbahn fährt über das kopfsteinpflaster und niemand weiß warum sie bremst. "}
     rows = [(i, lang, " ".join(text.split()[i % 5 :]) * (1 + i % 7)) for i in range(200) for lang, text in texts.items()] + [(999, "en", "1234567890 " * 50), (1000, None, "a"), (1001, "en", None)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    rates = token_rates.token_rates(docs, TOKENIZER)
-    got = docs.select("lang", "text", token_rates.estimated_tokens(F.col("text"), F.col("lang"), rates).alias("n")).collect()
-    for lang in texts:
-        real = sum(len(tokenizer(TOKENIZER).encode(r.text or "", add_special_tokens=False).ids) for r in got if r.lang == lang)
-        assert abs(sum(r.n for r in got if r.lang == lang) / real - 1) < 0.15
-    assert [r.n for r in got[-3:]][1:] == [1, 0] and 500 <= got[-3].n <= 520
+    keyed = docs.select("doc_id", "text", token_counts.text_key(F.col("text")).alias("text_key"))
+    got = token_counts.with_tokens(keyed, docs, TOKENIZER).orderBy("doc_id").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.tokens == len(tokenizer(TOKENIZER).encode(r.text or "", add_special_tokens=False).ids)
+    assert [r.tokens for r in got[-3:]] == [500, 1, 0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 1500])
+def test_token_counts_are_those_of_the_tokenizer(spark, broadcast_bytes):
+    # Made-up texts: scripts, signs, contractions, odd spaces, long words and repeated texts.
+    texts = [
+        "Don't we'll 12½ «Straße» ΣΊΣΥΦΟΣ", "你好世界 我們在這裡", "<|endoftext|>a<|startoftext|>b", " \n\t ", "a b c\td", "",
+        "😀😀!!!???...''" + "'s 'stop", "banana" * 100, "x_y__z the the the", "\x00\x01 \x1c \x85 a", "internationalisation of the thing", "the the", "the the",
+    ]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    got = {bytes(r.text_key): r.tokens for r in token_counts.token_counts(docs, TOKENIZER, broadcast_bytes).collect()}
+    assert got == {hashlib.md5(t.encode()).digest(): len(tokenizer(TOKENIZER).encode(t, add_special_tokens=False).ids) for t in texts}
 
 
 def test_mixture_weighs_tokens_not_bytes(spark, scratch):

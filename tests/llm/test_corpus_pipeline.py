@@ -51,3 +51,16 @@ def test_planted_documents_through_all_stages(spark, scratch):
     assert {r.tokens for r in mixed.values()} == {"x"}
     library = bpe.tokenizer(queries.tokenizer_path())
     assert {i: r.ids for i, r in kept["tokens"].items()} == {i: library.encode(r.text, add_special_tokens=False).ids for i, r in mixed.items()}
+
+
+def test_mixture_stage_counts_the_tokens_of_each_text(spark):
+    # Made-up texts of one language and equal length; those of one source have many more tokens.
+    texts = {"plain": "information " * 20, "odd": "qxzjvkwpgqz " * 20}
+    rows = [(i, texts[source], "en", source) for i, source in enumerate(["plain", "odd"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = [r.source for r in corpus_pipeline.weighted_documents(spark, docs, "").collect()]
+    library = bpe.tokenizer(queries.tokenizer_path())
+    tokens = {source: len(library.encode(text, add_special_tokens=False).ids) for source, text in texts.items()}
+    # The source with few tokens gives all it has, the other one the rest of nine tenths.
+    assert kept.count("plain") == 100
+    assert abs(kept.count("odd") * tokens["odd"] - (90 * sum(tokens.values()) - 100 * tokens["plain"])) <= tokens["odd"] / 2 + 1

@@ -18,6 +18,9 @@ from ecolake.llm.storage import BROADCAST_BYTES, join_keys, memory_bytes, stored
 # Letters in a row, signs in a row, contractions and single digits are encoded apart.
 PIECE = "(?U)" + LOWER_CASE_WORDS[1]["pretokenizers"][0]["pattern"]["Regex"]
 
+# Distinct words that a task cuts into tokens, about; bounds its memory.
+WORDS_PER_TASK = 25_000
+
 
 @lru_cache(maxsize=2)
 def merges(path: str) -> list[tuple[bytearray, int, int, str]]:
@@ -96,6 +99,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BR
     """
     texts = docs.where("text is not null")
     distinct = texts.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    distinct = stored(distinct, "words")
+    distinct = distinct.repartition(distinct.count() // WORDS_PER_TASK + 1, "word")
     words = stored(word_tokens(distinct, tokenizer_path), "word-tokens")
     # The key is worked out before the words are listed, once for each text.
     used = texts.select(text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words")).select("text_key", F.posexplode("words").alias("place", "word"))

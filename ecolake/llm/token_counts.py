@@ -73,7 +73,11 @@ def word_tokens(words: DataFrame, tokenizer_path: str) -> DataFrame:
     starts = written.select("*", F.explode(F.when(F.col("size") > 0, F.sequence(F.lit(1), F.col("size") - 1))).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.col("size") - F.col("start") + 1))).alias("length"))
     spans = spans.select("word", "n", "size", "start", F.substring("written", F.col("start"), F.col("length")).alias("token"))
-    found = spans.join(F.broadcast(pairs), "token").groupBy("word", "n", "size").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "left", "shape"))).alias("found"))
+    # Whole numbers are looked up much faster than bytes, which are only compared where those agree.
+    pairs = pairs.select(F.xxhash64("token").alias("hash"), F.col("token").alias("known"), "rank", "left", "shape")
+    same = F.col("token").startswith(F.col("known")) & F.col("known").startswith(F.col("token"))
+    found = spans.withColumn("hash", F.xxhash64("token")).join(F.broadcast(pairs), "hash").where(same)
+    found = found.groupBy("word", "n", "size").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "left", "shape"))).alias("found"))
 
     def merged(state: Column, pair: Column) -> Column:
         fits = F.substring(state, pair["start"], F.length(pair["shape"])) == pair["shape"]
@@ -94,28 +98,30 @@ def token_counts(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BR
 
     As ``bpe.encode`` counts them, for texts whose accented letters are single
     characters (Unicode's form NFC).  Null texts are left out.  ``docs`` is read
-    twice.  Words are sent to all executors up to ``broadcast_bytes``, the most
-    frequent ones first; only the others are shuffled with the texts' keys.
+    twice: for its distinct words, and to add them up.  Words are sent to all
+    executors up to ``broadcast_bytes``, the most frequent ones first; only the
+    others are shuffled with the texts' keys.
     """
     texts = docs.where("text is not null")
     distinct = texts.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
     distinct = stored(distinct, "words")
     distinct = distinct.repartition(distinct.count() // WORDS_PER_TASK + 1, "word")
     words = stored(word_tokens(distinct, tokenizer_path), "word-tokens")
-    # The key is worked out before the words are listed, once for each text.
-    used = texts.select(text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words")).select("text_key", F.posexplode("words").alias("place", "word"))
-    common, size = words, memory_bytes(words)
+    least, size = 0, memory_bytes(words.select(F.lit(0).cast("long"), "tokens"))
     if size > broadcast_bytes:
         least = words.agg(F.percentile_approx("n", F.lit(1 - broadcast_bytes / size))).first()[0]
-        common = words.where(F.col("n") > least)
-    common = F.broadcast(common.select("word", "tokens"))
-    parts = used.join(common, "word", "left").select("text_key", "tokens", (F.col("place") == 0).cast("long").alias("copies"))
-    if size > broadcast_bytes:
-        others = words.where(F.col("n") <= least).select("word", "tokens")
-        parts = parts.union(used.where("word <> ''").join(common, "word", "left_anti").join(others, "word").select("text_key", "tokens", F.lit(0).cast("long")))
-    # Equal texts were added up together.
-    summed = parts.groupBy("text_key").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.sum("copies").alias("copies"))
-    return summed.select("text_key", F.expr("tokens div copies").alias("tokens"))
+    # A word whose hash is another's too is looked up by itself.
+    common = words.groupBy(F.xxhash64("word").alias("hash")).agg(F.count("*").alias("words"), F.max("n").alias("n"), F.max("tokens").alias("tokens"))
+    common = common.where((F.col("words") == 1) & (F.col("n") > least)).select("hash", "tokens")
+    # The row number also keeps Spark from splitting each text again to see whether it has words.
+    used = texts.select(F.monotonically_increasing_id().alias("row"), text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words"))
+    used = used.select("row", "text_key", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word")).join(F.broadcast(common), "hash", "left")
+    other = F.when(F.col("tokens").isNull(), F.col("word")).otherwise("").alias("word")
+    parts = stored(used.groupBy("row", "text_key", other).agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.count("*").alias("times")), "text-words")
+    # Only rows with a word are dealt out by it: the others would all meet in one task.
+    others = parts.where("word <> ''").drop("tokens").join(words, "word", "left").select("row", "text_key", F.coalesce(F.col("tokens") * F.col("times"), F.lit(0)))
+    summed = parts.where("word = ''").select("row", "text_key", "tokens").union(others).groupBy("row", "text_key").agg(F.sum("tokens").alias("tokens"))
+    return summed.groupBy("text_key").agg(F.max("tokens").alias("tokens"))
 
 
 def with_tokens(docs: DataFrame, text: DataFrame, tokenizer_path: str) -> DataFrame:

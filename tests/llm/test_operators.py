@@ -197,6 +197,17 @@ def test_token_counts_are_those_of_the_tokenizer(spark, broadcast_bytes):
     assert got == {hashlib.md5(t.encode()).digest(): len(tokenizer(TOKENIZER).encode(t, add_special_tokens=False).ids) for t in texts}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 50])
+def test_token_counts_split_each_text_twice(spark, monkeypatch, broadcast_bytes):
+    # Once for the distinct words, once to add them up.
+    plans, stored = [], token_counts.stored
+    monkeypatch.setattr(token_counts, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    docs = spark.createDataFrame([("one two two",), ("two three",), ("\t",)], "text string")
+    plans.append(token_counts.token_counts(docs, TOKENIZER, broadcast_bytes))
+    assert sum(df._jdf.queryExecution().optimizedPlan().toString().count("split(") for df in plans) == 2
+    assert sorted(r.tokens for r in plans[-1].collect()) == [0, 2, 3]
+
+
 def test_mixture_weighs_tokens_not_bytes(spark, scratch):
     texts = {"digits": "1234567890 " * 5, "words": "information " * 5}
     rows = [(i, texts[k], "en", k) for i, k in enumerate(["digits"] * 200 + ["words"] * 2000)]
